@@ -346,3 +346,188 @@ def incident_backlog(spark, data_dir):
 
 def request_chain_roots(spark, data_dir):
     return chains.request_chain_roots(scans(spark, data_dir))
+
+
+# Landing, stores and streams
+
+
+def ingest_scan_log(spark, data_dir, stream: bool = True):
+    """Land the scan log into a fresh canonical table (as a stream of its files
+    by default) and return the table."""
+    from scanlens.session import new_work_dir
+    from scanlens.streaming import landing
+
+    work = new_work_dir(spark, "ingest")
+    source = table_path(data_dir, "scan_log")
+    table, quarantine = f"{work}/scans", f"{work}/quarantine"
+    if stream:
+        landing.stream_scan_log(
+            spark, data_dir, table, quarantine, f"{work}/checkpoint", file_glob="scan_log.parquet"
+        )
+    else:
+        landing.land_scan_log(spark, source, table, quarantine)
+    return landing.read_landed(spark, table)
+
+
+def ingest_scan_feed(spark, data_dir):
+    from scanlens.sources.scan_feed import decode_feed
+
+    return decode_feed(read_feed(spark, data_dir))
+
+
+def bad_feed_rows(spark, data_dir):
+    from scanlens.sources import scan_feed
+
+    return scan_feed.bad_feed_rows(read_feed(spark, data_dir))
+
+
+def normalize_scans(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from scanlens.sources.scan_feed import decode_feed
+    from scanlens.streaming.landing import canonical, earliest_delivery
+
+    cols = ["scan_id", "user_name", "request_id", "parent_request_id", "source", "usage_time", "credits", "tokens",
+            "token_detail", "tool_results", "flagged", "role_name"]
+    log = earliest_delivery(canonical(read_scan_log(spark, table_path(data_dir, "scan_log"))))
+    log = log.withColumn("credits", F.col("credits").cast("double")).select(F.lit("log").alias("origin"), *cols)
+    feed = decode_feed(read_feed(spark, data_dir)).select(F.lit("feed").alias("origin"), *cols)
+    return log.unionByName(feed)
+
+
+def open_incidents(spark, data_dir):
+    """Open incidents for flagged scans not yet in a copy of the store, append
+    them, and return the appended rows as written."""
+    from scanlens.session import new_work_dir
+    from scanlens.sources.stores import append_incidents
+
+    work = new_work_dir(spark, "incidents")
+    store, batch = f"{work}/store", f"{work}/appended"
+    read_incidents(spark, data_dir).write.parquet(store)
+    new = incidents.open_incidents(scans(spark, data_dir), spark.read.parquet(store))
+    new.write.parquet(batch)
+    appended = spark.read.parquet(batch)
+    append_incidents(appended, store)
+    return appended
+
+
+def weekly_compliance_snapshot(spark, data_dir):
+    """Snapshots of every week ending Monday 06:00 UTC, written to a copy of the
+    snapshot store (replacing stored rows of the same period); returns the
+    computed weeks."""
+    from scanlens.session import new_work_dir
+    from scanlens.sources import stores
+
+    work = new_work_dir(spark, "snapshots")
+    store = f"{work}/store"
+    stores.write_snapshots(read_snapshots(spark, data_dir), store)
+    weeks = compliance.weekly_snapshots(scans(spark, data_dir))
+    weeks.write.parquet(f"{work}/computed")
+    computed = spark.read.parquet(f"{work}/computed")
+    stores.write_snapshots(stores.snapshot_store_rows(computed), store)
+    return computed.select(*compliance.SNAPSHOT_OUTPUT)
+
+
+def _refresh(spark, data_dir, summary):
+    from scanlens.session import new_work_dir
+    from scanlens.streaming.refresh import run_refresh
+
+    return run_refresh(
+        spark, data_dir, new_work_dir(spark, "refresh"), file_glob="scan_log.parquet", summaries=(summary,)
+    )
+
+
+def hourly_summary_refresh(spark, data_dir, as_of=REPORT_AS_OF):
+    from scanlens.streaming.refresh import read_hourly_summary
+
+    return read_hourly_summary(spark, _refresh(spark, data_dir, "hourly")["hourly"], as_of)
+
+
+def user_risk_refresh(spark, data_dir, as_of=REPORT_AS_OF):
+    from scanlens.streaming.refresh import read_user_risk
+
+    return read_user_risk(spark, _refresh(spark, data_dir, "user_risk")["user_risk"], as_of)
+
+
+def alert_outbox(spark, data_dir):
+    from scanlens.streaming.refresh import read_outbox
+
+    return read_outbox(spark, _refresh(spark, data_dir, "alerts")["outbox"])
+
+
+def _minutes(spark, data_dir):
+    from scanlens.operators import alerts
+
+    return alerts.minute_counters(scans(spark, data_dir))
+
+
+def alert_circuit_breaker(spark, data_dir):
+    from scanlens.operators import alerts
+
+    return alerts.alert_circuit_breaker(_minutes(spark, data_dir))
+
+
+def alert_privileged_flag(spark, data_dir):
+    from scanlens.operators import alerts
+
+    return alerts.alert_privileged_flag(_minutes(spark, data_dir))
+
+
+def alert_off_hours(spark, data_dir):
+    from scanlens.operators import alerts
+
+    return alerts.alert_off_hours(_minutes(spark, data_dir))
+
+
+def alert_daily_budget(spark, data_dir):
+    from scanlens.operators import alerts
+
+    return alerts.alert_daily_budget(_minutes(spark, data_dir))
+
+
+def alert_mass_injection(spark, data_dir):
+    from scanlens.operators import alerts
+
+    return alerts.alert_mass_injection(_minutes(spark, data_dir))
+
+
+def alert_velocity(spark, data_dir):
+    from scanlens.operators import alerts
+
+    return alerts.alert_velocity(alerts.user_bucket_counts(scans(spark, data_dir)))
+
+
+def export_scans_csv(spark, data_dir, as_of=REPORT_AS_OF, days: int = 3):
+    """Export three days of scans as CSV and return the files read back."""
+    from scanlens.session import new_work_dir
+    from scanlens.sources import stores
+
+    work = new_work_dir(spark, "export")
+    rows = listings.period(scans(spark, data_dir), as_of - timedelta(days=days), as_of, end_inclusive=True)
+    stores.export_csv(rows, f"{work}/csv")
+    return stores.read_exported_csv(spark, f"{work}/csv")
+
+
+def late_arrivals(spark, data_dir):
+    from scanlens.operators.lateness import late_arrivals as late
+
+    return late(scans(spark, data_dir))
+
+
+def dashboard_metrics(spark, data_dir, as_of=REPORT_AS_OF, days: int = REPORT_DAYS, sources=None):
+    from scanlens.plans.dashboard import dashboard_metrics as board
+
+    return board(scans(spark, data_dir), as_of - timedelta(days=days), as_of, sources, days)
+
+
+def compliance_report(spark, data_dir, as_of=REPORT_AS_OF, days: int = REPORT_DAYS):
+    from scanlens.plans.report import compliance_report as report
+
+    raw = read_scan_log(spark, table_path(data_dir, "scan_log"))
+    return report(scans(spark, data_dir), raw, as_of - timedelta(days=days), as_of)
+
+
+def sql_views(spark, data_dir, as_of=REPORT_AS_OF):
+    from scanlens.plans.views import view_catalog
+
+    return view_catalog(scans(spark, data_dir), as_of)
