@@ -26,6 +26,7 @@ from scanlens.functions import (
     weekend,
 )
 from scanlens.operators.common import last, top_ranked
+from scanlens.sources.scan_log import SCANS_SQL
 from scanlens.operators.velocity import at_least_times_baseline
 
 
@@ -220,3 +221,29 @@ def correlated_users(scans: DataFrame, as_of: datetime, days: int = 7, cfg: Sett
     )
     count = sum((F.col(c).cast("int") for c in ("in_privileged", "in_off_hours", "in_velocity")), F.lit(0))
     return lists.withColumn("lists", count.cast("int")).where(F.col("lists") >= 2).orderBy("user_name")
+
+
+# Reference SQL of the seven-day user risk scores (as of 2024-05-27 00:00 UTC),
+# over the scan log registered as the view scan_log.
+USER_RISK_SCORES_SQL = SCANS_SQL + """
+, per_user AS (
+    SELECT user_name, count(*)::BIGINT AS scan_count, sum(credits)::DECIMAL(28,9) AS total_credits,
+           sum(tokens)::BIGINT AS total_tokens, count(*) FILTER (WHERE flagged)::BIGINT AS flagged_count,
+           count(*) FILTER (WHERE hour(usage_time AT TIME ZONE 'UTC') < 8
+                            OR hour(usage_time AT TIME ZONE 'UTC') >= 20)::BIGINT AS off_hours_count,
+           count(*) FILTER (WHERE isodow(usage_time AT TIME ZONE 'UTC') >= 6)::BIGINT AS weekend_count,
+           count(DISTINCT role_name)::BIGINT AS unique_roles, max(usage_time) AS last_seen
+    FROM scans
+    WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+    GROUP BY user_name HAVING count(*) >= 3
+), top AS (SELECT max(flagged_count) AS f FROM per_user)
+SELECT per_user.*,
+       round(100.0::DOUBLE * flagged_count / scan_count, 2) AS flag_rate_pct,
+       round(100.0::DOUBLE * off_hours_count / scan_count, 2) AS off_hours_pct,
+       round(0.30 * least(100.0::DOUBLE * flagged_count / scan_count, 100)
+             + 0.25 * least(100.0::DOUBLE * flagged_count / greatest(top.f, 1), 100)
+             + 0.20 * least(200.0::DOUBLE * off_hours_count / scan_count, 100)
+             + 0.15 * least(25.0 * greatest(unique_roles - 1, 0), 100)
+             + 0.10 * least(200.0::DOUBLE * weekend_count / scan_count, 100), 1) AS behavior_risk_score
+FROM per_user, top
+"""

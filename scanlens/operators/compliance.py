@@ -26,6 +26,7 @@ from scanlens.functions import (
 )
 from scanlens.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR
 from scanlens.operators.common import last
+from scanlens.sources.scan_log import SCANS_SQL
 
 
 def daily_compliance(scans: DataFrame, as_of: datetime, days: int = 90, cfg: Settings = DEFAULT) -> DataFrame:
@@ -257,3 +258,34 @@ def weekly_snapshots(scans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
             "period_start", F.date_sub(utc_date(end_ts), 7)
         )
     ).select(*SNAPSHOT_OUTPUT, end_ts.alias("snapshot_date")).orderBy("period_end")
+
+
+# Reference SQL of the compliance reports at their standard parameters (as of
+# 2024-05-27 00:00 UTC), over the scan log registered as the view scan_log.
+_PRIV = "flagged AND role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')"
+_OFF = "flagged AND (hour(usage_time AT TIME ZONE 'UTC') < 8 OR hour(usage_time AT TIME ZONE 'UTC') >= 20)"
+
+DAILY_COMPLIANCE_SQL = SCANS_SQL + f"""
+SELECT CAST(usage_time AT TIME ZONE 'UTC' AS DATE) AS report_date, count(*)::BIGINT AS total_scans,
+       count(DISTINCT user_name)::BIGINT AS unique_users, count(DISTINCT role_name)::BIGINT AS unique_roles,
+       sum(credits)::DECIMAL(28,9) AS daily_credits, count(*) FILTER (WHERE flagged)::BIGINT AS flags,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE flagged) / count(*), 4) AS flag_rate,
+       count(*) FILTER (WHERE {_PRIV})::BIGINT AS privileged_flags,
+       count(*) FILTER (WHERE {_OFF})::BIGINT AS off_hours_flags,
+       CASE WHEN count(*) FILTER (WHERE flagged) = 0 THEN 'ALL_PASS' ELSE 'HAS_VIOLATIONS' END AS compliance_status
+FROM scans
+WHERE usage_time >= TIMESTAMPTZ '2024-02-27 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+GROUP BY 1
+"""
+
+COMPLIANCE_SNAPSHOT_SQL = SCANS_SQL + f"""
+SELECT DATE '2024-05-20' AS period_start, DATE '2024-05-27' AS period_end, count(*)::BIGINT AS total_scans,
+       count(*) FILTER (WHERE flagged)::BIGINT AS total_flags,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE flagged) / nullif(count(*), 0), 4) AS flag_rate_pct,
+       count(*) FILTER (WHERE {_PRIV})::BIGINT AS privileged_flags,
+       count(*) FILTER (WHERE {_OFF})::BIGINT AS off_hours_flags,
+       sum(credits)::DOUBLE AS credit_consumption, count(DISTINCT user_name)::BIGINT AS unique_users,
+       sha256(coalesce(string_agg(request_id, ',' ORDER BY usage_time, request_id), '')) AS audit_hash
+FROM scans
+WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+"""

@@ -16,7 +16,8 @@ from scanlens.config import DEFAULT, Settings
 from scanlens.functions import flagged, off_hours, privileged, utc_date, utc_hour
 from scanlens.functions.calendar import MICROS_PER_MINUTE, micros
 from scanlens.operators.common import last, top_ranked
-from scanlens.sources.scan_log import period
+from scanlens.sources.scan_log import SCANS_SQL
+from scanlens.sources.scan_log import SCANS_SQL, period
 
 def newest_first():
     """Order of the feeds: newest first, ties by scan id."""
@@ -145,3 +146,42 @@ def incident_timeline(scans: DataFrame, n: int = 12, cfg: Settings = DEFAULT) ->
         "source",
     )
     return top_ranked(rows, newest_first(), n).drop("usage_time")
+
+
+# Reference SQL of the listings at their standard parameters (as of 2024-05-27
+# 00:00 UTC), over the scan log registered as the view scan_log.
+_WEEK = "usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'"
+_PRIVILEGED = "role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')"
+_OFF_HOURS = "(hour(usage_time AT TIME ZONE 'UTC') < 8 OR hour(usage_time AT TIME ZONE 'UTC') >= 20)"
+
+FLAGGED_SCANS_SQL = SCANS_SQL + f"""
+SELECT scan_id, user_name, source, request_id, usage_time, tokens, credits, tool_results
+FROM scans WHERE {_WEEK} AND flagged
+"""
+
+PRIVILEGED_FLAGS_SQL = SCANS_SQL + f"""
+SELECT scan_id, user_name, role_name, source, usage_time, request_id, credits, tool_results
+FROM scans WHERE {_WEEK} AND flagged AND {_PRIVILEGED}
+"""
+
+OFF_HOURS_FLAGS_SQL = SCANS_SQL + f"""
+SELECT scan_id, user_name, role_name, source, usage_time, hour(usage_time AT TIME ZONE 'UTC')::INTEGER AS scan_hour,
+       credits
+FROM scans WHERE {_WEEK} AND flagged AND {_OFF_HOURS}
+"""
+
+FILTER_SOURCES_SQL = SCANS_SQL + """
+SELECT scan_id, user_name, source, usage_time, flagged FROM scans WHERE source IN ('WEB', 'AGENT')
+"""
+
+ROW_SCOPE_SQL = SCANS_SQL + """
+SELECT scan_id, user_name, usage_time, flagged FROM scans WHERE user_name = 'SVC_AGENT_RUNNER'
+"""
+
+RECENT_SCANS_SQL = SCANS_SQL + """
+SELECT row_number() OVER (ORDER BY usage_time DESC, scan_id)::INTEGER AS rank,
+       scan_id, user_name, source, request_id, usage_time, credits, tokens, flagged, role_name
+FROM scans
+WHERE usage_time >= TIMESTAMPTZ '2024-05-24 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+QUALIFY rank <= 100
+"""

@@ -17,6 +17,7 @@ from scanlens.config import DEFAULT, Settings
 from scanlens.functions import count_true, flagged
 from scanlens.functions.calendar import utc_minute_text
 from scanlens.operators.common import last
+from scanlens.sources.scan_log import SCANS_SQL
 
 # ATLAS techniques tracked by the dashboard matrix: id, name, severity.
 ATLAS_TECHNIQUES = (
@@ -158,3 +159,28 @@ def technique_coverage(matrix: DataFrame) -> DataFrame:
         "coverage_pct",
         F.when(F.col("techniques") > 0, F.col("detected") * 100.0 / F.col("techniques")).otherwise(0.0),
     )
+
+
+# Reference SQL of the monitoring view's technique counts (as of 2024-05-27
+# 00:00 UTC), over the scan log registered as the view scan_log.
+TECHNIQUE_DETECTIONS_SQL = SCANS_SQL + """
+, week AS (
+    SELECT usage_time, flagged,
+           len(list_filter(tool_results, lambda x: coalesce(x.indirect_prompt_injection, false))) AS ind,
+           len(list_filter(tool_results, lambda x: coalesce(x.indirect_prompt_injection, false)
+                                          AND x.tool_type IN ('web_search', 'server_mcp'))) AS ext
+    FROM scans
+    WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+)
+SELECT 'AML.T0051' AS ttp_id, 'LLM Prompt Injection' AS technique, 'Critical' AS severity,
+       count(*) FILTER (WHERE flagged)::BIGINT AS detection_count, max(usage_time) FILTER (WHERE flagged) AS last_detected
+FROM week
+UNION ALL
+SELECT 'AML.T0051.001', 'Indirect Prompt Injection', 'Critical', coalesce(sum(ind), 0)::BIGINT,
+       max(usage_time) FILTER (WHERE ind > 0)
+FROM week
+UNION ALL
+SELECT 'AML.T0051.002', 'Tool Output Manipulation', 'High', coalesce(sum(ext), 0)::BIGINT,
+       max(usage_time) FILTER (WHERE ext > 0)
+FROM week
+"""

@@ -23,6 +23,7 @@ from scanlens.functions import (
     utc_hour_start,
 )
 from scanlens.operators.common import last, top_ranked
+from scanlens.sources.scan_log import SCANS_SQL
 
 
 def _rate(num: str, den: str):
@@ -296,3 +297,97 @@ def containment_candidates(scans: DataFrame, n: int = 5) -> DataFrame:
         .agg(F.max("usage_time").alias("last_flagged_at"), F.count("*").alias("flags"))
     )
     return top_ranked(agg, [F.desc("last_flagged_at"), F.asc("user_name")], n)
+
+
+# Reference SQL of the reports above at their standard parameters (as of
+# 2024-05-27 00:00 UTC), over the scan log registered as the view scan_log.
+_WEEK = "usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'"
+_MONTH = "usage_time >= TIMESTAMPTZ '2024-04-27 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'"
+_FLAGS = "count(*) FILTER (WHERE flagged)::BIGINT"
+
+USAGE_BY_SOURCE_SQL = SCANS_SQL + f"""
+SELECT source, count(*)::BIGINT AS scan_count, sum(credits)::DECIMAL(28,9) AS total_credits,
+       sum(tokens)::BIGINT AS total_tokens, sum(tokens)::DOUBLE / count(*) AS avg_tokens,
+       {_FLAGS} AS flagged_count, round(100.0::DOUBLE * {_FLAGS} / count(*), 2) AS flag_rate_pct
+FROM scans WHERE {_WEEK} GROUP BY source
+"""
+
+HOURLY_TREND_SQL = SCANS_SQL + """
+SELECT date_trunc('hour', usage_time AT TIME ZONE 'UTC') AS scan_hour, count(*)::BIGINT AS scan_count,
+       sum(credits)::DECIMAL(28,9) AS hourly_credits, count(*) FILTER (WHERE flagged)::BIGINT AS flagged_count
+FROM scans
+WHERE usage_time >= TIMESTAMPTZ '2024-05-24 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+GROUP BY 1
+"""
+
+DAILY_SUMMARY_SQL = SCANS_SQL + f"""
+SELECT CAST(usage_time AT TIME ZONE 'UTC' AS DATE) AS scan_date, count(*)::BIGINT AS total_scans,
+       count(DISTINCT user_name)::BIGINT AS unique_users, sum(credits)::DECIMAL(28,9) AS daily_credits,
+       sum(tokens)::BIGINT AS daily_tokens, {_FLAGS} AS daily_flagged,
+       round(100.0::DOUBLE * {_FLAGS} / count(*), 2) AS daily_flag_rate_pct
+FROM scans WHERE {_MONTH} GROUP BY 1
+"""
+
+ROLE_AUDIT_SQL = SCANS_SQL + f"""
+SELECT role_name, count(*)::BIGINT AS scan_count, sum(credits)::DECIMAL(28,9) AS total_credits,
+       {_FLAGS} AS flagged_count
+FROM scans WHERE {_WEEK} GROUP BY role_name
+"""
+
+TOKEN_BREAKDOWN_SQL = SCANS_SQL + f"""
+SELECT source, sum(token_detail.input)::BIGINT AS input_tokens, sum(token_detail.output)::BIGINT AS output_tokens,
+       sum(token_detail.cache_read_input)::BIGINT AS cache_read_tokens,
+       sum(token_detail.cache_write_input)::BIGINT AS cache_write_tokens,
+       sum(credit_detail.input)::DECIMAL(28,9) AS input_credits,
+       sum(credit_detail.output)::DECIMAL(28,9) AS output_credits
+FROM scans WHERE {_WEEK} GROUP BY source
+"""
+
+TOOL_TYPE_STATS_SQL = SCANS_SQL + f"""
+SELECT item.tool_type AS tool_type, count(*)::BIGINT AS item_count,
+       count(*) FILTER (WHERE item.indirect_prompt_injection)::BIGINT AS injection_detected,
+       avg(item.token_count)::DOUBLE AS avg_token_count
+FROM (SELECT unnest(tool_results) AS item FROM scans WHERE {_WEEK}) GROUP BY 1
+"""
+
+HOURLY_SUMMARY_SQL = SCANS_SQL + f"""
+SELECT date_trunc('hour', usage_time AT TIME ZONE 'UTC') AS scan_hour, source, role_name,
+       count(*)::BIGINT AS scan_count, sum(credits)::DECIMAL(28,9) AS total_credits,
+       sum(tokens)::BIGINT AS total_tokens, {_FLAGS} AS flagged_count,
+       round(100.0::DOUBLE * {_FLAGS} / count(*), 2) AS flag_rate_pct
+FROM scans WHERE {_MONTH} GROUP BY 1, 2, 3
+"""
+
+FLAGS_BY_HOUR_OF_DAY_SQL = SCANS_SQL + """
+SELECT hour(usage_time AT TIME ZONE 'UTC')::INTEGER AS hour_of_day, count(*)::BIGINT AS flags
+FROM scans WHERE flagged GROUP BY 1
+"""
+
+DISTINCT_SOURCES_SQL = """
+SELECT DISTINCT source FROM scan_log WHERE source IS NOT NULL
+"""
+
+TOP_USERS_SQL = SCANS_SQL + f"""
+SELECT row_number() OVER (ORDER BY scan_count DESC, user_name ASC NULLS LAST)::INTEGER AS rank, *
+FROM (SELECT user_name, count(*)::BIGINT AS scan_count, sum(credits)::DECIMAL(28,9) AS total_credits,
+             {_FLAGS} AS flagged_count
+      FROM scans WHERE {_WEEK} GROUP BY user_name)
+QUALIFY rank <= 20
+"""
+
+CONTAINMENT_CANDIDATES_SQL = SCANS_SQL + """
+SELECT row_number() OVER (ORDER BY last_flagged_at DESC, user_name)::INTEGER AS rank, *
+FROM (SELECT user_name, max(usage_time) AS last_flagged_at, count(*)::BIGINT AS flags
+      FROM scans WHERE flagged AND user_name IS NOT NULL GROUP BY user_name)
+QUALIFY rank <= 5
+"""
+
+REQUEST_CHAINS_SQL = SCANS_SQL + f"""
+SELECT row_number() OVER (ORDER BY child_scans DESC, parent_request_id)::INTEGER AS rank, *
+FROM (SELECT parent_request_id, count(*)::BIGINT AS child_scans, sum(credits)::DECIMAL(28,9) AS total_credits,
+             array_to_string(list_sort(list_distinct(list(source))), ',') AS sources_involved,
+             max(CASE WHEN flagged THEN 1 ELSE 0 END)::INTEGER AS any_flagged
+      FROM scans WHERE {_WEEK} AND parent_request_id IS NOT NULL
+      GROUP BY parent_request_id HAVING count(*) > 1)
+QUALIFY rank <= 50
+"""

@@ -81,3 +81,15 @@ def period(df: DataFrame, start, end, end_inclusive: bool = False, col: str = "u
 def add_usage_date(df: DataFrame) -> DataFrame:
     """UTC date of ``usage_time``, the partition column of the canonical table."""
     return df.withColumn("usage_date", utc_date("usage_time"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# scans of the log, once per scan_id at its earliest delivery, with the role
+# lifted.  Reference queries of the analyses start from it.
+SCANS_SQL = """
+WITH scans AS (
+    SELECT * EXCLUDE (rn), metadata.role_name AS role_name
+    FROM (SELECT *, row_number() OVER (PARTITION BY scan_id ORDER BY loaded_at) AS rn FROM scan_log)
+    WHERE rn = 1
+)
+"""
