@@ -117,5 +117,16 @@ def export_csv(scans: DataFrame, path: str) -> None:
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back with its declared schema."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(export_schema()).csv(path)
+    """Read an export back with its declared schema.
+
+    Unquoted empty fields are NULL and quoted empty fields are empty text; the
+    NUL character stands in as the reader's NULL marker so that an empty text
+    is not taken for one.
+    """
+    return (
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", "\u0000")
+        .schema(export_schema())
+        .csv(path)
+    )
