@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.functions import count_true, flagged, micros, round_half_away, round_half_even
-from scanlens.sources.scan_log import period
+from scanlens.sources.scan_log import SCANS_SQL, period
 
 MIN_SCANS = 10
 
@@ -135,3 +135,28 @@ def week_over_week(scans: DataFrame, as_of: datetime) -> DataFrame:
         ),
     )
     return agg.select(F.inline(rows))
+
+
+# Reference SQL of week over week (as of 2024-05-27 00:00 UTC), over the scan
+# log registered as the view scan_log.
+WEEK_OVER_WEEK_SQL = SCANS_SQL + """
+, w AS (
+    SELECT count(*) FILTER (WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00')::BIGINT AS n1,
+           count(*) FILTER (WHERE usage_time < TIMESTAMPTZ '2024-05-20 00:00:00+00')::BIGINT AS n0,
+           count(*) FILTER (WHERE flagged AND usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00')::BIGINT AS f1,
+           count(*) FILTER (WHERE flagged AND usage_time < TIMESTAMPTZ '2024-05-20 00:00:00+00')::BIGINT AS f0,
+           sum(credits) FILTER (WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00') AS c1,
+           sum(credits) FILTER (WHERE usage_time < TIMESTAMPTZ '2024-05-20 00:00:00+00') AS c0
+    FROM scans
+    WHERE usage_time >= TIMESTAMPTZ '2024-05-13 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+), r AS (
+    SELECT *, 100.0::DOUBLE * f1 / nullif(n1, 0) AS r1, 100.0::DOUBLE * f0 / nullif(n0, 0) AS r0 FROM w
+)
+SELECT 'This Week' AS period, n1 AS scans, f1 AS flags, round(r1, 4) AS flag_rate_pct,
+       c1::DECIMAL(28,9) AS credits, NULL::DOUBLE AS scan_change_pct, NULL::DOUBLE AS flag_rate_change_pct FROM r
+UNION ALL
+SELECT 'Last Week', n0, f0, round(r0, 4), c0::DECIMAL(28,9), NULL, NULL FROM r
+UNION ALL
+SELECT 'Delta (%)', NULL, NULL, NULL, NULL, round(100.0::DOUBLE * (n1 - n0) / greatest(n0, 1), 1),
+       round(100.0 * (r1 - r0) / greatest(r0, 0.01), 1) FROM r
+"""

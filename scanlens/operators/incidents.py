@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from scanlens.config import DEFAULT, Settings
 from scanlens.functions import count_true, flagged, off_hours, privileged, round_half_even, utc_date
 from scanlens.operators.common import top_ranked
+from scanlens.sources.scan_log import SCANS_SQL
 
 STORE_COLUMNS = (
     "incident_id",
@@ -183,3 +184,35 @@ def incident_backlog(incidents: DataFrame, updates: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_last("status"), F.asc_nulls_last("severity"))
     )
+
+
+# Reference SQL over the tables registered as views under their names: the
+# dashboard incident list (ids under 2024) and the merged incident store.
+INCIDENT_LIST_SQL = SCANS_SQL + """
+SELECT printf('AI-2024-%06d', rank) AS incident_id, scan_id, usage_time, severity, user_name, role_name, source,
+       request_id, credits, status
+FROM (
+    SELECT row_number() OVER (ORDER BY usage_time DESC, scan_id) AS rank, scan_id, usage_time,
+           CASE WHEN role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')
+                  OR hour(usage_time AT TIME ZONE 'UTC') < 8 OR hour(usage_time AT TIME ZONE 'UTC') >= 20
+                THEN 'P1' ELSE 'P2' END AS severity,
+           user_name, role_name, source, request_id, round_even(credits::DOUBLE, 6) AS credits, 'OPEN' AS status
+    FROM scans WHERE flagged
+) WHERE rank <= 20
+"""
+
+MERGE_INCIDENT_UPDATES_SQL = """
+WITH u AS (SELECT DISTINCT * FROM incident_updates),
+last AS (
+    SELECT incident_id,
+           arg_max(upper(trim(status)), (updated_at, update_id)) FILTER (WHERE status IS NOT NULL) AS u_status,
+           arg_max(owner, (updated_at, update_id)) FILTER (WHERE owner IS NOT NULL) AS u_owner,
+           arg_max(resolved_by, (updated_at, update_id)) FILTER (WHERE resolved_by IS NOT NULL) AS u_resolved_by,
+           max(updated_at) AS last_updated_at, count(DISTINCT update_id)::BIGINT AS updates_applied
+    FROM u GROUP BY incident_id
+)
+SELECT i.incident_id, coalesce(u_status, upper(trim(i.status))) AS status, coalesce(u_owner, i.owner) AS owner,
+       coalesce(u_resolved_by, i.resolved_by) AS resolved_by, last_updated_at,
+       coalesce(updates_applied, 0)::BIGINT AS updates_applied
+FROM incidents i LEFT JOIN last USING (incident_id)
+"""

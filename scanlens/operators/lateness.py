@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlens.functions import micros, utc_date
+from scanlens.sources.scan_log import SCANS_SQL
 
 
 def late_arrivals(scans: DataFrame, delay_minutes: int = 10) -> DataFrame:
@@ -42,3 +43,21 @@ def late_arrivals(scans: DataFrame, delay_minutes: int = 10) -> DataFrame:
         "watermark",
         F.floor((micros("watermark") - micros("usage_time")) / 1_000_000).cast("bigint").alias("behind_seconds"),
     ).orderBy("loaded_at", "scan_id")
+
+
+# Reference SQL of the late scans under a ten-minute watermark, over the scan
+# log registered as the view scan_log.
+LATE_ARRIVALS_SQL = SCANS_SQL + """
+, loads AS (
+    SELECT loaded_at, max(usage_time) AS load_max FROM scans GROUP BY loaded_at
+), marks AS (
+    SELECT loaded_at,
+           max(load_max) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 10 MINUTE AS watermark
+    FROM loads
+)
+SELECT scan_id, usage_time, s.loaded_at, watermark,
+       floor((epoch_us(watermark) - epoch_us(usage_time)) / 1000000)::BIGINT AS behind_seconds
+FROM scans s JOIN marks USING (loaded_at)
+WHERE usage_time < watermark
+"""

@@ -29,6 +29,7 @@ from scanlens.functions import (
 )
 from scanlens.operators.common import last
 from scanlens.operators.velocity import at_least_times_baseline
+from scanlens.sources.scan_log import SCANS_SQL
 
 # Components of the executive score, in report order, with their weights.
 EXECUTIVE_WEIGHTS = (
@@ -262,3 +263,41 @@ def recommendations(risk: DataFrame, drift: DataFrame) -> DataFrame:
     return risk.select(F.posexplode(chosen).alias("pos", "r")).select(
         (F.col("pos") + 1).cast("int").alias("position"), "r.rule", "r.priority", "r.action", "r.reason"
     )
+
+
+# Reference SQL of the monitoring view's enterprise score (as of 2024-05-27
+# 00:00 UTC), over the scan log registered as the view scan_log.
+ENTERPRISE_RISK_SQL = SCANS_SQL + """
+, c AS (
+    SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE flagged)::BIGINT AS f,
+           count(*) FILTER (WHERE flagged AND role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')) AS p,
+           count(*) FILTER (WHERE flagged AND (hour(usage_time AT TIME ZONE 'UTC') < 8
+                                               OR hour(usage_time AT TIME ZONE 'UTC') >= 20)) AS o,
+           count(*) FILTER (WHERE flagged AND parent_request_id IS NOT NULL) AS q,
+           coalesce(sum(credits), 0)::DOUBLE AS cr
+    FROM scans
+    WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+), r AS (
+    SELECT *, CASE WHEN n > 0 THEN 100.0::DOUBLE * f / n ELSE 0 END AS rate FROM c
+), parts AS (
+    SELECT *, 0.25 * least(round(rate * 100.0 / 15, 1), 100) AS injection_component,
+           0.20 * least(20.0 * p, 100) AS privileged_component, 0.15 * least(15.0 * o, 100) AS offhours_component,
+           0.10 * least(50.0 * cr / 7 / 1.0, 100) AS cost_component, 0.05 * least(25.0 * q, 100) AS chain_component
+    FROM r
+)
+SELECT TIMESTAMP '2024-05-27 00:00:00' AS computed_at, n AS total_scans, f AS total_flags,
+       round(rate, 4) AS flag_rate_pct, injection_component::DOUBLE AS injection_component,
+       privileged_component::DOUBLE AS privileged_component, offhours_component::DOUBLE AS offhours_component,
+       cost_component::DOUBLE AS cost_component, chain_component::DOUBLE AS chain_component,
+       round(injection_component + privileged_component + offhours_component + cost_component + chain_component, 1)
+           AS score,
+       CASE WHEN round(injection_component + privileged_component + offhours_component + cost_component
+                       + chain_component, 1) >= 60 THEN 'CRITICAL'
+            WHEN round(injection_component + privileged_component + offhours_component + cost_component
+                       + chain_component, 1) >= 41 THEN 'HIGH'
+            WHEN round(injection_component + privileged_component + offhours_component + cost_component
+                       + chain_component, 1) >= 21 THEN 'MODERATE'
+            ELSE 'LOW' END AS level,
+       round(100 - rate, 1) AS trust_score
+FROM parts
+"""
