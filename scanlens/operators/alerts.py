@@ -133,45 +133,63 @@ def alert_velocity(buckets: DataFrame, cfg: Settings = DEFAULT, days: int = 7) -
     and at least the multiplier times their mean per active clock hour over the
     trailing seven days.
 
-    Per user, bucket rows and probe rows (the ticks within an hour after a
-    bucket) are ordered by bucket index; range windows over that order give the
-    hour count, the seven-day count and the number of active hours whose first
-    bucket lies in the seven days.  The one clock hour cut by the start of the
+    Per user, every bucket adds its count where it enters the hour and week
+    windows and subtracts it where it leaves them, and each active clock hour
+    adds a marker at its first bucket; probe rows stand at the ticks within an
+    hour after a bucket.  Running sums over the bucket order then give, at each
+    probe, the hour count, the seven-day count and the number of active hours
+    whose first bucket lies in the seven days, in one linear pass.  The one clock hour cut by the start of the
     seven days is checked separately against its first and last bucket.  Each
     window partition is one user's buckets, bounded by the span of time, not by
     the user's volume.
     """
     b = _merge(buckets, ["user_name", "bucket"], ["cnt"])
     span = days * 24 * 6
-    hour_of = F.floor(F.col("bucket") / 6)
-    first_in_hour = Window.partitionBy("user_name", hour_of).orderBy("bucket")
-    data = b.withColumn("marker", (F.row_number().over(first_in_hour) == 1).cast("int")).withColumn(
-        "probe", F.lit(False)
+    hours = b.groupBy("user_name", F.floor(F.col("bucket") / 6).alias("hour")).agg(
+        F.min("bucket").alias("first_b"), F.max("bucket").alias("last_b")
+    )
+    zero = F.lit(0).cast("bigint")
+
+    def signed(df, shift, hour, week, mark):
+        return df.select(
+            "user_name", (F.col("bucket") + shift).alias("bucket"),
+            hour.cast("bigint").alias("d_hour"), week.cast("bigint").alias("d_week"),
+            mark.cast("bigint").alias("d_mark"), F.lit(False).alias("probe"),
+        )
+
+    cnt = F.col("cnt")
+    # Each bucket enters the hour and week sums at its own index and leaves
+    # them 6 and 1008 buckets later; each active hour's marker enters at its
+    # first bucket and leaves the week 1008 buckets later.
+    first = hours.select("user_name", F.col("first_b").alias("bucket"))
+    moves = (
+        signed(b, 0, cnt, cnt, zero)
+        .unionByName(signed(b, 6, -cnt, zero, zero))
+        .unionByName(signed(b, span, zero, -cnt, zero))
+        .unionByName(signed(first, 0, zero, zero, F.lit(1)))
+        .unionByName(signed(first, span, zero, zero, F.lit(-1)))
     )
     probes = (
         b.select("user_name", F.explode(F.sequence(F.col("bucket"), F.col("bucket") + 5)).alias("bucket"))
         .distinct()
-        .select("user_name", "bucket", F.lit(0).cast("bigint").alias("cnt"), F.lit(0).alias("marker"),
+        .select("user_name", "bucket", zero.alias("d_hour"), zero.alias("d_week"), zero.alias("d_mark"),
                 F.lit(True).alias("probe"))
     )
-    rows = data.unionByName(probes)
-    by_user = Window.partitionBy("user_name").orderBy("bucket")
-    scored = (
-        rows.withColumn("c", F.sum("cnt").over(by_user.rangeBetween(-5, 0)))
+    # Running sums up to and including each index: computed incrementally,
+    # one pass per user, whatever the window length.
+    upto = Window.partitionBy("user_name").orderBy("bucket").rangeBetween(Window.unboundedPreceding, 0)
+    probe = (
+        moves.unionByName(probes)
+        .select(
+            "user_name",
+            "bucket",
+            "probe",
+            F.sum("d_hour").over(upto).alias("c"),
+            F.sum("d_week").over(upto).alias("total7"),
+            F.sum("d_mark").over(upto).alias("hours7"),
+        )
         .where(F.col("probe") & (F.col("c") >= cfg.velocity_min_count))
-        .select("user_name", "bucket", "c")
-    )
-    # Seven-day totals for the surviving probes only.
-    week = (
-        rows.withColumn("total7", F.sum("cnt").over(by_user.rangeBetween(-(span - 1), 0)))
-        .withColumn("hours7", F.sum("marker").over(by_user.rangeBetween(-(span - 1), 0)))
-        .where(F.col("probe"))
-        .select("user_name", "bucket", "total7", "hours7")
-    )
-    hours = b.groupBy("user_name", hour_of.alias("hour")).agg(
-        F.min("bucket").alias("first_b"), F.max("bucket").alias("last_b")
     )
-    probe = scored.join(week, ["user_name", "bucket"])
     lower = F.col("bucket") - (span - 1)
     probe = probe.withColumn("lower", lower).withColumn("hour", F.floor(lower / 6))
     probe = probe.join(hours, ["user_name", "hour"], "left").withColumn(

@@ -126,7 +126,7 @@ def alert_consumer(minutes_path: str, buckets_path: str, outbox_path: str, cfg:
             & (F.col("tick") < F.timestamp_micros(F.lit(hi_min * MICROS_PER_MINUTE)))
         )
         outbox = alerts.alert_outbox(firings).withColumn("tick_date", utc_date("tick"))
-        write_partitions(outbox, outbox_path, ["rule", "tick_date"])
+        write_partitions(outbox, outbox_path, ["tick_date"])
 
     return consume
 
