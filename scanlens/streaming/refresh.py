@@ -15,7 +15,7 @@ belong to, and a restarted stream never counts a scan twice.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,3 +169,77 @@ def run_refresh(spark: SparkSession, source: str, work: str, max_files_per_trigg
         max_files_per_trigger=max_files_per_trigger, file_glob=file_glob,
     )
     return paths
+
+
+# Weekly compliance snapshots
+
+
+def snapshot_consumer(table: str, marks_path: str, store_path: str, delay_minutes: int = 10,
+                      cfg: Settings = DEFAULT):
+    """Write the snapshot of each week ending Monday 06:00 UTC once the stream's
+    watermark (latest event time seen, minus ``delay_minutes``) has passed the
+    week's end, and rewrite a closed week when late rows land in it.
+
+    The latest event time of every batch is kept in its own partition of
+    ``marks_path``, so a replayed batch sees the same watermark.  A week is
+    recomputed from the landed table, reading only its date partitions, and
+    replaces its own ``period_end`` in the store.
+    """
+    from scanlens.operators.compliance import WEEK_ANCHOR_MICROS, WEEK_MICROS, weekly_snapshots
+    from scanlens.sources.stores import snapshot_store_rows, write_snapshots
+
+    def week_end(us: int) -> int:
+        return ((us - WEEK_ANCHOR_MICROS) // WEEK_MICROS + 1) * WEEK_MICROS + WEEK_ANCHOR_MICROS
+
+    def consume(landed: DataFrame, batch_id: int) -> None:
+        spark = landed.sparkSession
+        span = landed.agg(F.min(micros("usage_time")), F.max(micros("usage_time"))).first()
+        if span[0] is None:
+            return
+        earlier = read_table(spark, marks_path)
+        before = None
+        if earlier is not None:
+            before = earlier.where(F.col("ingest_batch") < batch_id).agg(F.max("max_us")).first()[0]
+        _write_partial(spark.createDataFrame([(int(span[1]),)], "max_us bigint"), batch_id, marks_path)
+        old_mark = None if before is None else before - delay_minutes * MICROS_PER_MINUTE
+        new_mark = max(span[1], before or span[1]) - delay_minutes * MICROS_PER_MINUTE
+        touched = set(
+            r[0] for r in landed.select(
+                ((F.floor((micros("usage_time") - WEEK_ANCHOR_MICROS) / WEEK_MICROS) + 1) * WEEK_MICROS
+                 + WEEK_ANCHOR_MICROS).alias("w")
+            ).distinct().collect()
+        )
+        first_open = week_end(old_mark) if old_mark is not None else min(touched)
+        newly_closed = set(range(first_open, new_mark + 1, WEEK_MICROS)) if first_open <= new_mark else set()
+        weeks = sorted(w for w in touched | newly_closed if w <= new_mark)
+        if not weeks:
+            return
+        lo = datetime.fromtimestamp((weeks[0] - WEEK_MICROS) / 1e6, tz=timezone.utc)
+        hi = datetime.fromtimestamp(weeks[-1] / 1e6, tz=timezone.utc)
+        scans = spark.read.parquet(table).where(
+            (F.col("usage_date") >= F.lit(lo.date())) & (F.col("usage_date") <= F.lit(hi.date()))
+        )
+        ends = [F.lit(w) for w in weeks]
+        computed = weekly_snapshots(scans, cfg).where(
+            (F.unix_micros(F.col("snapshot_date"))).isin(*ends)
+        )
+        write_snapshots(snapshot_store_rows(computed), store_path)
+
+    return consume
+
+
+def run_weekly_snapshots(spark: SparkSession, source: str, work: str, file_glob: str | None = None,
+                         max_files_per_trigger: int | None = None, cfg: Settings = DEFAULT) -> dict[str, str]:
+    """Land ``source`` as a stream and keep the weekly snapshot store current."""
+    paths = {
+        "scans": f"{work}/scans",
+        "quarantine": f"{work}/quarantine",
+        "marks": f"{work}/event_time_marks",
+        "store": f"{work}/snapshot_store",
+    }
+    stream_scan_log(
+        spark, source, paths["scans"], paths["quarantine"], f"{work}/checkpoint",
+        [snapshot_consumer(paths["scans"], paths["marks"], paths["store"], cfg=cfg)],
+        max_files_per_trigger=max_files_per_trigger, file_glob=file_glob,
+    )
+    return paths

@@ -72,3 +72,20 @@ def test_landing_quarantines_invalid_rows(spark, scratch):
     reasons = sorted(r.reason for r in spark.read.parquet(quarantine).collect())
     assert reasons == ["request_id is NULL", "tokens negative"]
     assert landing.read_landed(spark, table).where(F.col("usage_date") == NOW.date()).count() == 1
+
+
+def test_weekly_snapshots_as_a_stream(spark, sf0001, scratch):
+    from scanlens.operators.compliance import SNAPSHOT_OUTPUT, weekly_snapshots
+    from scanlens.sources.stores import read_snapshot_store
+
+    src = os.path.join(sf0001, "scan_log.parquet")
+    folder = _split_log(src, os.path.join(scratch, "incoming"), parts=4)
+    paths = refresh.run_weekly_snapshots(spark, folder, os.path.join(scratch, "work"), max_files_per_trigger=1)
+    stored = read_snapshot_store(spark, paths["store"]).select(*SNAPSHOT_OUTPUT)
+    batch = weekly_snapshots(load_scans(spark, src)).select(*SNAPSHOT_OUTPUT)
+    # The last week closes only when the watermark passes its end; every
+    # closed week equals its batch form.
+    last_end = max(r.period_end for r in batch.collect())
+    closed = batch.where(F.col("period_end") < F.lit(last_end))
+    assert _sorted(stored.where(F.col("period_end") < F.lit(last_end))) == _sorted(closed)
+    assert stored.count() >= closed.count()
