@@ -247,3 +247,33 @@ SELECT per_user.*,
              + 0.10 * least(200.0::DOUBLE * weekend_count / scan_count, 100), 1) AS behavior_risk_score
 FROM per_user, top
 """
+
+
+# Reference SQL of the behaviour profiles over the whole log, rounding half to
+# even; rounded shares and mean tokens feed the z-score and the risk.
+USER_BEHAVIOR_SQL = SCANS_SQL + """
+, p AS (
+    SELECT user_name, count(*)::BIGINT AS scans, count(*) FILTER (WHERE flagged)::BIGINT AS flags,
+           count(*) FILTER (WHERE isodow(usage_time AT TIME ZONE 'UTC') >= 6)::BIGINT AS weekend_scans,
+           count(*) FILTER (WHERE hour(usage_time AT TIME ZONE 'UTC') < 6
+                            OR hour(usage_time AT TIME ZONE 'UTC') >= 22)::BIGINT AS night_scans,
+           sum(tokens)::BIGINT AS total_tokens, count(DISTINCT role_name)::BIGINT AS roles,
+           count(DISTINCT source)::BIGINT AS sources, min(usage_time) AS first_seen, max(usage_time) AS last_seen
+    FROM scans WHERE user_name IS NOT NULL GROUP BY user_name
+), r AS (
+    SELECT *, round_even(100.0::DOUBLE * flags / scans, 1) AS flag_pct,
+           round_even(100.0::DOUBLE * weekend_scans / scans, 1) AS weekend_pct,
+           round_even(100.0::DOUBLE * night_scans / scans, 1) AS night_pct,
+           round_even(total_tokens::DOUBLE / scans, 0) AS avg_tokens
+    FROM p
+), s AS (
+    SELECT avg(avg_tokens) AS mu, coalesce(stddev_samp(avg_tokens), 0) AS sigma, max(flags) AS top FROM r
+), z AS (
+    SELECT r.*, coalesce(round_even((avg_tokens - mu) / greatest(sigma, 1), 2), 0) AS z_score, top FROM r, s
+)
+SELECT user_name, scans, flags, weekend_scans, night_scans, total_tokens, roles, sources, first_seen, last_seen,
+       flag_pct, weekend_pct, night_pct, avg_tokens, z_score,
+       round_even(0.3 * flag_pct + 0.2 * night_pct + 0.15 * weekend_pct + 0.15 * least(greatest(z_score, 0), 100)
+                  + CASE WHEN roles > 1 THEN 2 ELSE 0 END + 10.0 * flags / greatest(top, 1), 1) AS risk
+FROM z
+"""

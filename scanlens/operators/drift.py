@@ -160,3 +160,33 @@ UNION ALL
 SELECT 'Delta (%)', NULL, NULL, NULL, NULL, round(100.0::DOUBLE * (n1 - n0) / greatest(n0, 1), 1),
        round(100.0 * (r1 - r0) / greatest(r0, 0.01), 1) FROM r
 """
+
+
+# Reference SQL of the midpoint drift over the whole log, rounding half to even.
+MIDPOINT_DRIFT_SQL = SCANS_SQL + """
+, b AS (SELECT count(*) AS n, min(epoch_us(usage_time)) AS lo, max(epoch_us(usage_time)) AS hi FROM scans),
+h AS (
+    SELECT count(*) FILTER (WHERE 2 * epoch_us(usage_time) < lo + hi)::BIGINT AS first_scans,
+           count(*) FILTER (WHERE 2 * epoch_us(usage_time) >= lo + hi)::BIGINT AS second_scans,
+           count(*) FILTER (WHERE flagged AND 2 * epoch_us(usage_time) < lo + hi) AS f1,
+           count(*) FILTER (WHERE flagged AND 2 * epoch_us(usage_time) >= lo + hi) AS f2,
+           coalesce(sum(credits) FILTER (WHERE 2 * epoch_us(usage_time) < lo + hi), 0)::DOUBLE AS c1,
+           coalesce(sum(credits) FILTER (WHERE 2 * epoch_us(usage_time) >= lo + hi), 0)::DOUBLE AS c2,
+           any_value(n) AS n
+    FROM scans, b
+), r AS (
+    SELECT *, CASE WHEN first_scans > 0 THEN f1 * 100.0::DOUBLE / first_scans ELSE 0 END AS r1,
+              CASE WHEN second_scans > 0 THEN f2 * 100.0::DOUBLE / second_scans ELSE 0 END AS r2
+    FROM h WHERE n >= 10
+)
+SELECT round_even(r1, 2) AS first_rate, round_even(r2, 2) AS second_rate,
+       round_even((r2 - r1) * 100.0 / greatest(r1, 0.01), 1) AS rate_change_pct,
+       round_even(c1, 6) AS first_credits, round_even(c2, 6) AS second_credits,
+       round_even((c2 - c1) * 100.0 / greatest(c1, 0.01), 1) AS credit_change_pct,
+       first_scans, second_scans,
+       round_even((second_scans - first_scans) * 100.0::DOUBLE / greatest(first_scans, 1), 1) AS volume_change_pct,
+       CASE WHEN abs(round_even((r2 - r1) * 100.0 / greatest(r1, 0.01), 1)) > 100 THEN 'critical'
+            WHEN abs(round_even((r2 - r1) * 100.0 / greatest(r1, 0.01), 1)) > 50 THEN 'significant'
+            ELSE 'normal' END AS status
+FROM r
+"""

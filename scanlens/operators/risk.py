@@ -301,3 +301,45 @@ SELECT TIMESTAMP '2024-05-27 00:00:00' AS computed_at, n AS total_scans, f AS to
        round(100 - rate, 1) AS trust_score
 FROM parts
 """
+
+
+# Reference SQL of the executive score over the whole log (a 91-day period),
+# rounding half to even.
+EXECUTIVE_RISK_SQL = SCANS_SQL + """
+, h AS (
+    SELECT user_name, date_trunc('hour', usage_time AT TIME ZONE 'UTC') AS scan_hour, count(*) AS hourly_count
+    FROM scans WHERE user_name IS NOT NULL GROUP BY 1, 2
+), v AS (
+    SELECT count(*) FILTER (WHERE hourly_count * hrs >= 3 * tot) AS v
+    FROM (SELECT *, sum(hourly_count) OVER (PARTITION BY user_name) AS tot,
+                 count(*) OVER (PARTITION BY user_name) AS hrs FROM h)
+), c AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE flagged) AS f,
+           count(*) FILTER (WHERE flagged AND role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')) AS p,
+           count(*) FILTER (WHERE flagged AND (hour(usage_time AT TIME ZONE 'UTC') < 8
+                                               OR hour(usage_time AT TIME ZONE 'UTC') >= 20)) AS o,
+           count(*) FILTER (WHERE flagged AND parent_request_id IS NOT NULL) AS q,
+           coalesce(sum(credits), 0)::DOUBLE AS cr
+    FROM scans
+), parts AS (
+    SELECT least(100.0 * (CASE WHEN n > 0 THEN 100.0 * f / n ELSE 0 END) / 15, 100)::DOUBLE AS injection,
+           least(20.0 * p, 100)::DOUBLE AS privileged, least(10.0 * v, 100)::DOUBLE AS velocity,
+           least(15.0 * o, 100)::DOUBLE AS off_hours, least(50.0 * cr / 91 / 1.0, 100)::DOUBLE AS cost,
+           least(25.0 * q, 100)::DOUBLE AS nested, p, o
+    FROM c, v
+), scored AS (
+    SELECT *, (CASE WHEN p > 0 THEN 50 ELSE 0 END + CASE WHEN o > 0 THEN 30 ELSE 0 END
+               + CASE WHEN injection > 50 THEN 20 ELSE 0 END)::DOUBLE AS compliance
+    FROM parts
+), total AS (
+    SELECT *, round_even(least(0.25 * injection + 0.20 * privileged + 0.15 * velocity + 0.15 * off_hours
+                               + 0.10 * cost + 0.10 * compliance + 0.05 * nested, 100), 1) AS score
+    FROM scored
+)
+SELECT score, CASE WHEN score >= 60 THEN 'CRITICAL' WHEN score >= 41 THEN 'HIGH' WHEN score >= 21 THEN 'MODERATE'
+                   ELSE 'LOW' END AS level,
+       round_even(injection, 1) AS injection, round_even(privileged, 1) AS privileged,
+       round_even(velocity, 1) AS velocity, round_even(off_hours, 1) AS off_hours, round_even(cost, 1) AS cost,
+       round_even(compliance, 1) AS compliance, round_even(nested, 1) AS nested
+FROM total
+"""

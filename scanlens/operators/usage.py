@@ -391,3 +391,15 @@ FROM (SELECT parent_request_id, count(*)::BIGINT AS child_scans, sum(credits)::D
       GROUP BY parent_request_id HAVING count(*) > 1)
 QUALIFY rank <= 50
 """
+
+HEADLINE_KPIS_SQL = SCANS_SQL + f"""
+, k AS (
+    SELECT count(*)::BIGINT AS total_scans, {_FLAGS} AS total_flags,
+           coalesce(sum(credits), 0)::DOUBLE AS total_credits,
+           count(DISTINCT user_name)::BIGINT AS unique_users, count(DISTINCT source)::BIGINT AS unique_sources
+    FROM scans
+), r AS (SELECT *, CASE WHEN total_scans > 0 THEN 100.0::DOUBLE * total_flags / total_scans ELSE 0 END AS rate FROM k)
+SELECT total_scans, total_flags, total_credits, rate AS flag_rate_pct, round_even(100 - rate, 1) AS trust_score,
+       rate >= 15 AS breaker_active, unique_users, unique_sources
+FROM r
+"""
