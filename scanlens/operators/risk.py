@@ -105,13 +105,15 @@ def _executive_score(parts: dict[str, Column]) -> Column:
     return round_half_even(_cap(weighted), 1)
 
 
-def executive_risk(scans: DataFrame, days: float, cfg: Settings = DEFAULT) -> DataFrame:
+def executive_risk(scans: DataFrame, days: float, by: tuple[str, ...] = (), cfg: Settings = DEFAULT) -> DataFrame:
     """The flagship score over every scan handed in: seven components, a 0-100
     score and its level.  ``days`` is the length of the period, for the cost
-    component."""
+    component.  ``by`` scores each group of those columns alone, velocity
+    baselines included, so a large log does not saturate one global score."""
     parts = executive_components(days, cfg)
     score = _executive_score(parts)
-    return risk_counters(scans, cfg=cfg).select(
+    return risk_counters(scans, tuple(by), cfg=cfg).select(
+        *by,
         score.alias("score"),
         risk_level(score).alias("level"),
         *[round_half_even(parts[key], 1).alias(key) for key, _, _ in EXECUTIVE_WEIGHTS],
@@ -180,11 +182,14 @@ def _simple_counters(scans: DataFrame, groups: tuple[str, ...], cfg: Settings) -
     )
 
 
-def enterprise_risk(scans: DataFrame, as_of: datetime, days: int = 7, cfg: Settings = DEFAULT) -> DataFrame:
+def enterprise_risk(scans: DataFrame, as_of: datetime, days: int = 7, by: tuple[str, ...] = (),
+                    cfg: Settings = DEFAULT) -> DataFrame:
     """The monitoring view's score: five weighted components without velocity
-    and compliance, over the trailing ``days``.  Its maximum is 75."""
+    and compliance, over the trailing ``days``, optionally per group of ``by``.
+    Its maximum is 75."""
     cols = _enterprise_columns(float(days), cfg)
-    return _simple_counters(last(scans, as_of, days), (), cfg).select(
+    return _simple_counters(last(scans, as_of, days), tuple(by), cfg).select(
+        *by,
         F.lit(as_of).cast("timestamp").alias("computed_at"),
         F.col("n").alias("total_scans"),
         F.col("f").alias("total_flags"),

@@ -33,7 +33,7 @@ def dashboard_metrics(scans: DataFrame, start: datetime, end: datetime, sources:
     if sources is not None:
         s = s.where(F.col("source").isin(*sources))
     kpis = usage.headline_kpis(s, cfg)
-    exec_risk = risk.executive_risk(s, days, cfg)
+    exec_risk = risk.executive_risk(s, days, cfg=cfg)
     proj = cost.cost_projection(s, days, cfg)
     cache = cost.cache_efficiency(s)
     drift_row = drift.midpoint_drift(s)

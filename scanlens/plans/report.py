@@ -41,7 +41,7 @@ def compliance_report(scans: DataFrame, raw_rows: DataFrame, start: datetime, en
     days = max((end - start).total_seconds() / 86400.0, 1.0)
     digest = compliance.audit_digest(period(raw_rows, start, end, end_inclusive=True))
     kpis = usage.headline_kpis(s, cfg)
-    exec_risk = risk.executive_risk(s, days, cfg)
+    exec_risk = risk.executive_risk(s, days, cfg=cfg)
     breakdown = risk.risk_breakdown(s, days, cfg)
     controls = compliance.compliance_controls(s, days, cfg)
     drift_row = drift.midpoint_drift(s)

@@ -72,10 +72,24 @@ def read_canonical(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def period(df: DataFrame, start, end, end_inclusive: bool = False, col: str = "usage_time") -> DataFrame:
-    """Rows with ``start <= col < end`` (or ``<= end`` when inclusive)."""
+    """Rows with ``start <= col < end`` (or ``<= end`` when inclusive).
+
+    When the rows carry ``usage_date`` (the landed canonical table is
+    partitioned by it), the matching date range is added as well, so Spark
+    prunes whole date partitions before it reads a file.
+    """
     c = F.col(col)
     upper = c <= F.lit(end) if end_inclusive else c < F.lit(end)
-    return df.where((c >= F.lit(start)) & upper)
+    rows = df.where((c >= F.lit(start)) & upper)
+    if col == "usage_time" and "usage_date" in df.columns:
+        rows = rows.where(F.col("usage_date").between(_utc_day(start), _utc_day(end)))
+    return rows
+
+
+def _utc_day(t):
+    from datetime import timezone
+
+    return (t.astimezone(timezone.utc) if t.tzinfo else t).date()
 
 
 def add_usage_date(df: DataFrame) -> DataFrame:

@@ -89,3 +89,14 @@ def test_weekly_snapshots_as_a_stream(spark, sf0001, scratch):
     closed = batch.where(F.col("period_end") < F.lit(last_end))
     assert _sorted(stored.where(F.col("period_end") < F.lit(last_end))) == _sorted(closed)
     assert stored.count() >= closed.count()
+
+
+def test_reports_over_the_landed_table_prune_dates(spark, sf0001, scratch):
+    src = os.path.join(sf0001, "scan_log.parquet")
+    table, quarantine = os.path.join(scratch, "scans"), os.path.join(scratch, "q")
+    landing.land_scan_log(spark, src, table, quarantine)
+    landed = landing.read_landed(spark, table)
+    report = usage.usage_by_source(landed, AS_OF)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(usage_date" in plan
+    assert _sorted(report) == _sorted(usage.usage_by_source(load_scans(spark, src), AS_OF))
