@@ -4,9 +4,10 @@ Pointer jumping: every unresolved request points at an ancestor, and each round
 replaces that pointer by the ancestor's own pointer, doubling the distance
 covered.  A chain of depth d resolves in about log2(d) rounds, each one
 equi-join on the ancestor id.  A round in which no request resolves means the
-rest lie on, or lead into, a cycle.  The working table is checkpointed to the
-shared checkpoint folder every round, which cuts the lineage and lets a
-lost executor recompute only the last round.
+rest lie on, or lead into, a cycle.  Every round's working table is written as
+Parquet to a fresh folder under the shared checkpoint folder and read back,
+which cuts the lineage (a lost executor recomputes only the last round) and
+computes each round once.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.session import checkpoint_root
+from scanlens.session import new_work_dir
 
 
 def request_parents(scans: DataFrame) -> DataFrame:
@@ -31,8 +32,15 @@ def request_chain_roots(scans: DataFrame, max_rounds: int = 64) -> DataFrame:
     get NULL root and depth.
     """
     spark = scans.sparkSession
-    checkpoint_root(spark)
-    parents = request_parents(scans).where(F.col("request_id").isNotNull()).checkpoint()
+    work = new_work_dir(spark, "chain-roots")
+    rounds = iter(range(max_rounds + 2))
+
+    def materialise(df: DataFrame) -> DataFrame:
+        path = f"{work}/round-{next(rounds):03d}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    parents = materialise(request_parents(scans).where(F.col("request_id").isNotNull()))
     # State per request: current ancestor, links followed, and whether the
     # ancestor is final (no parent, or not a request of the log).
     lookup = parents.select(F.col("request_id").alias("anc"), F.col("parent_id").alias("anc_parent"))
@@ -44,31 +52,42 @@ def request_chain_roots(scans: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"),
             (F.col("parent_id").isNull() | F.col("anc").isNull() | F.col("anc_parent").isNull()).alias("done"),
         )
-        .checkpoint()
     )
-    open_count = state.where(~F.col("done")).count()
+    state = materialise(state)
+    # Resolved requests never change again: each round writes them once to
+    # their own folder, and only the pending ones go round again.
+    resolved_parts = [state.where(F.col("done"))]
+    pending = state.where(~F.col("done"))
+    open_count = pending.count()
     for _ in range(max_rounds):
         if open_count == 0:
             break
-        hop = state.select(
+        known = pending
+        for part in resolved_parts:
+            known = known.unionByName(part)
+        hop = known.select(
             F.col("request_id").alias("h_id"),
             F.col("anc").alias("h_anc"),
             F.col("depth").alias("h_depth"),
             F.col("done").alias("h_done"),
         )
-        pending = state.where(~F.col("done"))
-        resolved = state.where(F.col("done"))
-        stepped = pending.join(hop, pending["anc"] == hop["h_id"], "left").select(
-            "request_id",
-            F.coalesce("h_anc", "anc").alias("anc"),
-            (F.col("depth") + F.coalesce("h_depth", F.lit(0))).alias("depth"),
-            F.coalesce("h_done", F.lit(True)).alias("done"),
+        stepped = materialise(
+            pending.join(hop, pending["anc"] == hop["h_id"], "left").select(
+                "request_id",
+                F.coalesce("h_anc", "anc").alias("anc"),
+                (F.col("depth") + F.coalesce("h_depth", F.lit(0))).alias("depth"),
+                F.coalesce("h_done", F.lit(True)).alias("done"),
+            )
         )
-        state = resolved.unionByName(stepped).checkpoint()
-        still_open = state.where(~F.col("done")).count()
+        resolved_parts.append(stepped.where(F.col("done")))
+        pending = stepped.where(~F.col("done"))
+        still_open = pending.count()
         if still_open == open_count:
             break
         open_count = still_open
+    state = pending
+    for part in resolved_parts:
+        state = state.unionByName(part)
     in_log = parents.select(F.col("request_id").alias("root_id"), F.lit(True).alias("in_log"))
     return (
         state.join(in_log, state["anc"] == in_log["root_id"], "left")

@@ -84,3 +84,22 @@ def test_csv_round_trip(spark, scratch):
 
     items = read_exported_csv(spark, path).select("scan_id", F.from_json("tool_results", TOOL_RESULTS).alias("t"))
     assert {r.scan_id: r.t[0].tool_use_id for r in items.collect()} == {r.scan_id: r.user_name for r in scans.collect()}
+
+
+def test_chain_roots_on_the_bundled_log_match_a_walk(spark, sf0001):
+    from scanlens.plans import jobs
+
+    scans = jobs.scans(spark, sf0001)
+    parents = {}
+    for r in scans.select("request_id", "parent_request_id").collect():
+        cur = parents.get(r.request_id)
+        p = r.parent_request_id
+        parents[r.request_id] = p if cur is None else (cur if p is None else min(cur, p))
+    got = {r.request_id: (r.root_request_id, r.depth) for r in request_chain_roots(scans).collect()}
+    assert len(got) == len(parents)
+    deep = 0
+    for req in parents:
+        root, depth = _walk(parents, req)
+        assert got[req] == (root, depth), req
+        deep += (depth or 0) >= 2
+    assert deep > 0
