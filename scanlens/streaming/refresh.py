@@ -34,9 +34,26 @@ def _write_partial(df: DataFrame, batch_id: int, path: str) -> None:
 # Hourly summary
 
 
-def hourly_consumer(path: str):
+def hourly_consumer(path: str, summary_path: str | None = None):
+    """Keep hourly partials, and (with ``summary_path``) a summary table keyed
+    on hour, source and role: the dates a batch touched are rebuilt from the
+    partials and replace their own ``scan_date`` partitions, so a late row
+    revises its hour."""
     def consume(landed: DataFrame, batch_id: int) -> None:
         _write_partial(usage.hourly_counters(landed), batch_id, path)
+        if summary_path is None:
+            return
+        spark = landed.sparkSession
+        dates = [r[0] for r in landed.select(utc_date("usage_time")).distinct().collect()]
+        parts = spark.read.parquet(path).where(utc_date("scan_hour").isin(*dates))
+        merged = parts.groupBy("scan_hour", "source", "role_name").agg(
+            F.sum("scan_count").alias("scan_count"),
+            F.sum("total_credits").cast("decimal(28,9)").alias("total_credits"),
+            F.sum("total_tokens").alias("total_tokens"),
+            F.sum("flagged_count").alias("flagged_count"),
+        )
+        summary = usage.finish_hourly(merged).withColumn("scan_date", utc_date("scan_hour"))
+        write_partitions(summary, summary_path, ["scan_date"])
 
     return consume
 
@@ -71,9 +88,22 @@ def user_risk_partials(scans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def user_risk_consumer(path: str, cfg: Settings = DEFAULT):
+def user_risk_consumer(path: str, scores_path: str | None = None, cfg: Settings = DEFAULT):
+    """Keep user-risk partials, and (with ``scores_path``) a score table keyed on
+    user, rescored after every batch at the end of the latest ten-minute bucket
+    seen; the table holds one row per user and is replaced whole."""
     def consume(landed: DataFrame, batch_id: int) -> None:
         _write_partial(user_risk_partials(landed, cfg), batch_id, path)
+        if scores_path is None:
+            return
+        spark = landed.sparkSession
+        latest = spark.read.parquet(path).agg(F.max("bucket")).first()[0]
+        if latest is None:
+            return
+        as_of = latest.replace(tzinfo=timezone.utc) if latest.tzinfo is None else latest
+        as_of = as_of.astimezone(timezone.utc) + timedelta(minutes=10)
+        scores = read_user_risk(spark, path, as_of).withColumn("as_of", F.lit(as_of).cast("timestamp"))
+        scores.write.mode("overwrite").parquet(scores_path)
 
     return consume
 
@@ -153,14 +183,16 @@ def run_refresh(spark: SparkSession, source: str, work: str, max_files_per_trigg
         "scans": f"{work}/scans",
         "quarantine": f"{work}/quarantine",
         "hourly": f"{work}/hourly_partials",
+        "hourly_summary": f"{work}/hourly_summary",
         "user_risk": f"{work}/user_risk_partials",
+        "user_risk_scores": f"{work}/user_risk_scores",
         "minutes": f"{work}/alert_minutes",
         "buckets": f"{work}/alert_buckets",
         "outbox": f"{work}/alert_outbox",
     }
     makers = {
-        "hourly": lambda: hourly_consumer(paths["hourly"]),
-        "user_risk": lambda: user_risk_consumer(paths["user_risk"], cfg),
+        "hourly": lambda: hourly_consumer(paths["hourly"], paths["hourly_summary"]),
+        "user_risk": lambda: user_risk_consumer(paths["user_risk"], paths["user_risk_scores"], cfg),
         "alerts": lambda: alert_consumer(paths["minutes"], paths["buckets"], paths["outbox"], cfg),
     }
     consumers = [makers[name]() for name in summaries]

@@ -43,6 +43,11 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf0001, scratch):
 
     hourly = refresh.read_hourly_summary(spark, paths["hourly"], AS_OF)
     assert _sorted(hourly) == _sorted(usage.hourly_summary(batch_scans, AS_OF))
+    table = spark.read.parquet(paths["hourly_summary"]).where(
+        (F.col("scan_hour") >= F.lit(datetime(2024, 4, 27, tzinfo=timezone.utc))) & (F.col("scan_hour") < F.lit(AS_OF))
+    ).select(*hourly.columns)
+    assert _sorted(table) == _sorted(hourly)
+    assert spark.read.parquet(paths["user_risk_scores"]).count() > 0
 
     risk = refresh.read_user_risk(spark, paths["user_risk"], AS_OF)
     assert _sorted(risk) == _sorted(behavior.user_risk_scores(batch_scans, AS_OF))
