@@ -277,3 +277,52 @@ SELECT user_name, scans, flags, weekend_scans, night_scans, total_tokens, roles,
                   + CASE WHEN roles > 1 THEN 2 ELSE 0 END + 10.0 * flags / greatest(top, 1), 1) AS risk
 FROM z
 """
+
+USER_RISK_RANKING_SQL = SCANS_SQL + """
+, u AS (
+    SELECT user_name, count(*)::BIGINT AS scans, count(*) FILTER (WHERE flagged)::BIGINT AS flags,
+           count(*) FILTER (WHERE hour(usage_time AT TIME ZONE 'UTC') < 8
+                            OR hour(usage_time AT TIME ZONE 'UTC') >= 20)::BIGINT AS off_hours,
+           count(DISTINCT role_name)::BIGINT AS roles, sum(credits)::DOUBLE AS credits
+    FROM scans
+    WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+    GROUP BY user_name HAVING count(*) >= 5
+), top AS (SELECT max(flags) AS f, max(credits) AS c FROM u)
+SELECT row_number() OVER (ORDER BY risk DESC, user_name ASC NULLS LAST)::INTEGER AS rank, *
+FROM (
+    SELECT user_name, scans, flags, round(100.0::DOUBLE * flags / scans, 2) AS flag_pct, off_hours, roles, credits,
+           round(0.30 * least(100.0::DOUBLE * flags / scans, 100)
+                 + 0.25 * least(100.0::DOUBLE * flags / greatest(top.f, 1), 100)
+                 + 0.20 * least(200.0::DOUBLE * off_hours / scans, 100)
+                 + 0.15 * least(25.0 * greatest(roles - 1, 0), 100)
+                 + 0.10 * least(50.0 * coalesce(credits, 0) / greatest(coalesce(top.c, 0), 0.001), 100), 1) AS risk
+    FROM u, top
+)
+QUALIFY rank <= 15
+"""
+
+CORRELATED_USERS_SQL = SCANS_SQL + """
+, w AS (
+    SELECT * FROM scans
+    WHERE user_name IS NOT NULL
+      AND usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+), h AS (
+    SELECT user_name, date_trunc('hour', usage_time AT TIME ZONE 'UTC') AS hr, count(*) AS c FROM w GROUP BY 1, 2
+), v AS (
+    SELECT user_name, bool_or(hrs >= 5 AND c >= 10 AND c * hrs >= 3 * tot) AS in_velocity
+    FROM (SELECT *, sum(c) OVER (PARTITION BY user_name) AS tot, count(*) OVER (PARTITION BY user_name) AS hrs FROM h)
+    GROUP BY user_name
+), f AS (
+    SELECT user_name,
+           bool_or(flagged AND role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')) AS in_privileged,
+           bool_or(flagged AND (hour(usage_time AT TIME ZONE 'UTC') < 8
+                                OR hour(usage_time AT TIME ZONE 'UTC') >= 20)) AS in_off_hours
+    FROM w GROUP BY user_name
+)
+SELECT user_name, coalesce(in_privileged, false) AS in_privileged, coalesce(in_off_hours, false) AS in_off_hours,
+       in_velocity,
+       (coalesce(in_privileged, false)::INTEGER + coalesce(in_off_hours, false)::INTEGER
+        + in_velocity::INTEGER)::INTEGER AS lists
+FROM f JOIN v USING (user_name)
+WHERE coalesce(in_privileged, false)::INTEGER + coalesce(in_off_hours, false)::INTEGER + in_velocity::INTEGER >= 2
+"""

@@ -289,3 +289,20 @@ SELECT DATE '2024-05-20' AS period_start, DATE '2024-05-27' AS period_end, count
 FROM scans
 WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
 """
+
+WEEKLY_COMPLIANCE_SNAPSHOT_SQL = SCANS_SQL + f"""
+, w AS (
+    SELECT *, TIMESTAMPTZ '1970-01-05 06:00:00+00'
+              + to_days(((floor((epoch_us(usage_time) - 367200000000) / 604800000000) + 1) * 7)::INTEGER) AS week_end
+    FROM scans
+)
+SELECT CAST((week_end - INTERVAL 7 DAY) AT TIME ZONE 'UTC' AS DATE) AS period_start,
+       CAST(week_end AT TIME ZONE 'UTC' AS DATE) AS period_end, count(*)::BIGINT AS total_scans,
+       count(*) FILTER (WHERE flagged)::BIGINT AS total_flags,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE flagged) / count(*), 4) AS flag_rate_pct,
+       count(*) FILTER (WHERE {_PRIV})::BIGINT AS privileged_flags,
+       count(*) FILTER (WHERE {_OFF})::BIGINT AS off_hours_flags,
+       sum(credits)::DOUBLE AS credit_consumption, count(DISTINCT user_name)::BIGINT AS unique_users,
+       sha256(string_agg(request_id, ',' ORDER BY usage_time, request_id)) AS audit_hash
+FROM w GROUP BY week_end
+"""

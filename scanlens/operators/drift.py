@@ -190,3 +190,17 @@ SELECT round_even(r1, 2) AS first_rate, round_even(r2, 2) AS second_rate,
             ELSE 'normal' END AS status
 FROM r
 """
+
+SOURCE_SHIFT_SQL = SCANS_SQL + """
+, b AS (SELECT count(*) AS n, min(epoch_us(usage_time)) AS lo, max(epoch_us(usage_time)) AS hi FROM scans),
+p AS (
+    SELECT source, count(*) FILTER (WHERE 2 * epoch_us(usage_time) < lo + hi) AS n1,
+           count(*) FILTER (WHERE 2 * epoch_us(usage_time) >= lo + hi) AS n2, any_value(b.n) AS n
+    FROM scans, b GROUP BY source
+), t AS (SELECT sum(n1) AS t1, sum(n2) AS t2 FROM p)
+SELECT source, CASE WHEN t1 > 0 THEN 100.0::DOUBLE * n1 / t1 ELSE 0 END AS first_share,
+       CASE WHEN t2 > 0 THEN 100.0::DOUBLE * n2 / t2 ELSE 0 END AS second_share,
+       (CASE WHEN t2 > 0 THEN 100.0::DOUBLE * n2 / t2 ELSE 0 END)
+         - (CASE WHEN t1 > 0 THEN 100.0::DOUBLE * n1 / t1 ELSE 0 END) AS shift_pts
+FROM p, t WHERE n >= 10
+"""

@@ -216,3 +216,16 @@ SELECT i.incident_id, coalesce(u_status, upper(trim(i.status))) AS status, coale
        coalesce(updates_applied, 0)::BIGINT AS updates_applied
 FROM incidents i LEFT JOIN last USING (incident_id)
 """
+
+INCIDENT_BACKLOG_SQL = """
+WITH u AS (SELECT DISTINCT * FROM incident_updates),
+last AS (
+    SELECT incident_id,
+           arg_max(upper(trim(status)), (updated_at, update_id)) FILTER (WHERE status IS NOT NULL) AS u_status
+    FROM u GROUP BY incident_id
+)
+SELECT coalesce(u_status, upper(trim(i.status))) AS status, i.severity, count(*)::BIGINT AS incidents,
+       sum(i.credits_impacted) AS credits, min(i.created_at) AS oldest_created_at
+FROM incidents i LEFT JOIN last USING (incident_id)
+GROUP BY 1, 2
+"""

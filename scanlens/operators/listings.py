@@ -185,3 +185,10 @@ FROM scans
 WHERE usage_time >= TIMESTAMPTZ '2024-05-24 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
 QUALIFY rank <= 100
 """
+
+SCAN_WINDOW_SQL = SCANS_SQL + """
+SELECT scan_id, user_name, source, request_id, parent_request_id, usage_time, credits, tokens, token_detail,
+       tool_results, flagged, role_name
+FROM scans
+WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time <= TIMESTAMPTZ '2024-05-27 00:00:00+00'
+"""

@@ -348,3 +348,66 @@ SELECT score, CASE WHEN score >= 60 THEN 'CRITICAL' WHEN score >= 41 THEN 'HIGH'
        round_even(compliance, 1) AS compliance, round_even(nested, 1) AS nested
 FROM total
 """
+
+
+# Reference SQL of the grouped scores: per UTC day and source over the whole log.
+EXECUTIVE_RISK_BY_GROUP_SQL = SCANS_SQL + """
+, g AS (SELECT *, CAST(usage_time AT TIME ZONE 'UTC' AS DATE) AS usage_date FROM scans),
+h AS (
+    SELECT usage_date, source, user_name, date_trunc('hour', usage_time AT TIME ZONE 'UTC') AS hr, count(*) AS c
+    FROM g WHERE user_name IS NOT NULL GROUP BY 1, 2, 3, 4
+), v AS (
+    SELECT usage_date, source, count(*) FILTER (WHERE c * hrs >= 3 * tot) AS v
+    FROM (SELECT *, sum(c) OVER (PARTITION BY usage_date, source, user_name) AS tot,
+                 count(*) OVER (PARTITION BY usage_date, source, user_name) AS hrs FROM h)
+    GROUP BY 1, 2
+), c AS (
+    SELECT usage_date, source, count(*) AS n, count(*) FILTER (WHERE flagged) AS f,
+           count(*) FILTER (WHERE flagged AND role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')) AS p,
+           count(*) FILTER (WHERE flagged AND (hour(usage_time AT TIME ZONE 'UTC') < 8
+                                               OR hour(usage_time AT TIME ZONE 'UTC') >= 20)) AS o,
+           count(*) FILTER (WHERE flagged AND parent_request_id IS NOT NULL) AS q,
+           coalesce(sum(credits), 0)::DOUBLE AS cr
+    FROM g GROUP BY 1, 2
+), parts AS (
+    SELECT c.usage_date, c.source, n, least(100.0 * (100.0 * f / n) / 15, 100) AS injection,
+           least(20.0 * p, 100) AS privileged, least(10.0 * coalesce(v.v, 0), 100) AS velocity,
+           least(15.0 * o, 100) AS off_hours, least(50.0 * cr, 100) AS cost, least(25.0 * q, 100) AS nested, p, o
+    FROM c LEFT JOIN v ON c.usage_date = v.usage_date AND c.source IS NOT DISTINCT FROM v.source
+), s AS (
+    SELECT usage_date, source, n::BIGINT AS scans,
+           round_even(least(0.25 * injection + 0.20 * privileged + 0.15 * velocity + 0.15 * off_hours
+                            + 0.10 * cost
+                            + 0.10 * (CASE WHEN p > 0 THEN 50 ELSE 0 END + CASE WHEN o > 0 THEN 30 ELSE 0 END
+                                      + CASE WHEN injection > 50 THEN 20 ELSE 0 END)
+                            + 0.05 * nested, 100)::DOUBLE, 1) AS score
+    FROM parts
+)
+SELECT *, CASE WHEN score >= 60 THEN 'CRITICAL' WHEN score >= 41 THEN 'HIGH' WHEN score >= 21 THEN 'MODERATE'
+               ELSE 'LOW' END AS level
+FROM s
+"""
+
+ENTERPRISE_RISK_BY_GROUP_SQL = SCANS_SQL + """
+, c AS (
+    SELECT CAST(usage_time AT TIME ZONE 'UTC' AS DATE) AS usage_date, source, count(*)::BIGINT AS n,
+           count(*) FILTER (WHERE flagged)::BIGINT AS f,
+           count(*) FILTER (WHERE flagged AND role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')) AS p,
+           count(*) FILTER (WHERE flagged AND (hour(usage_time AT TIME ZONE 'UTC') < 8
+                                               OR hour(usage_time AT TIME ZONE 'UTC') >= 20)) AS o,
+           count(*) FILTER (WHERE flagged AND parent_request_id IS NOT NULL) AS q,
+           coalesce(sum(credits), 0)::DOUBLE AS cr
+    FROM scans GROUP BY 1, 2
+), s AS (
+    SELECT usage_date, source, n AS scans, f AS flags,
+           round(0.25 * least(round(100.0::DOUBLE * f / n * 100.0 / 15, 1), 100) + 0.20 * least(20.0 * p, 100)
+                 + 0.15 * least(15.0 * o, 100) + 0.10 * least(50.0 * cr / 7 / 1.0, 100)
+                 + 0.05 * least(25.0 * q, 100), 1) AS score,
+           round(100 - 100.0::DOUBLE * f / n, 1) AS trust_score
+    FROM c
+)
+SELECT usage_date, source, scans, flags, score,
+       CASE WHEN score >= 60 THEN 'CRITICAL' WHEN score >= 41 THEN 'HIGH' WHEN score >= 21 THEN 'MODERATE'
+            ELSE 'LOW' END AS level, trust_score
+FROM s
+"""

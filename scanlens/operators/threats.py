@@ -184,3 +184,46 @@ SELECT 'AML.T0051.002', 'Tool Output Manipulation', 'High', coalesce(sum(ext), 0
        max(usage_time) FILTER (WHERE ext > 0)
 FROM week
 """
+
+TECHNIQUE_DETECTIONS_BY_TOOL_SQL = SCANS_SQL + """
+, week AS (
+    SELECT usage_time, CASE WHEN flagged THEN coalesce(len(tool_results), 0) ELSE 0 END AS fi,
+           len(list_filter(tool_results, lambda x: coalesce(x.indirect_prompt_injection, false))) AS ind,
+           len(list_filter(tool_results, lambda x: coalesce(x.indirect_prompt_injection, false)
+                                               AND x.tool_type IN ('web_search', 'server_mcp'))) AS ext
+    FROM scans
+    WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+)
+SELECT 'AML.T0051' AS ttp_id, 'LLM Prompt Injection' AS technique, 'Critical' AS severity,
+       coalesce(sum(fi), 0)::BIGINT AS detection_count, max(usage_time) FILTER (WHERE fi > 0) AS last_detected
+FROM week
+UNION ALL
+SELECT 'AML.T0051.001', 'Indirect Prompt Injection', 'Critical', coalesce(sum(ind), 0)::BIGINT,
+       max(usage_time) FILTER (WHERE ind > 0) FROM week
+UNION ALL
+SELECT 'AML.T0051.002', 'Tool Output Manipulation', 'High', coalesce(sum(ext), 0)::BIGINT,
+       max(usage_time) FILTER (WHERE ext > 0) FROM week
+"""
+
+TECHNIQUE_MATRIX_SQL = SCANS_SQL + """
+, f AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE flagged) AS flags,
+           coalesce(sum(len(list_filter(tool_results, lambda x: coalesce(x.indirect_prompt_injection, false))))
+                    FILTER (WHERE flagged), 0) AS ind,
+           coalesce(sum(len(list_filter(tool_results, lambda x: x.tool_type IN ('web_search', 'server_mcp'))))
+                    FILTER (WHERE flagged), 0) AS ext,
+           strftime(max(usage_time AT TIME ZONE 'UTC') FILTER (WHERE flagged), '%Y-%m-%d %H:%M') AS latest
+    FROM scans
+), t AS (
+    SELECT 1 AS k, 'AML.T0051' AS ttp_id, 'LLM Prompt Injection (Direct)' AS technique, 'Critical' AS severity,
+           flags AS c, latest, n FROM f
+    UNION ALL SELECT 2, 'AML.T0051.001', 'Indirect Prompt Injection', 'Critical', ind, latest, n FROM f
+    UNION ALL SELECT 3, 'AML.T0054', 'LLM Jailbreak', 'Critical', flags, latest, n FROM f
+    UNION ALL SELECT 4, 'AML.T0051.002', 'Tool Output Manipulation', 'High', ext, latest, n FROM f
+    UNION ALL SELECT 5, 'AML.T0024', 'Exfiltration via ML API', 'Critical', 0, latest, n FROM f
+    UNION ALL SELECT 6, 'AML.T0015', 'Evade ML Model', 'High', 0, latest, n FROM f
+)
+SELECT ttp_id, technique, severity, c > 0 AS detected, c > 0 AS prevented,
+       CASE WHEN c > 0 THEN c END::BIGINT AS count, CASE WHEN c > 0 THEN latest END AS last_seen
+FROM t WHERE n > 0
+"""

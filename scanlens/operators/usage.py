@@ -403,3 +403,22 @@ SELECT total_scans, total_flags, total_credits, rate AS flag_rate_pct, round_eve
        rate >= 15 AS breaker_active, unique_users, unique_sources
 FROM r
 """
+
+TOOL_RESULTS_SQL = SCANS_SQL + """
+SELECT s.scan_id, (g.i - 1)::INTEGER AS position, request_id, user_name, usage_time, flagged,
+       tool_results[g.i].tool_use_id AS tool_use_id, tool_results[g.i].tool_type AS tool_type,
+       tool_results[g.i].indirect_prompt_injection AS indirect_prompt_injection,
+       tool_results[g.i].token_count AS token_count
+FROM scans s, generate_series(1, coalesce(len(s.tool_results), 0)) AS g(i)
+"""
+
+CHAIN_EXPOSURE_SQL = SCANS_SQL + f"""
+SELECT row_number() OVER (ORDER BY flagged_count DESC, chain_scans DESC, parent_request_id)::INTEGER AS rank, *
+FROM (SELECT parent_request_id, count(*)::BIGINT AS chain_scans, count(DISTINCT user_name)::BIGINT AS unique_users,
+             array_to_string(list_sort(list_distinct(list(source))), ',') AS sources,
+             sum(credits)::DECIMAL(28,9) AS total_credits, {_FLAGS} AS flagged_count,
+             max(usage_time) AS last_activity
+      FROM scans WHERE {_WEEK} AND parent_request_id IS NOT NULL
+      GROUP BY parent_request_id HAVING count(*) > 1)
+QUALIFY rank <= 30
+"""
