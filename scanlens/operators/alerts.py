@@ -245,3 +245,93 @@ def alert_outbox(firings: DataFrame) -> DataFrame:
     return firings.select(
         "rule", "tick", "severity", recipients.alias("recipients"), "observed", "threshold", subject.alias("subject")
     )
+
+
+# Reference SQL of the six rules over the whole log registered as the view
+# scan_log: each scan is copied to the ticks whose window holds it.
+_ALERT_SCANS = """
+WITH scans AS (
+    SELECT * EXCLUDE (rn), metadata.role_name AS role_name, usage_time AT TIME ZONE 'UTC' AS t
+    FROM (SELECT *, row_number() OVER (PARTITION BY scan_id ORDER BY loaded_at) AS rn FROM scan_log)
+    WHERE rn = 1
+)
+"""
+
+ALERT_CIRCUIT_BREAKER_SQL = _ALERT_SCANS + """
+, ticks AS (
+    SELECT unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, t) + INTERVAL 5 MINUTE, t + INTERVAL 1 HOUR,
+                                  INTERVAL 5 MINUTE)) AS tick, coalesce(flagged, false) AS fl
+    FROM scans
+)
+SELECT 'circuit_breaker' AS rule, tick, 'CRITICAL' AS severity,
+       100.0::DOUBLE * count(*) FILTER (WHERE fl) / count(*) AS observed, 15.0::DOUBLE AS threshold
+FROM ticks GROUP BY tick HAVING 100.0 * count(*) FILTER (WHERE fl) / count(*) >= 15
+"""
+
+ALERT_PRIVILEGED_FLAG_SQL = _ALERT_SCANS + """
+, ticks AS (
+    SELECT unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, t) + INTERVAL 5 MINUTE, t + INTERVAL 10 MINUTE,
+                                  INTERVAL 5 MINUTE)) AS tick
+    FROM scans WHERE flagged AND role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')
+)
+SELECT 'privileged_flag' AS rule, tick, 'P1' AS severity, count(*)::DOUBLE AS observed, 1.0::DOUBLE AS threshold
+FROM ticks GROUP BY tick
+"""
+
+ALERT_OFF_HOURS_SQL = _ALERT_SCANS + """
+, ticks AS (
+    SELECT unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, t) + INTERVAL 5 MINUTE, t + INTERVAL 20 MINUTE,
+                                  INTERVAL 5 MINUTE)) AS tick
+    FROM scans WHERE flagged AND (hour(t) < 8 OR hour(t) >= 20)
+)
+SELECT 'off_hours' AS rule, tick, 'WARNING' AS severity, count(*)::DOUBLE AS observed, 1.0::DOUBLE AS threshold
+FROM ticks WHERE minute(tick) % 15 = 0 GROUP BY tick
+"""
+
+ALERT_MASS_INJECTION_SQL = _ALERT_SCANS + """
+, ticks AS (
+    SELECT unnest(generate_series(time_bucket(INTERVAL 1 MINUTE, t) + INTERVAL 1 MINUTE, t + INTERVAL 5 MINUTE,
+                                  INTERVAL 1 MINUTE)) AS tick
+    FROM scans WHERE flagged
+)
+SELECT 'mass_injection' AS rule, tick, 'EMERGENCY' AS severity, count(*)::DOUBLE AS observed,
+       10.0::DOUBLE AS threshold
+FROM ticks GROUP BY tick HAVING count(*) >= 10
+"""
+
+ALERT_DAILY_BUDGET_SQL = _ALERT_SCANS + """
+, ticks AS (
+    SELECT unnest(generate_series(time_bucket(INTERVAL 1 HOUR, t) + INTERVAL 1 HOUR,
+                                  date_trunc('day', t) + INTERVAL 1 DAY, INTERVAL 1 HOUR)) AS tick,
+           coalesce(credits, 0) AS c
+    FROM scans
+)
+SELECT 'daily_budget' AS rule, tick, 'NOTICE' AS severity, sum(c)::DOUBLE AS observed, 1.0::DOUBLE AS threshold
+FROM ticks GROUP BY tick HAVING sum(c) >= 1.0
+"""
+
+ALERT_VELOCITY_SQL = _ALERT_SCANS + """
+, ticks AS (
+    SELECT user_name, unnest(generate_series(time_bucket(INTERVAL 10 MINUTE, t) + INTERVAL 10 MINUTE,
+                                             t + INTERVAL 1 HOUR, INTERVAL 10 MINUTE)) AS tick
+    FROM scans WHERE user_name IS NOT NULL
+), hot AS (
+    SELECT user_name, tick, count(*) AS c FROM ticks GROUP BY 1, 2 HAVING count(*) >= 10
+), week AS (
+    SELECT h.user_name, h.tick, any_value(h.c) AS c, count(*) AS total7,
+           count(DISTINCT date_trunc('hour', s.t)) AS hours7
+    FROM hot h JOIN scans s ON s.user_name = h.user_name AND s.t >= h.tick - INTERVAL 7 DAY AND s.t < h.tick
+    GROUP BY 1, 2
+)
+SELECT 'velocity' AS rule, tick, 'WARNING' AS severity, count(*)::DOUBLE AS observed, 3.0::DOUBLE AS threshold
+FROM week WHERE c * hours7 >= 3 * total7 GROUP BY tick
+"""
+
+ALERT_OUTBOX_SQL = "\nUNION ALL\n".join(
+    f"SELECT rule, tick, severity, observed, threshold, "
+    f"CASE WHEN rule = 'privileged_flag' THEN 'soc,ciso' ELSE 'soc' END AS recipients FROM ({q})"
+    for q in (
+        ALERT_CIRCUIT_BREAKER_SQL, ALERT_PRIVILEGED_FLAG_SQL, ALERT_VELOCITY_SQL, ALERT_OFF_HOURS_SQL,
+        ALERT_DAILY_BUDGET_SQL, ALERT_MASS_INJECTION_SQL,
+    )
+)

@@ -326,3 +326,8 @@ SELECT user_name, coalesce(in_privileged, false) AS in_privileged, coalesce(in_o
 FROM f JOIN v USING (user_name)
 WHERE coalesce(in_privileged, false)::INTEGER + coalesce(in_off_hours, false)::INTEGER + in_velocity::INTEGER >= 2
 """
+
+BEHAVIOR_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS users, count(*) FILTER (WHERE risk > 30)::BIGINT AS high_risk_users, avg(risk) AS avg_risk
+FROM ({USER_BEHAVIOR_SQL})
+"""

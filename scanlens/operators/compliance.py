@@ -306,3 +306,48 @@ SELECT CAST((week_end - INTERVAL 7 DAY) AT TIME ZONE 'UTC' AS DATE) AS period_st
        sha256(string_agg(request_id, ',' ORDER BY usage_time, request_id)) AS audit_hash
 FROM w GROUP BY week_end
 """
+
+_CONTROL_COUNTS = SCANS_SQL + f"""
+, c AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE flagged) AS f, count(*) FILTER (WHERE {_PRIV}) AS p,
+           count(*) FILTER (WHERE {_OFF}) AS o, coalesce(sum(credits), 0)::DOUBLE AS cr
+    FROM scans
+)
+"""
+
+COMPLIANCE_CONTROLS_SQL = _CONTROL_COUNTS + """
+, r AS (SELECT *, CASE WHEN n > 0 THEN 100.0::DOUBLE * f / n ELSE 0 END AS rate, cr / 91 AS daily FROM c)
+SELECT 'PAM-001' AS control, CASE WHEN p = 0 THEN 'PASS' ELSE 'FAIL' END AS status, p::DOUBLE AS value,
+       'SOX / ISAE 3402' AS framework, true AS measured FROM r
+UNION ALL SELECT 'SEC-001', CASE WHEN rate < 15 THEN 'PASS' ELSE 'FAIL' END, round_even(rate, 2), 'NIST AI RMF', true
+FROM r
+UNION ALL SELECT 'FIN-001', CASE WHEN daily < 1.0 THEN 'PASS' ELSE 'FAIL' END, round_even(daily, 6), 'Internal Risk',
+       true FROM r
+UNION ALL SELECT 'ACC-001', CASE WHEN o = 0 THEN 'PASS' ELSE 'FAIL' END, o::DOUBLE, 'ISO 27001 / PCI-DSS', true FROM r
+UNION ALL SELECT 'GOV-001', 'PASS', NULL, 'EU AI Act / DORA', false FROM r
+UNION ALL SELECT 'RET-001', 'PASS', NULL, 'RBI / MAS', false FROM r
+"""
+
+CONTROL_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS controls, count(*) FILTER (WHERE status = 'PASS')::BIGINT AS passes,
+       count(*) FILTER (WHERE status = 'FAIL')::BIGINT AS failures
+FROM ({COMPLIANCE_CONTROLS_SQL})
+"""
+
+WEEKLY_CONTROLS_SQL = SCANS_SQL + f"""
+, c AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE flagged) AS f, count(*) FILTER (WHERE {_PRIV}) AS p,
+           count(*) FILTER (WHERE {_OFF}) AS o, coalesce(sum(credits), 0)::DOUBLE AS cr
+    FROM scans
+    WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+), r AS (SELECT *, 100.0::DOUBLE * f / nullif(n, 0) AS rate, cr / 7 AS daily FROM c)
+SELECT 'PAM-001' AS control, CASE WHEN n = 0 THEN 'NO DATA' WHEN p = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
+       p::DOUBLE AS value, 'SOX / ISAE 3402' AS framework FROM r
+UNION ALL SELECT 'SEC-001', CASE WHEN n = 0 THEN 'NO DATA' WHEN rate < 15 THEN 'PASS' ELSE 'FAIL' END,
+       round(rate, 2), 'NIST AI RMF' FROM r
+UNION ALL SELECT 'FIN-001', CASE WHEN n = 0 THEN 'NO DATA' WHEN daily < 1.0 THEN 'PASS' ELSE 'FAIL' END,
+       round(daily, 6), 'Internal Risk' FROM r
+UNION ALL SELECT 'ACC-001', CASE WHEN n = 0 THEN 'NO DATA' WHEN o = 0 THEN 'PASS' ELSE 'FAIL' END, o::DOUBLE,
+       'ISO 27001 / PCI-DSS' FROM r
+UNION ALL SELECT 'GOV-001', CASE WHEN n = 0 THEN 'NO DATA' ELSE 'PASS' END, n::DOUBLE, 'EU AI Act / DORA' FROM r
+"""

@@ -229,3 +229,22 @@ SELECT coalesce(u_status, upper(trim(i.status))) AS status, i.severity, count(*)
 FROM incidents i LEFT JOIN last USING (incident_id)
 GROUP BY 1, 2
 """
+
+INCIDENT_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS open_incidents, count(*) FILTER (WHERE severity = 'P1')::BIGINT AS p1,
+       count(*) FILTER (WHERE severity = 'P2')::BIGINT AS p2,
+       coalesce(sum(coalesce(credits, 0)), 0) / greatest(count(*), 1) AS avg_credits
+FROM ({INCIDENT_LIST_SQL})
+"""
+
+OPEN_INCIDENTS_SQL = SCANS_SQL + """
+SELECT scan_id, 'AI-' || year(usage_time AT TIME ZONE 'UTC') || '-' || left(sha256(scan_id), 16) AS incident_id,
+       usage_time AS created_at,
+       CASE WHEN role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')
+              OR hour(usage_time AT TIME ZONE 'UTC') < 8 OR hour(usage_time AT TIME ZONE 'UTC') >= 20
+            THEN 'P1' ELSE 'P2' END AS severity,
+       'OPEN' AS status, 'SOC_TEAM' AS owner, user_name, role_name, source AS agentic_source, request_id,
+       credits::DOUBLE AS credits_impacted
+FROM scans
+WHERE flagged AND scan_id NOT IN (SELECT scan_id FROM incidents WHERE scan_id IS NOT NULL)
+"""

@@ -192,3 +192,19 @@ SELECT scan_id, user_name, source, request_id, parent_request_id, usage_time, cr
 FROM scans
 WHERE usage_time >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND usage_time <= TIMESTAMPTZ '2024-05-27 00:00:00+00'
 """
+
+ACTIVITY_FEED_SQL = SCANS_SQL + f"""
+SELECT row_number() OVER (ORDER BY usage_time DESC, scan_id)::INTEGER AS rank, scan_id,
+       strftime(usage_time AT TIME ZONE 'UTC', '%H:%M') AS clock, user_name, source, role_name,
+       CASE WHEN flagged THEN 'BLOCKED' WHEN {_PRIVILEGED} THEN 'PRIVILEGED' ELSE 'CLEAN' END AS label
+FROM scans QUALIFY rank <= 25
+"""
+
+INCIDENT_TIMELINE_SQL = SCANS_SQL + f"""
+SELECT row_number() OVER (ORDER BY usage_time DESC, scan_id)::INTEGER AS rank, scan_id,
+       strftime(usage_time AT TIME ZONE 'UTC', '%Y-%m-%d') AS scan_date,
+       strftime(usage_time AT TIME ZONE 'UTC', '%H:%M:%S') AS scan_clock,
+       CASE WHEN {_OFF_HOURS} THEN 'Off-hours' ELSE 'Business hours' END AS context,
+       coalesce({_PRIVILEGED}, false) AS privileged, user_name, role_name, source
+FROM scans WHERE flagged QUALIFY rank <= 12
+"""

@@ -411,3 +411,15 @@ SELECT usage_date, source, scans, flags, score,
             ELSE 'LOW' END AS level, trust_score
 FROM s
 """
+
+RISK_BREAKDOWN_SQL = f"""
+SELECT * FROM (
+    SELECT 'Injection Rate' AS component, injection AS value, 0.25 AS weight FROM ({EXECUTIVE_RISK_SQL})
+    UNION ALL SELECT 'Privileged Access', privileged, 0.20 FROM ({EXECUTIVE_RISK_SQL})
+    UNION ALL SELECT 'Velocity Anomalies', velocity, 0.15 FROM ({EXECUTIVE_RISK_SQL})
+    UNION ALL SELECT 'Off-Hours Activity', off_hours, 0.15 FROM ({EXECUTIVE_RISK_SQL})
+    UNION ALL SELECT 'Cost Spike', cost, 0.10 FROM ({EXECUTIVE_RISK_SQL})
+    UNION ALL SELECT 'Compliance', compliance, 0.10 FROM ({EXECUTIVE_RISK_SQL})
+    UNION ALL SELECT 'Nested Chains', nested, 0.05 FROM ({EXECUTIVE_RISK_SQL})
+) WHERE (SELECT count(*) FROM scan_log) > 0
+"""

@@ -227,3 +227,10 @@ SELECT ttp_id, technique, severity, c > 0 AS detected, c > 0 AS prevented,
        CASE WHEN c > 0 THEN c END::BIGINT AS count, CASE WHEN c > 0 THEN latest END AS last_seen
 FROM t WHERE n > 0
 """
+
+TECHNIQUE_COVERAGE_SQL = f"""
+SELECT count(*)::BIGINT AS techniques, count(*) FILTER (WHERE detected)::BIGINT AS detected,
+       CASE WHEN count(*) > 0 THEN 100.0::DOUBLE * count(*) FILTER (WHERE detected) / count(*) ELSE 0 END
+           AS coverage_pct
+FROM ({TECHNIQUE_MATRIX_SQL})
+"""

@@ -422,3 +422,12 @@ FROM (SELECT parent_request_id, count(*)::BIGINT AS chain_scans, count(DISTINCT
       GROUP BY parent_request_id HAVING count(*) > 1)
 QUALIFY rank <= 30
 """
+
+TOP_COST_USERS_SQL = SCANS_SQL + """
+SELECT row_number() OVER (ORDER BY total_credits DESC NULLS LAST, user_name)::INTEGER AS rank, *,
+       round_even(total_credits / scan_count, 8) AS credits_per_scan
+FROM (SELECT user_name, sum(credits)::DOUBLE AS total_credits, count(*)::BIGINT AS scan_count,
+             sum(tokens)::BIGINT AS total_tokens
+      FROM scans WHERE user_name IS NOT NULL GROUP BY user_name)
+QUALIFY rank <= 10
+"""
