@@ -139,3 +139,32 @@ def bad_feed_rows(feed: DataFrame) -> DataFrame:
             F.when(tok & res, "both").when(tok, "tokens").otherwise("results").alias("reason"),
         )
     )
+
+
+# Reference SQL of the feed quarantine, over the feed registered as the view
+# scan_feed: DuckDB's JSON functions decide what is readable.
+BAD_FEED_ROWS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM scan_feed),
+k AS (
+    SELECT *,
+           tokens_granular IS NOT NULL AND trim(tokens_granular) <> ''
+             AND NOT (CASE WHEN json_valid(tokens_granular) THEN json_type(tokens_granular) = 'OBJECT'
+                           ELSE false END) AS tok,
+           guardrail_results IS NOT NULL AND trim(guardrail_results) <> ''
+             AND NOT (CASE
+                 WHEN NOT json_valid(guardrail_results) THEN false
+                 WHEN json_type(guardrail_results) = 'OBJECT' THEN true
+                 WHEN json_type(guardrail_results) = 'ARRAY' THEN NOT coalesce(list_bool_or(list_transform(
+                     CAST(json_extract(guardrail_results, '$[*]') AS JSON[]),
+                     lambda x: NOT (CASE
+                         WHEN json_type(x) = 'OBJECT' THEN true
+                         WHEN json_type(x) = 'VARCHAR' AND json_valid(x ->> '$')
+                             THEN json_type(x ->> '$') = 'OBJECT'
+                         ELSE false END))), false)
+                 ELSE false END) AS res
+    FROM f
+)
+SELECT usage_time, user_name, request_id, tokens_granular, guardrail_results,
+       CASE WHEN tok AND res THEN 'both' WHEN tok THEN 'tokens' ELSE 'results' END AS reason
+FROM k WHERE tok OR res
+"""
