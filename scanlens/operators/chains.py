@@ -98,3 +98,26 @@ def request_chain_roots(scans: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("done"), F.coalesce("in_log", F.lit(False))).alias("root_in_log"),
         )
     )
+
+
+# Reference SQL: a recursive walk up the parents of every request of the log
+# registered as the view scan_log; walks longer than 64 links count as cycles.
+REQUEST_CHAIN_ROOTS_SQL = """
+WITH RECURSIVE p AS (
+    SELECT request_id, min(parent_request_id) AS parent_id FROM scan_log
+    WHERE request_id IS NOT NULL GROUP BY request_id
+), walk(request_id, cur, depth) AS (
+    SELECT request_id, request_id, 0 FROM p
+    UNION ALL
+    SELECT w.request_id, p.parent_id, w.depth + 1
+    FROM walk w JOIN p ON p.request_id = w.cur
+    WHERE p.parent_id IS NOT NULL AND w.depth < 65
+), ends AS (
+    SELECT w.request_id, w.cur, w.depth
+    FROM walk w LEFT JOIN p ON p.request_id = w.cur
+    WHERE p.request_id IS NULL OR p.parent_id IS NULL
+)
+SELECT p.request_id, e.cur AS root_request_id, e.depth::INTEGER AS depth,
+       CASE WHEN e.cur IS NULL THEN NULL ELSE e.cur IN (SELECT request_id FROM p) END AS root_in_log
+FROM p LEFT JOIN ends e ON e.request_id = p.request_id
+"""

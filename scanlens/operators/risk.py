@@ -28,6 +28,7 @@ from scanlens.functions import (
     utc_hour_start,
 )
 from scanlens.operators.common import last
+from scanlens.operators.drift import MIDPOINT_DRIFT_SQL
 from scanlens.operators.velocity import at_least_times_baseline
 from scanlens.sources.scan_log import SCANS_SQL
 
@@ -423,3 +424,20 @@ SELECT * FROM (
     UNION ALL SELECT 'Nested Chains', nested, 0.05 FROM ({EXECUTIVE_RISK_SQL})
 ) WHERE (SELECT count(*) FROM scan_log) > 0
 """
+
+RECOMMENDATIONS_SQL = f"""
+WITH r AS (SELECT * FROM ({EXECUTIVE_RISK_SQL})),
+d AS (SELECT max(rate_change_pct) AS rc FROM ({MIDPOINT_DRIFT_SQL})),
+fired AS (
+    SELECT 1 AS k, 'injection_surge' AS rule, 'CRITICAL' AS priority FROM r WHERE injection > 50
+    UNION ALL SELECT 2, 'privileged_roles', 'HIGH' FROM r WHERE privileged > 0
+    UNION ALL SELECT 3, 'off_hours', 'HIGH' FROM r WHERE off_hours > 30
+    UNION ALL SELECT 4, 'disable_tools', 'CRITICAL' FROM r WHERE score >= 60
+    UNION ALL SELECT 5, 'drift', 'HIGH' FROM d WHERE rc > 100
+    UNION ALL SELECT 6, 'velocity', 'MEDIUM' FROM r WHERE velocity > 30
+), chosen AS (
+    SELECT * FROM fired
+    UNION ALL SELECT 7, 'no_action', 'INFO' WHERE (SELECT count(*) FROM fired) = 0
+)
+SELECT row_number() OVER (ORDER BY k)::INTEGER AS position, rule, priority FROM chosen
+"""
