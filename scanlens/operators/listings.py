@@ -39,9 +39,16 @@ SCAN_COLUMNS = (
 )
 
 
-def scan_window(scans: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Every scan with ``start <= usage_time <= end``, all canonical columns, no cap."""
-    return period(scans, start, end, end_inclusive=True).select(*SCAN_COLUMNS)
+def scan_window(scans: DataFrame, start: datetime, end: datetime, limit: int | None = None) -> DataFrame:
+    """Every scan with ``start <= usage_time <= end``, all canonical columns.
+
+    No cap unless ``limit`` is given; then the ``limit`` newest scans, newest
+    first (a per-partition top-k, never a full sort).
+    """
+    rows = period(scans, start, end, end_inclusive=True).select(*SCAN_COLUMNS)
+    if limit is None:
+        return rows
+    return rows.orderBy(*newest_first()).limit(limit)
 
 
 def filter_sources(scans: DataFrame, sources: list[str]) -> DataFrame:
