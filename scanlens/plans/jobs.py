@@ -385,11 +385,12 @@ def normalize_scans(spark, data_dir):
     from pyspark.sql import functions as F
 
     from scanlens.sources.scan_feed import decode_feed
-    from scanlens.streaming.landing import canonical, earliest_delivery
+    from scanlens.streaming.landing import canonical, earliest_delivery, invalid_reason
 
     cols = ["scan_id", "user_name", "request_id", "parent_request_id", "source", "usage_time", "credits", "tokens",
             "token_detail", "tool_results", "flagged", "role_name"]
-    log = earliest_delivery(canonical(read_scan_log(spark, table_path(data_dir, "scan_log"))))
+    raw = read_scan_log(spark, table_path(data_dir, "scan_log"))
+    log = earliest_delivery(canonical(raw.where(invalid_reason().isNull())))
     log = log.withColumn("credits", F.col("credits").cast("double")).select(F.lit("log").alias("origin"), *cols)
     feed = decode_feed(read_feed(spark, data_dir)).select(F.lit("feed").alias("origin"), *cols)
     return log.unionByName(feed)

@@ -146,3 +146,14 @@ def test_user_risk_scores_formula(spark):
     # 0.30*50 + 0.25*100 + 0.20*50 + 0.15*25 = 53.75; the day is a Wednesday.
     assert (a.flag_rate_pct, a.off_hours_pct, a.unique_roles, a.behavior_risk_score) == (50.0, 25.0, 3, 57.5)
     assert got["USER_B"].behavior_risk_score == 0.0
+
+
+def test_grouped_executive_score_scores_each_group_alone(spark):
+    from pyspark.sql import functions as F
+
+    rows = attack_rows() + clean_rows()
+    s = scans_of(spark, rows).withColumn("group", F.when(F.col("user_name") == "USER_0", "a").otherwise("b"))
+    grouped = {r.group: r for r in risk.executive_risk(s, 3, by=("group",)).collect()}
+    for g in ("a", "b"):
+        alone = one(risk.executive_risk(s.where(F.col("group") == g), 3))
+        assert grouped[g].score == alone.score and grouped[g].velocity == alone.velocity
