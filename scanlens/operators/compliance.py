@@ -1,9 +1,9 @@
 """Compliance: daily figures, control checks, snapshots and the audit digest.
 
-The ordered request-id digest of a snapshot is defined over the whole period's
-ids in time order, so it gathers one period's ids in one task; the periods are
-a week long, and ``audit_digest`` offers an order-free digest that needs no
-such gathering.
+The ordered request-id digest of a snapshot is one SHA-256 over the period's
+ids in time order, which no engine can split: each period's ids stream through
+one task in sorted order (``ordered_digests``).  ``audit_digest`` is the
+order-free digest that needs no such pass.
 """
 
 from __future__ import annotations
@@ -195,12 +195,57 @@ def audit_digest(rows: DataFrame) -> DataFrame:
     )
 
 
+def _digest_runs(batches):
+    """SHA-256 of the comma-joined values of each run of equal keys, for rows
+    arriving sorted by key and order; one hash object per key, fed batch by
+    batch, so memory does not grow with the run."""
+    import hashlib
+
+    import numpy as np
+    import pandas as pd
+
+    key, h, first = None, None, True
+    for pdf in batches:
+        out_k, out_h = [], []
+        keys = pdf["k"].to_numpy()
+        values = pdf["v"].tolist()
+        if len(keys) == 0:
+            continue
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(edges[:-1], edges[1:]):
+            if keys[a] != key:
+                if key is not None:
+                    out_k.append(key)
+                    out_h.append(h.hexdigest())
+                key, h, first = keys[a], hashlib.sha256(), True
+            if not first:
+                h.update(b",")
+            h.update(",".join(values[a:b]).encode("utf-8"))
+            first = False
+        if out_k:
+            yield pd.DataFrame({"k": np.array(out_k, dtype="int64"), "audit_hash": out_h})
+    if key is not None:
+        yield pd.DataFrame({"k": np.array([key], dtype="int64"), "audit_hash": [h.hexdigest()]})
+
+
+def ordered_digests(rows: DataFrame, key: Column, order: list[Column], value: Column) -> DataFrame:
+    """Per key: the lower-case hex SHA-256 of the key's values joined by commas
+    in ``order``.
+
+    The hash is sequential by definition, so each key's rows pass through one
+    task; they stream there in sorted order (range partitioning by key, then
+    Spark's external sort, which spills) and are hashed batch by batch, never
+    gathered into one array.
+    """
+    keyed = rows.select(key.cast("bigint").alias("k"), *[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                        value.cast("string").alias("v"))
+    ordered = keyed.repartitionByRange("k").sortWithinPartitions("k", *[f"_o{i}" for i in range(len(order))])
+    return ordered.select("k", "v").mapInPandas(_digest_runs, "k bigint, audit_hash string")
+
+
 def snapshot_columns(cfg: Settings = DEFAULT) -> list[Column]:
-    """Aggregates of one compliance snapshot period."""
+    """Aggregates of one compliance snapshot period, all but the digest."""
     is_flag = flagged()
-    ordered_ids = F.transform(
-        F.array_sort(F.collect_list(F.struct("usage_time", "request_id"))), lambda x: x["request_id"]
-    )
     return [
         F.count("*").alias("total_scans"),
         count_true(is_flag).alias("total_flags"),
@@ -208,10 +253,19 @@ def snapshot_columns(cfg: Settings = DEFAULT) -> list[Column]:
         count_true(is_flag & off_hours(cfg=cfg)).alias("off_hours_flags"),
         F.sum("credits").cast("double").alias("credit_consumption"),
         F.count_distinct("user_name").alias("unique_users"),
-        F.sha2(F.array_join(ordered_ids, ","), 256).alias("audit_hash"),
     ]
 
 
+def _with_digest(agg: DataFrame, scans: DataFrame, key: Column, key_name: str) -> DataFrame:
+    """Attach each period's ordered request-id digest; a period without scans
+    gets the digest of the empty string."""
+    digests = ordered_digests(
+        scans, key, [F.col("usage_time"), F.col("request_id")], F.col("request_id")
+    ).withColumnRenamed("k", key_name)
+    empty = F.sha2(F.lit(""), 256)
+    return agg.join(digests, key_name, "left").withColumn("audit_hash", F.coalesce("audit_hash", empty))
+
+
 SNAPSHOT_OUTPUT = (
     "period_start",
     "period_end",
@@ -235,7 +289,9 @@ def _with_rate(df: DataFrame) -> DataFrame:
 def compliance_snapshot(scans: DataFrame, as_of: datetime, days: int = 7, cfg: Settings = DEFAULT) -> DataFrame:
     """One snapshot row for the trailing period, also when it holds no scan."""
     start = as_of - timedelta(days=days)
-    agg = last(scans, as_of, days).agg(*snapshot_columns(cfg))
+    period_scans = last(scans, as_of, days)
+    agg = period_scans.agg(*snapshot_columns(cfg)).withColumn("period", F.lit(0).cast("bigint"))
+    agg = _with_digest(agg, period_scans, F.lit(0), "period")
     return _with_rate(
         agg.withColumn("period_start", F.lit(start.date())).withColumn("period_end", F.lit(as_of.date()))
     ).select(*SNAPSHOT_OUTPUT)
@@ -252,6 +308,7 @@ def weekly_snapshots(scans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
         F.floor((micros("usage_time") - WEEK_ANCHOR_MICROS) / WEEK_MICROS) + 1
     ) * WEEK_MICROS + WEEK_ANCHOR_MICROS
     agg = scans.groupBy(week_end.alias("week_end_us")).agg(*snapshot_columns(cfg))
+    agg = _with_digest(agg, scans, week_end, "week_end_us")
     end_ts = F.timestamp_micros(F.col("week_end_us"))
     return _with_rate(
         agg.withColumn("period_end", utc_date(end_ts)).withColumn(

@@ -103,3 +103,24 @@ def test_chain_roots_on_the_bundled_log_match_a_walk(spark, sf0001):
         assert got[req] == (root, depth), req
         deep += (depth or 0) >= 2
     assert deep > 0
+
+
+def test_ordered_digests_span_batches(spark):
+    import hashlib
+
+    from pyspark.sql import functions as F
+
+    from scanlens.operators.compliance import ordered_digests
+
+    # Ids made up for the test; many per key, so each key spans Arrow batches.
+    rows = [(k, i, f"req-{(i * 7919) % 1000:04d}") for k in range(3) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, t long, v string")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r.k: r.audit_hash for r in ordered_digests(df, F.col("k"), [F.col("t"), F.col("v")], F.col("v")).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    for k in range(3):
+        text = ",".join(v for kk, t, v in sorted(rows) if kk == k)
+        assert got[k] == hashlib.sha256(text.encode()).hexdigest()
