@@ -1,8 +1,9 @@
 """Standing summaries kept current from the landed scan stream.
 
 Every consumer turns one micro-batch's newly landed scans into additive
-partial counters and writes them to its own table, in the partition of that
-batch (``ingest_batch=N``, replaced on replay).  Reading a summary sums the
+partial counters and writes them to its own table, partitioned by day and then
+by batch (``ingest_batch=N``, replaced on replay), so a reader asking for a
+period prunes every other day.  Reading a summary sums the
 partials per key, so late rows simply add to the hour, user or tick they
 belong to, and a restarted stream never counts a scan twice.
 
@@ -27,8 +28,12 @@ from scanlens.operators import alerts, behavior, usage
 from scanlens.streaming.landing import read_table, stream_scan_log, write_partitions
 
 
-def _write_partial(df: DataFrame, batch_id: int, path: str) -> None:
-    write_partitions(df.withColumn("ingest_batch", F.lit(batch_id)), path, ["ingest_batch"])
+def _write_partial(df: DataFrame, batch_id: int, path: str, day_col: str | None = None) -> None:
+    """Write a batch's partials into its own partitions.  With ``day_col`` the
+    table is partitioned by day first, so readers that ask for a period prune
+    every other day instead of reading the whole history."""
+    keys = [day_col, "ingest_batch"] if day_col else ["ingest_batch"]
+    write_partitions(df.withColumn("ingest_batch", F.lit(batch_id)), path, keys)
 
 
 # Hourly summary
@@ -40,12 +45,13 @@ def hourly_consumer(path: str, summary_path: str | None = None):
     partials and replace their own ``scan_date`` partitions, so a late row
     revises its hour."""
     def consume(landed: DataFrame, batch_id: int) -> None:
-        _write_partial(usage.hourly_counters(landed), batch_id, path)
+        counters = usage.hourly_counters(landed).withColumn("scan_date", utc_date("scan_hour"))
+        _write_partial(counters, batch_id, path, "scan_date")
         if summary_path is None:
             return
         spark = landed.sparkSession
         dates = [r[0] for r in landed.select(utc_date("usage_time")).distinct().collect()]
-        parts = spark.read.parquet(path).where(utc_date("scan_hour").isin(*dates))
+        parts = spark.read.parquet(path).where(F.col("scan_date").isin(*dates))
         merged = parts.groupBy("scan_hour", "source", "role_name").agg(
             F.sum("scan_count").alias("scan_count"),
             F.sum("total_credits").cast("decimal(28,9)").alias("total_credits"),
@@ -60,8 +66,10 @@ def hourly_consumer(path: str, summary_path: str | None = None):
 
 def read_hourly_summary(spark: SparkSession, path: str, as_of: datetime, days: int = 30) -> DataFrame:
     """The hourly summary of ``[as_of - days, as_of)`` from the stored partials."""
+    start = as_of - timedelta(days=days)
     parts = spark.read.parquet(path).where(
-        (F.col("scan_hour") >= F.lit(as_of - timedelta(days=days))) & (F.col("scan_hour") < F.lit(as_of))
+        F.col("scan_date").between(start.date(), as_of.date())
+        & (F.col("scan_hour") >= F.lit(start)) & (F.col("scan_hour") < F.lit(as_of))
     )
     merged = parts.groupBy("scan_hour", "source", "role_name").agg(
         F.sum("scan_count").alias("scan_count"),
@@ -93,7 +101,8 @@ def user_risk_consumer(path: str, scores_path: str | None = None, cfg: Settings
     user, rescored after every batch at the end of the latest ten-minute bucket
     seen; the table holds one row per user and is replaced whole."""
     def consume(landed: DataFrame, batch_id: int) -> None:
-        _write_partial(user_risk_partials(landed, cfg), batch_id, path)
+        partials = user_risk_partials(landed, cfg).withColumn("bucket_date", utc_date("bucket"))
+        _write_partial(partials, batch_id, path, "bucket_date")
         if scores_path is None:
             return
         spark = landed.sparkSession
@@ -112,8 +121,10 @@ def read_user_risk(spark: SparkSession, path: str, as_of: datetime, days: int =
     """Seven-day user risk scores at ``as_of`` from the stored partials; the
     ten-minute buckets tile the period exactly when ``as_of`` is on a ten-minute
     boundary."""
+    start = as_of - timedelta(days=days)
     parts = spark.read.parquet(path).where(
-        (F.col("bucket") >= F.lit(as_of - timedelta(days=days))) & (F.col("bucket") < F.lit(as_of))
+        F.col("bucket_date").between(start.date(), as_of.date())
+        & (F.col("bucket") >= F.lit(start)) & (F.col("bucket") < F.lit(as_of))
     )
     counters = parts.groupBy("user_name").agg(
         F.sum("scan_count").alias("scan_count"),
@@ -137,20 +148,23 @@ def alert_consumer(minutes_path: str, buckets_path: str, outbox_path: str, cfg:
     baselines reach seven days ahead)."""
     def consume(landed: DataFrame, batch_id: int) -> None:
         spark = landed.sparkSession
-        _write_partial(alerts.minute_counters(landed, cfg), batch_id, minutes_path)
-        _write_partial(alerts.user_bucket_counts(landed), batch_id, buckets_path)
+        day = 24 * 60
+        minutes_day = alerts.minute_counters(landed, cfg).withColumn("day", F.floor(F.col("minute") / day))
+        buckets_day = alerts.user_bucket_counts(landed).withColumn("day", F.floor(F.col("bucket") / 144))
+        _write_partial(minutes_day, batch_id, minutes_path, "day")
+        _write_partial(buckets_day, batch_id, buckets_path, "day")
         lo_hi = landed.agg(F.min(micros("usage_time")), F.max(micros("usage_time"))).first()
         if lo_hi[0] is None:
             return
-        day = 24 * 60
         lo_min = lo_hi[0] // MICROS_PER_MINUTE // day * day
         hi_min = (lo_hi[1] // MICROS_PER_MINUTE // day + 9) * day
+        days = F.col("day").between((lo_min - 8 * day) // day, hi_min // day)
         minutes = spark.read.parquet(minutes_path).where(
-            (F.col("minute") >= lo_min - 8 * day) & (F.col("minute") < hi_min)
-        )
+            days & (F.col("minute") >= lo_min - 8 * day) & (F.col("minute") < hi_min)
+        ).drop("day")
         buckets = spark.read.parquet(buckets_path).where(
-            (F.col("bucket") >= (lo_min - 8 * day) // 10) & (F.col("bucket") < hi_min // 10)
-        )
+            days & (F.col("bucket") >= (lo_min - 8 * day) // 10) & (F.col("bucket") < hi_min // 10)
+        ).drop("day")
         firings = alerts.all_firings(minutes, buckets, cfg).where(
             (F.col("tick") >= F.timestamp_micros(F.lit(lo_min * MICROS_PER_MINUTE)))
             & (F.col("tick") < F.timestamp_micros(F.lit(hi_min * MICROS_PER_MINUTE)))
