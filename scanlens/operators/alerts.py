@@ -22,8 +22,6 @@ from scanlens.functions.calendar import MICROS_PER_MINUTE
 
 ALERT_COLUMNS = ("rule", "tick", "severity", "observed", "threshold")
 
-MINUTE_COUNTER_COLUMNS = ("n", "f", "p", "o", "c")
-
 
 def minute_counters(scans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Per UTC minute (index since the epoch): scans n, flags f, privileged flags

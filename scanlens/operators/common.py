@@ -25,8 +25,3 @@ def top_ranked(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank
     ranked = df.orderBy(*order).limit(n)
     ranked = ranked.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select(rank_col, *df.columns)
-
-
-def credits_double(col: str = "credits") -> Column:
-    """Credits as double, for formulas; sums stay exact in decimal until here."""
-    return F.col(col).cast("double")
