@@ -136,10 +136,10 @@ def alert_velocity(buckets: DataFrame, cfg: Settings = DEFAULT, days: int = 7) -
     adds a marker at its first bucket; probe rows stand at the ticks within an
     hour after a bucket.  Running sums over the bucket order then give, at each
     probe, the hour count, the seven-day count and the number of active hours
-    whose first bucket lies in the seven days, in one linear pass.  The one clock hour cut by the start of the
-    seven days is checked separately against its first and last bucket.  Each
-    window partition is one user's buckets, bounded by the span of time, not by
-    the user's volume.
+    whose first bucket lies in the seven days, in one linear pass.  The one
+    clock hour cut by the start of the seven days is checked separately against
+    its first and last bucket.  Each window partition is one user's buckets,
+    bounded by the span of time, not by the user's volume.
     """
     b = _merge(buckets, ["user_name", "bucket"], ["cnt"])
     span = days * 24 * 6
@@ -232,9 +232,11 @@ def all_firings(minutes: DataFrame, buckets: DataFrame, cfg: Settings = DEFAULT)
 
 def alert_outbox(firings: DataFrame) -> DataFrame:
     """Outbox rows: each firing with its recipients and a subject line."""
-    recipients = F.when(F.col("rule") == "privileged_flag", F.array(F.lit("soc"), F.lit("ciso"))).otherwise(
-        F.array(F.lit("soc"))
-    )
+    recipients = None
+    for rule, who in RECIPIENTS.items():
+        value = F.array(*[F.lit(w) for w in who])
+        cond = F.col("rule") == rule
+        recipients = F.when(cond, value) if recipients is None else recipients.when(cond, value)
     subject = F.format_string(
         "[%s] %s at %s: observed %s (threshold %s)",
         F.col("severity"), F.col("rule"), F.col("tick").cast("string"),
