@@ -22,7 +22,9 @@ from scanlens.functions import (
     privileged,
     round_half_away,
     round_half_even,
+    utc_hour,
     utc_hour_start,
+    utc_weekday,
     weekend,
 )
 from scanlens.operators.common import last, top_ranked
@@ -92,6 +94,19 @@ def behavior_summary(profiles: DataFrame) -> DataFrame:
     )
 
 
+def user_hour_heatmap(scans: DataFrame) -> DataFrame:
+    """Scans and flags per user and UTC hour of the week (Monday 00:00 is hour
+    0, Sunday 23:00 is hour 167), the grid behind a behaviour heat map.  NULL
+    users are left out; only cells holding scans appear."""
+    hour_of_week = (utc_weekday("usage_time") * 24 + utc_hour("usage_time")).cast("int")
+    return (
+        scans.where(F.col("user_name").isNotNull())
+        .groupBy("user_name", hour_of_week.alias("hour_of_week"))
+        .agg(F.count("*").alias("scans"), count_true(flagged()).alias("flags"))
+        .orderBy("user_name", "hour_of_week")
+    )
+
+
 def user_counters(scans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Per user (NULL users one group): the additive counters behind the SQL risk
     scores, and the distinct roles."""
@@ -331,3 +346,10 @@ BEHAVIOR_SUMMARY_SQL = f"""
 SELECT count(*)::BIGINT AS users, count(*) FILTER (WHERE risk > 30)::BIGINT AS high_risk_users, avg(risk) AS avg_risk
 FROM ({USER_BEHAVIOR_SQL})
 """
+
+USER_HOUR_HEATMAP_SQL = SCANS_SQL + """
+SELECT user_name, ((isodow(usage_time AT TIME ZONE 'UTC') - 1) * 24 + hour(usage_time AT TIME ZONE 'UTC'))::INTEGER
+           AS hour_of_week,
+       count(*)::BIGINT AS scans, count(*) FILTER (WHERE flagged)::BIGINT AS flags
+FROM scans WHERE user_name IS NOT NULL GROUP BY 1, 2
+"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanlens.functions import count_true, flagged
 from scanlens.session import new_work_dir
 
 
@@ -100,6 +101,27 @@ def request_chain_roots(scans: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
+def chain_depth_profile(scans: DataFrame, roots: DataFrame) -> DataFrame:
+    """Scans, flags, credits and requests per depth of the request in its chain
+    (0 for a root request; NULL for requests on or leading into a cycle), to see
+    how far down nested agent calls the flags sit.  ``roots`` is the output of
+    ``request_chain_roots``; the join is on ``request_id``, one row per request
+    on that side."""
+    joined = scans.select("request_id", "flagged", "credits").join(
+        roots.select("request_id", "depth"), "request_id", "left"
+    )
+    return (
+        joined.groupBy("depth")
+        .agg(
+            F.count_distinct("request_id").alias("requests"),
+            F.count("*").alias("scans"),
+            count_true(flagged()).alias("flags"),
+            F.sum("credits").alias("credits"),
+        )
+        .orderBy(F.asc_nulls_last("depth"))
+    )
+
+
 # Reference SQL: a recursive walk up the parents of every request of the log
 # registered as the view scan_log; walks longer than 64 links count as cycles.
 REQUEST_CHAIN_ROOTS_SQL = """
@@ -121,3 +143,15 @@ SELECT p.request_id, e.cur AS root_request_id, e.depth::INTEGER AS depth,
        CASE WHEN e.cur IS NULL THEN NULL ELSE e.cur IN (SELECT request_id FROM p) END AS root_in_log
 FROM p LEFT JOIN ends e ON e.request_id = p.request_id
 """
+
+CHAIN_DEPTH_PROFILE_SQL = f"""
+WITH scans AS (
+    SELECT * EXCLUDE (rn)
+    FROM (SELECT *, row_number() OVER (PARTITION BY scan_id ORDER BY loaded_at) AS rn FROM scan_log)
+    WHERE rn = 1
+), roots AS ({REQUEST_CHAIN_ROOTS_SQL})
+SELECT depth, count(DISTINCT s.request_id)::BIGINT AS requests, count(*)::BIGINT AS scans,
+       count(*) FILTER (WHERE flagged)::BIGINT AS flags, sum(credits)::DECIMAL(28,9) AS credits
+FROM scans s LEFT JOIN roots r USING (request_id)
+GROUP BY depth
+"""

@@ -348,6 +348,15 @@ def request_chain_roots(spark, data_dir):
     return chains.request_chain_roots(scans(spark, data_dir))
 
 
+def chain_depth_profile(spark, data_dir):
+    s = scans(spark, data_dir)
+    return chains.chain_depth_profile(s, chains.request_chain_roots(s))
+
+
+def user_hour_heatmap(spark, data_dir):
+    return behavior.user_hour_heatmap(scans(spark, data_dir))
+
+
 # Landing, stores and streams
 
 
