@@ -75,24 +75,40 @@ def midpoint_drift(scans: DataFrame) -> DataFrame:
     )
 
 
-def source_shift(scans: DataFrame) -> DataFrame:
-    """Each source's share of scans in the two halves of the observed span."""
+def share_shift(scans: DataFrame, key: str, only_flagged: bool = False) -> DataFrame:
+    """Each ``key`` value's share of the scans (or of the flagged scans) in the
+    two halves of the observed span, and the shift in points.  NULL is its own
+    value; each half's shares sum to 100 when the half holds any."""
     b = _bounds(scans)
     second = _second_half(b)
-    per_source = scans.groupBy("source").agg(
-        count_true(~second).alias("n1"), count_true(second).alias("n2")
+    counted = flagged() if only_flagged else F.lit(True)
+    per_key = scans.groupBy(key).agg(
+        count_true(~second & counted).alias("n1"), count_true(second & counted).alias("n2")
     )
-    totals = per_source.agg(F.struct(F.sum("n1").alias("t1"), F.sum("n2").alias("t2"))).scalar()
+    if only_flagged:
+        per_key = per_key.where((F.col("n1") > 0) | (F.col("n2") > 0))
+    totals = per_key.agg(F.struct(F.sum("n1").alias("t1"), F.sum("n2").alias("t2"))).scalar()
     share1 = F.when(totals["t1"] > 0, F.col("n1") * 100.0 / totals["t1"]).otherwise(0.0)
     share2 = F.when(totals["t2"] > 0, F.col("n2") * 100.0 / totals["t2"]).otherwise(0.0)
     return (
-        per_source.where(b["n"] >= MIN_SCANS)
-        .select("source", share1.alias("first_share"), share2.alias("second_share"))
+        per_key.where(b["n"] >= MIN_SCANS)
+        .select(key, share1.alias("first_share"), share2.alias("second_share"))
         .withColumn("shift_pts", F.col("second_share") - F.col("first_share"))
-        .orderBy(F.desc("shift_pts"), F.asc_nulls_last("source"))
+        .orderBy(F.desc("shift_pts"), F.asc_nulls_last(key))
     )
 
 
+def source_shift(scans: DataFrame) -> DataFrame:
+    """Each source's share of scans in the two halves of the observed span."""
+    return share_shift(scans, "source")
+
+
+def role_drift(scans: DataFrame) -> DataFrame:
+    """Each role's share of the flagged scans in the two halves of the observed
+    span: which roles the flags move towards."""
+    return share_shift(scans, "role_name", only_flagged=True)
+
+
 def week_over_week(scans: DataFrame, as_of: datetime) -> DataFrame:
     """This week against last week, and the relative change in scans and flag rate."""
     split = F.lit(as_of - timedelta(days=7))
@@ -204,3 +220,18 @@ SELECT source, CASE WHEN t1 > 0 THEN 100.0::DOUBLE * n1 / t1 ELSE 0 END AS first
          - (CASE WHEN t1 > 0 THEN 100.0::DOUBLE * n1 / t1 ELSE 0 END) AS shift_pts
 FROM p, t WHERE n >= 10
 """
+
+ROLE_DRIFT_SQL = SCANS_SQL + """
+, b AS (SELECT count(*) AS n, min(epoch_us(usage_time)) AS lo, max(epoch_us(usage_time)) AS hi FROM scans),
+p AS (
+    SELECT role_name, count(*) FILTER (WHERE flagged AND 2 * epoch_us(usage_time) < lo + hi) AS n1,
+           count(*) FILTER (WHERE flagged AND 2 * epoch_us(usage_time) >= lo + hi) AS n2, any_value(b.n) AS n
+    FROM scans, b GROUP BY role_name
+    HAVING count(*) FILTER (WHERE flagged) > 0
+), t AS (SELECT sum(n1) AS t1, sum(n2) AS t2 FROM p)
+SELECT role_name, CASE WHEN t1 > 0 THEN 100.0::DOUBLE * n1 / t1 ELSE 0 END AS first_share,
+       CASE WHEN t2 > 0 THEN 100.0::DOUBLE * n2 / t2 ELSE 0 END AS second_share,
+       (CASE WHEN t2 > 0 THEN 100.0::DOUBLE * n2 / t2 ELSE 0 END)
+         - (CASE WHEN t1 > 0 THEN 100.0::DOUBLE * n1 / t1 ELSE 0 END) AS shift_pts
+FROM p, t WHERE n >= 10
+"""

@@ -244,6 +244,10 @@ def source_shift(spark, data_dir):
     return drift.source_shift(scans(spark, data_dir))
 
 
+def role_drift(spark, data_dir):
+    return drift.role_drift(scans(spark, data_dir))
+
+
 def week_over_week(spark, data_dir, as_of=REPORT_AS_OF):
     return drift.week_over_week(scans(spark, data_dir), as_of)
 
