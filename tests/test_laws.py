@@ -63,3 +63,11 @@ def test_outbox_is_the_union_of_the_rules(spark, data):
     outbox = jobs.alert_outbox(spark, data)
     assert outbox.count() == expected
     assert outbox.select("rule", "tick").distinct().count() == expected
+
+
+def test_unreadable_feed_rows_are_the_quarantined_ones(spark, data):
+    decoded = jobs.ingest_scan_feed(spark, data)
+    bad = jobs.bad_feed_rows(spark, data)
+    assert decoded.where(~F.col("json_ok")).count() == bad.count()
+    assert decoded.count() == jobs.read_feed(spark, data).distinct().count()
+    assert decoded.select("scan_id").distinct().count() == decoded.count()
