@@ -71,3 +71,26 @@ def test_unreadable_feed_rows_are_the_quarantined_ones(spark, data):
     assert decoded.where(~F.col("json_ok")).count() == bad.count()
     assert decoded.count() == jobs.read_feed(spark, data).distinct().count()
     assert decoded.select("scan_id").distinct().count() == decoded.count()
+
+
+def test_csv_export_round_trips_the_scans(spark, data):
+    from datetime import timedelta
+
+    from scanlens.schema import CREDIT_DETAIL, TOKEN_DETAIL, TOOL_RESULTS
+    from scanlens.sources.scan_log import period
+    from scanlens.sources.stores import EXPORT_COLUMNS
+
+    back = jobs.export_scans_csv(spark, data)
+    decoded = back.select(
+        *[
+            F.from_json(c, {"token_detail": TOKEN_DETAIL, "credit_detail": CREDIT_DETAIL,
+                            "tool_results": TOOL_RESULTS}[c]).alias(c)
+            if c in ("token_detail", "credit_detail", "tool_results") else F.col(c)
+            for c in EXPORT_COLUMNS
+        ]
+    )
+    source = period(jobs.scans(spark, data), REPORT_AS_OF - timedelta(days=3), REPORT_AS_OF,
+                    end_inclusive=True).select(*EXPORT_COLUMNS)
+    assert decoded.count() == source.count() > 0
+    assert decoded.exceptAll(source).count() == 0
+    assert source.exceptAll(decoded).count() == 0
