@@ -94,3 +94,14 @@ def test_csv_export_round_trips_the_scans(spark, data):
     assert decoded.count() == source.count() > 0
     assert decoded.exceptAll(source).count() == 0
     assert source.exceptAll(decoded).count() == 0
+
+
+def test_reapplying_incident_updates_changes_nothing(spark, data):
+    from scanlens.operators.incidents import STORE_COLUMNS, apply_incident_updates
+
+    incidents = jobs.read_incidents(spark, data)
+    updates = jobs.read_incident_updates(spark, data)
+    once = apply_incident_updates(incidents, updates)
+    twice = apply_incident_updates(once.select(*STORE_COLUMNS), updates)
+    assert once.count() == incidents.count()
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
