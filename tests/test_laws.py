@@ -105,3 +105,13 @@ def test_reapplying_incident_updates_changes_nothing(spark, data):
     twice = apply_incident_updates(once.select(*STORE_COLUMNS), updates)
     assert once.count() == incidents.count()
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_audit_digest_ignores_order_and_partitioning(spark, data):
+    from scanlens.operators.compliance import audit_digest
+    from scanlens.sources.scan_log import read_scan_log
+
+    raw = read_scan_log(spark, jobs.table_path(data, "scan_log"))
+    d = audit_digest(raw).first().digest
+    assert audit_digest(raw.repartition(13).orderBy(F.desc("loaded_at"))).first().digest == d
+    assert audit_digest(raw.unionByName(raw.limit(1))).first().digest != d
