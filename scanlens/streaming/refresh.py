@@ -289,3 +289,85 @@ def run_weekly_snapshots(spark: SparkSession, source: str, work: str, file_glob:
         max_files_per_trigger=max_files_per_trigger, file_glob=file_glob,
     )
     return paths
+
+
+# Watermarked variant of the hourly summary
+
+
+def watermarked_hourly_counts(raw_stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """The hourly summary as a Structured Streaming aggregate on event time.
+
+    Deliveries of a scan are dropped within the watermark
+    (``dropDuplicatesWithinWatermark``), and scans are counted in tumbling UTC
+    hour windows per source and role.  In update mode each trigger emits the
+    hours it changed; state for an hour is dropped once the watermark passes
+    it, so rows later than ``delay`` are not counted here: ``late_arrivals``
+    lists them for a batch replay.  ``run_refresh`` is the variant that
+    counts every late row without a watermark.
+    """
+    scans = (
+        raw_stream.withWatermark("usage_time", delay)
+        .dropDuplicatesWithinWatermark(["scan_id"])
+        .withColumn("role_name", F.col("metadata.role_name"))
+    )
+    return scans.groupBy(F.window("usage_time", "1 hour").alias("w"), "source", "role_name").agg(
+        F.count("*").alias("scan_count"),
+        F.sum("credits").alias("total_credits"),
+        F.sum("tokens").alias("total_tokens"),
+        count_true(flagged()).alias("flagged_count"),
+    ).select(F.col("w.start").alias("scan_hour"), "source", "role_name", "scan_count", "total_credits",
+             "total_tokens", "flagged_count")
+
+
+def upsert_hours(summary_path: str):
+    """``foreachBatch`` sink for ``watermarked_hourly_counts`` in update mode.
+
+    The updated hours replace their rows in a table partitioned by date; the
+    other hours of each touched date are kept.  The merged dates are first
+    written to a staging folder of the batch (a table cannot be overwritten
+    while it is read), then replace their partitions, so a replayed batch
+    writes the same table.
+    """
+    keys = ["scan_hour", "source", "role_name"]
+
+    def write(updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        fresh = usage.finish_hourly(updates).withColumn("scan_date", utc_date("scan_hour"))
+        dates = [r[0] for r in fresh.select("scan_date").distinct().collect()]
+        if not dates:
+            return
+        old = read_table(spark, summary_path)
+        if old is not None:
+            kept = old.where(F.col("scan_date").isin(*dates)).join(
+                fresh.select(*keys), [old[k].eqNullSafe(fresh[k]) for k in keys], "left_anti"
+            )
+            fresh = fresh.unionByName(kept.select(*fresh.columns))
+        staged = f"{summary_path}-staging/batch={batch_id}"
+        fresh.write.mode("overwrite").parquet(staged)
+        write_partitions(spark.read.parquet(staged), summary_path, ["scan_date"])
+
+    return write
+
+
+def run_watermarked_hourly(spark: SparkSession, source: str, work: str, delay: str = "10 minutes",
+                           file_glob: str | None = None, max_files_per_trigger: int | None = None) -> str:
+    """Keep the hourly summary with the watermarked aggregate; returns the
+    summary table's path."""
+    from scanlens.sources.scan_log import read_scan_log
+
+    reader = spark.readStream.format("parquet").schema(read_scan_log(spark, source).schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    summary = f"{work}/hourly_summary"
+    query = (
+        watermarked_hourly_counts(reader.load(source), delay)
+        .writeStream.outputMode("update")
+        .foreachBatch(upsert_hours(summary))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return summary

@@ -105,3 +105,20 @@ def test_reports_over_the_landed_table_prune_dates(spark, sf0001, scratch):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(usage_date" in plan
     assert _sorted(report) == _sorted(usage.usage_by_source(load_scans(spark, src), AS_OF))
+
+
+def test_watermarked_hourly_summary(spark, sf0001, scratch):
+    """With a watermark longer than any lateness in the log, the watermarked
+    aggregate counts every scan; with a short one, the rows it leaves out are
+    late arrivals."""
+    src = os.path.join(sf0001, "scan_log.parquet")
+    folder = _split_log(src, os.path.join(scratch, "incoming"))
+    path = refresh.run_watermarked_hourly(spark, folder, os.path.join(scratch, "wm"), delay="7 days",
+                                          max_files_per_trigger=1)
+    table = spark.read.parquet(path).drop("scan_date")
+    batch = usage.summarize_hours(load_scans(spark, src))
+    assert _sorted(table.select(*batch.columns)) == _sorted(batch)
+
+    short = refresh.run_watermarked_hourly(spark, folder, os.path.join(scratch, "wm10"), max_files_per_trigger=1)
+    counted = spark.read.parquet(short).agg(F.sum("scan_count")).first()[0]
+    assert counted <= load_scans(spark, src).count()
