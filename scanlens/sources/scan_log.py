@@ -30,6 +30,13 @@ def read_scan_log(spark: SparkSession, path: str, fmt: str = "parquet", stream:
     return reader.format(fmt).schema(SCAN_LOG).load(path)
 
 
+def read_scan_table(spark: SparkSession, name: str, stream: bool = False) -> DataFrame:
+    """Read the nested scan log from a catalog table, as a batch or a stream,
+    keeping the declared columns in their declared order."""
+    table = spark.readStream.table(name) if stream else spark.table(name)
+    return table.select(*[F.col(f.name).cast(f.dataType) for f in SCAN_LOG.fields])
+
+
 def with_role(raw: DataFrame) -> DataFrame:
     """Lift ``metadata.role_id`` and ``metadata.role_name`` to top-level columns."""
     return raw.withColumn("role_id", F.col("metadata.role_id")).withColumn(

@@ -124,3 +124,11 @@ def test_ordered_digests_span_batches(spark):
     for k in range(3):
         text = ",".join(v for kk, t, v in sorted(rows) if kk == k)
         assert got[k] == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_scan_log_reads_from_a_catalog_view(spark, sf0001):
+    from scanlens.sources.scan_log import read_scan_log, read_scan_table
+
+    raw = read_scan_log(spark, os.path.join(sf0001, "scan_log.parquet"))
+    raw.createOrReplaceTempView("scan_log_view")
+    assert read_scan_table(spark, "scan_log_view").count() == raw.count()
