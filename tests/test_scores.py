@@ -157,3 +157,12 @@ def test_grouped_executive_score_scores_each_group_alone(spark):
     for g in ("a", "b"):
         alone = one(risk.executive_risk(s.where(F.col("group") == g), 3))
         assert grouped[g].score == alone.score and grouped[g].velocity == alone.velocity
+
+
+def test_row_scope(spark):
+    from scanlens.operators import listings
+
+    rows = [scan(0, NOW, user="ALICE"), scan(1, NOW, user="alice"), scan(2, NOW, user=None)]
+    s = scans_of(spark, rows)
+    assert listings.row_scope(s, "ALICE", "SYSADMIN").count() == 3
+    assert [r.scan_id for r in listings.row_scope(s, "ALICE", "ANALYST_ROLE").collect()] == ["S000000"]
