@@ -4,6 +4,7 @@ Expected values are worked out by hand from the scoring formulas."""
 
 from __future__ import annotations
 
+import hashlib
 from datetime import timedelta
 
 from builders import NOW, attack_rows, clean_rows, drift_rows, raw_log, scan, scans_of, spike_rows
@@ -32,6 +33,9 @@ def test_empty_log(spark):
     assert (k.total_scans, k.trust_score, k.breaker_active) == (0, 100.0, False)
     e = one(risk.enterprise_risk(s, NOW))
     assert (e.score, e.level, e.trust_score) == (0.0, "LOW", 100.0)
+    snap = one(compliance.compliance_snapshot(s, NOW))
+    assert (snap.total_scans, snap.total_flags, snap.flag_rate_pct, snap.credit_consumption) == (0, 0, None, None)
+    assert snap.audit_hash == hashlib.sha256(b"").hexdigest()
 
 
 def test_clean_log_scores_low(spark):
