@@ -93,10 +93,10 @@ def weekly_controls(scans: DataFrame, as_of: datetime, days: int = 7, cfg: Setti
                  F.format_string("%d privileged flags", F.col("p"))),
         _control("SEC-001", status(rate < cfg.breaker_pct), round_half_away(rate, 2), "NIST AI RMF",
                  "Flag rate below the circuit-breaker threshold",
-                 F.format_string("flag rate %s %%", round_half_away(rate, 2).cast("string"))),
+                 F.format_string("flag rate %.2f %%", round_half_away(rate, 2))),
         _control("FIN-001", status(daily < cfg.daily_budget), round_half_away(daily, 6), "Internal Risk",
                  "Mean daily credits below the budget",
-                 F.format_string("%s credits per day", round_half_away(daily, 6).cast("string"))),
+                 F.format_string("%.6f credits per day", round_half_away(daily, 6))),
         _control("ACC-001", status(F.col("o") == 0), F.col("o"), "ISO 27001 / PCI-DSS",
                  "No flagged scan outside business hours",
                  F.format_string("%d off-hours flags", F.col("o"))),
@@ -123,10 +123,10 @@ def compliance_controls(scans: DataFrame, days: float, cfg: Settings = DEFAULT)
                  F.format_string("%d privileged flags", F.col("p")), measured=yes),
         _control("SEC-001", status(rate < cfg.breaker_pct), round_half_even(rate, 2), "NIST AI RMF",
                  "Flag rate below the circuit-breaker threshold",
-                 F.format_string("flag rate %s %%", round_half_even(rate, 2).cast("string")), measured=yes),
+                 F.format_string("flag rate %.2f %%", round_half_even(rate, 2)), measured=yes),
         _control("FIN-001", status(daily < cfg.daily_budget), round_half_even(daily, 6), "Internal Risk",
                  "Mean daily credits below the budget",
-                 F.format_string("%s credits per day", round_half_even(daily, 6).cast("string")), measured=yes),
+                 F.format_string("%.6f credits per day", round_half_even(daily, 6)), measured=yes),
         _control("ACC-001", status(F.col("o") == 0), F.col("o"), "ISO 27001 / PCI-DSS",
                  "No flagged scan outside business hours",
                  F.format_string("%d off-hours flags", F.col("o")), measured=yes),
