@@ -38,8 +38,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+LANDED_TABLE = "scans"
+
+
 def scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per scan of the folder's scan log."""
+    """One row per scan of the folder's scan log.
+
+    When the folder also holds the canonical table landed by
+    ``streaming.landing`` (``<data_dir>/scans``), that table is read instead:
+    it is already one row per scan, and period filters prune its date
+    partitions.  Otherwise the raw log is read and deduplicated.
+    """
+    from scanlens.sources.scan_log import read_canonical
+    from scanlens.streaming.landing import read_table
+
+    landed = read_table(spark, f"{data_dir.rstrip('/')}/{LANDED_TABLE}")
+    if landed is not None and "usage_date" in landed.columns:
+        return read_canonical(spark, f"{data_dir.rstrip('/')}/{LANDED_TABLE}")
     return load_scans(spark, table_path(data_dir, "scan_log"))
 
 
