@@ -34,9 +34,10 @@ SPACED_WORD = _byte_table(lambda b: not (b == 0x20 or 0x09 <= b <= 0x0D))
 LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], dtype=np.uint8)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut a batch into slices of about ``max_bytes`` of text each (one text at
-    least) and yield (slice, bytes, offsets of the texts).  NULL is empty."""
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES, max_rows: int = 8192) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut a batch into slices of up to ``max_rows`` texts and about ``max_bytes``
+    of text (one text at least) and yield (slice, bytes, offsets of the texts).
+    NULL is empty."""
     texts = batch.column(column)
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -44,7 +45,7 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES
     at = 0
     while at < len(texts):
         end = int(np.searchsorted(offsets, offsets[at] + max_bytes, side="right")) - 1
-        end = min(max(end, at + 1), len(texts))
+        end = min(max(end, at + 1), at + max_rows, len(texts))
         yield batch.slice(at, end - at), data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
         at = end
 
