@@ -9,12 +9,13 @@ exact because the classes treat every non-ASCII character alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -135,3 +136,37 @@ def list_array(values: np.ndarray, counts: np.ndarray, kind: pa.DataType | None
     offsets = np.zeros(len(counts) + 1, np.int32)
     np.cumsum(counts, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
+
+
+def shared_rows(batches: Iterable[pa.RecordBatch], names: list[str], group: str, same: list[str]) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """From rows sorted by ``group``, those whose group has several rows.
+
+    Neighbours of a group that agree in ``same`` count once.  Yields (rows, for
+    each of them the first row of its group).  Only one row is held between
+    batches, so a group may be of any size.
+    """
+    held, told = None, False
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).select(names)
+        if held is not None:
+            rows = pa.concat_tables([held, rows])
+        if not rows.num_rows:
+            continue
+        rows = rows.combine_chunks()
+        copy = np.zeros(rows.num_rows, bool)
+        copy[1:] = True
+        for name in [group, *same]:
+            column = rows[name].combine_chunks()
+            copy[1:] &= pc.equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        rows = rows.filter(pa.array(~copy))
+        value = rows[group].to_numpy()
+        starts = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
+        sizes = np.diff(np.r_[starts, len(value)])
+        out = np.repeat(sizes > 1, sizes)
+        last, was_told = int(starts[-1]), told
+        told = bool(sizes[-1] > 1 or (told and last == 0))
+        if was_told:
+            out[0] = False
+        held = rows.slice(last, 1)
+        if out.any():
+            yield rows.filter(pa.array(out)), rows.take(pa.array(np.repeat(starts, sizes)[out]))

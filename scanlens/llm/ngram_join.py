@@ -16,11 +16,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlens.llm.columnar import SPACED_WORD, list_array, run_hashes, split_words, text_slices
+from scanlens.llm.columnar import SPACED_WORD, list_array, run_hashes, shared_rows, split_words, text_slices
 from scanlens.llm.components import components
 from scanlens.llm.tables import keep, read_table, small_side, text_key
 
@@ -137,34 +136,11 @@ def _prefixes(rank):
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by n-gram to the rows of n-grams that several texts share, each
-    with the first row of its n-gram as leader.  Only that row is held over."""
-    names = ["gram", "place", "size", "key"]
-    held, told = None, False
-    for batch in batches:
-        rows = pa.Table.from_batches([batch]).select(names)
-        if held is not None:
-            rows = pa.concat_tables([held, rows])
-        if not rows.num_rows:
-            continue
-        rows = rows.combine_chunks()
-        gram, key = rows["gram"].to_numpy(), rows["key"].combine_chunks()
-        copy = np.zeros(len(gram), bool)
-        copy[1:] = (gram[1:] == gram[:-1]) & pc.equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)
-        rows, gram = rows.filter(pa.array(~copy)), gram[~copy]
-        starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
-        sizes = np.diff(np.r_[starts, len(gram)])
-        out = np.repeat(sizes > 1, sizes)
-        last = starts[-1]
-        was_told, told = told, bool(sizes[-1] > 1 or (told and last == 0))
-        if was_told:
-            out[0] = False
-        held = rows.slice(last, 1)
-        if out.any():
-            members = rows.filter(pa.array(out))
-            leaders = rows.take(pa.array(np.repeat(starts, sizes)[out]))
-            for name in ("place", "size", "key"):
-                members = members.append_column(f"lead_{name}", leaders[name])
-            yield from members.combine_chunks().to_batches()
+    with the first row of its n-gram as leader."""
+    for members, leaders in shared_rows(batches, ["gram", "place", "size", "key"], "gram", ["key"]):
+        for name in ("place", "size", "key"):
+            members = members.append_column(f"lead_{name}", leaders[name])
+        yield from members.combine_chunks().to_batches()
 
 
 def _can_match(a_place: str, a_size: str, b_place: str, b_size: str) -> str:
