@@ -25,7 +25,8 @@ from scanlens.llm.columnar import RangeHash, list_array, shared_rows, sliding_mi
 from scanlens.llm.tables import keep, read_table, small_side, text_key
 
 SPAN = 200
-GRAM = 16
+#: Long enough that unrelated texts do not share an anchor by chance.
+GRAM = 48
 SHARD_BYTES = 2 << 20
 _SYMBOL_BITS, _FIRST = 9, 7
 
