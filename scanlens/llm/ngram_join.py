@@ -27,8 +27,10 @@ WORDS = 5
 #: Similar means: FROM * size of the intersection >= LEAST * size of the union.
 LEAST, FROM = 75, 100
 #: Frequencies are counted for groups of n-grams with equal leading hash bits.
-BUCKET_BITS = 18
+BUCKET_BITS = 20
 FRAGMENTS = 8
+#: Each text also keeps how many of its n-grams fall into each of these cells.
+CELLS = 512
 _PIECE = 4096
 
 
@@ -59,7 +61,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with the size of its set; at the end of the task, how
     many different texts hold an n-gram of each bucket, in pieces."""
-    names = ["doc_id", "key", "n_shingles", "piece", "counts"]
+    names = ["doc_id", "key", "n_shingles", "cells", "piece", "counts"]
     counts, seen, kind = np.zeros(1 << BUCKET_BITS, np.int64), set(), None
     for batch in batches:
         kind = batch.schema.field("doc_id").type
@@ -68,12 +70,15 @@ def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.bincount(text, minlength=part.num_rows)
             fresh = np.array([not (k in seen or seen.add(k)) for k in part.column("key").to_pylist()])
             counts += np.bincount(_buckets(shingles[fresh[text]]), minlength=len(counts))
+            cells = np.bincount(text * CELLS + (shingles & np.uint64(CELLS - 1)).astype(np.int64), minlength=part.num_rows * CELLS)
+            cells = np.minimum(cells, 255).astype(np.uint8).tobytes()
+            cells = [cells[i * CELLS : (i + 1) * CELLS] if new else None for i, new in enumerate(fresh)]
             none = [pa.nulls(part.num_rows, pa.int32()), pa.nulls(part.num_rows, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("key"), pa.array(sizes), *none], names)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("key"), pa.array(sizes), pa.array(cells, pa.binary()), *none], names)
     if kind is not None:
         pieces = len(counts) // _PIECE
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(pieces, kind), pa.nulls(pieces, pa.binary()), pa.nulls(pieces, pa.int64()), pa.array(np.arange(pieces), pa.int32()), list_array(counts, np.full(pieces, _PIECE))],
+            [pa.nulls(pieces, kind), pa.nulls(pieces, pa.binary()), pa.nulls(pieces, pa.int64()), pa.nulls(pieces, pa.binary()), pa.array(np.arange(pieces), pa.int32()), list_array(counts, np.full(pieces, _PIECE))],
             names,
         )
 
@@ -117,8 +122,8 @@ def _prefixes(rank):
                 own = fresh[text]
                 text, shingles = text[own], shingles[own]
                 sizes = np.bincount(text, minlength=part.num_rows)
-                place = (text.astype(np.uint64) << np.uint64(51)) | (ranks[_buckets(shingles)].astype(np.uint64) << np.uint64(33))
-                place |= (shingles << np.uint64(BUCKET_BITS)) >> np.uint64(31)
+                place = (text.astype(np.uint64) << np.uint64(51)) | (ranks[_buckets(shingles)].astype(np.uint64) << np.uint64(51 - BUCKET_BITS))
+                place |= (shingles << np.uint64(BUCKET_BITS)) >> np.uint64(13 + BUCKET_BITS)
                 order = np.argsort(place)
                 place, starts = place[order], np.cumsum(sizes) - sizes
                 at = np.arange(len(text)) - np.repeat(starts, sizes)
@@ -152,36 +157,56 @@ def _can_match(a_place: str, a_size: str, b_place: str, b_size: str) -> str:
     )
 
 
-def _segments(rank_fragment):
+def _cells_fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose cell counts differ too much share too few n-grams; they go."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int64) for c in ("a_cells", "b_cells"))
+        total = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
+        fits = (FROM + LEAST) * np.abs(a - b).sum(axis=1) <= (FROM - LEAST) * total
+        yield batch.filter(pa.array(fits)).select(["a", "b", "a_size", "b_size"])
+
+
+def _segments(fragment):
+    """The n-grams of each text by fragment.  Inside a fragment 32 bits tell n-grams
+    apart: fewer than one pair in 100,000 is miscounted, and by one."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fragments = rank_fragment.value
+        fragments, seen = fragment.value, set()
         for batch in batches:
             for part, data, offsets in text_slices(batch, "text"):
                 text, shingles = shingle_sets(data, offsets)
+                fresh = np.array([not (k in seen or seen.add(k)) for k in part.column("key").to_pylist()])
+                text, shingles = text[fresh[text]], shingles[fresh[text]]
                 cell = text * FRAGMENTS + fragments[_buckets(shingles)]
                 order = np.argsort(cell, kind="stable")
                 counts = np.bincount(cell, minlength=part.num_rows * FRAGMENTS)
                 full = np.flatnonzero(counts)
+                grams = (shingles[order] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(full // FRAGMENTS)), pa.array(full % FRAGMENTS, pa.int32()), list_array(shingles[order].view(np.int64), counts[full])],
+                    [part.column("key").take(pa.array(full // FRAGMENTS)), pa.array(full % FRAGMENTS, pa.int32()), list_array(grams, counts[full])],
                     ["key", "fragment", "grams"],
                 )
 
     return run
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, fragment) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, cells: DataFrame, fragment) -> DataFrame:
     """The pairs (a, b, a_size, b_size) that are similar enough, by the sum of the
     overlaps counted in each fragment."""
-    pairs = keep(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    wanted = small_side(keep(wanted, "pair-texts"), 64)
-    segments = texts.join(wanted, "key").mapInArrow(_segments(fragment), "key binary, fragment int, grams array<bigint>")
-    segments = keep(segments.dropDuplicates(["key", "fragment"]), "segments")
-    left = segments.select(F.col("key").alias("a"), "fragment", F.col("grams").alias("a_grams"))
-    right = segments.select(F.col("key").alias("b"), "fragment", F.col("grams").alias("b_grams"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_grams", "b_grams")).alias("common"))
-    summed = partial.groupBy("a", "b", "a_size", "b_size").agg(F.sum("common").alias("common"))
+    pairs = small_side(keep(pairs, "proposed-pairs"), 128)
+    sided = cells.select(F.col("key").alias("a"), F.col("cells").alias("a_cells")).join(pairs, "a")
+    sided = small_side(keep(sided, "sided-pairs"), CELLS + 128)
+    sided = cells.select(F.col("key").alias("b"), F.col("cells").alias("b_cells")).join(sided, "b")
+    pairs = keep(sided.mapInArrow(_cells_fit, "a binary, b binary, a_size int, b_size int").distinct(), "pairs")
+
+    sides = pairs.select(F.col("a").alias("key"), "*").union(pairs.select(F.col("b").alias("key"), "*"))
+    wanted = small_side(keep(sides.select("key").distinct(), "pair-texts"), 64)
+    segments = texts.join(wanted, "key").mapInArrow(_segments(fragment), "key binary, fragment int, grams array<int>")
+    sent = keep(segments, "segments").join(small_side(sides, 128), "key")
+    side = [F.first(F.when(F.col("key") == F.col(c), F.col("grams")), ignorenulls=True).alias(f"{c}_grams") for c in ("a", "b")]
+    partial = sent.groupBy("a", "b", "a_size", "b_size", "fragment").agg(*side)
+    common = F.coalesce(F.array_size(F.array_intersect("a_grams", "b_grams")), F.lit(0))
+    summed = partial.groupBy("a", "b", "a_size", "b_size").agg(F.sum(common).alias("common"))
     return keep(summed.where(f"{FROM} * common >= {LEAST} * (a_size + b_size - common)").select("a", "b"), "similar")
 
 
@@ -196,9 +221,9 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     spark = docs.sparkSession
     source = docs.select("doc_id", text_key(F.col("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    profiles = keep(source.mapInArrow(_profile, f"doc_id {kind}, key binary, n_shingles bigint, piece int, counts array<bigint>"), "profiles")
+    profiles = keep(source.mapInArrow(_profile, f"doc_id {kind}, key binary, n_shingles bigint, cells binary, piece int, counts array<bigint>"), "profiles")
     rank, fragment = (spark.sparkContext.broadcast(x) for x in global_order(profiles))
-    texts = source.select("key", "text")
+    texts, cells = source.select("key", "text"), profiles.where("cells is not null").select("key", "cells")
 
     heads = texts.mapInArrow(_prefixes(rank), "gram bigint, place int, size int, key binary")
     member = "gram bigint, place int, size int, key binary, lead_place int, lead_size int, lead_key binary"
@@ -206,7 +231,7 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     led = blocks.where("key <> lead_key").where(_can_match("lead_place", "lead_size", "place", "size"))
     led = led.select(F.col("lead_key").alias("a"), F.col("key").alias("b"), F.col("lead_size").alias("a_size"), F.col("size").alias("b_size")).distinct()
-    links = _similar(led, texts, fragment)
+    links = _similar(led, texts, cells, fragment)
     groups = keep(components(links), "groups")
 
     rooted = blocks.join(groups.withColumnRenamed("node", "key"), "key", "left").select("gram", "place", "size", "key", F.coalesce("root", "key").alias("root"))
@@ -214,7 +239,7 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rooted = keep(rooted.join(mixed.select("gram"), "gram"), "mixed-blocks")
     across = rooted.alias("x").join(rooted.alias("y"), F.expr("x.gram = y.gram and x.root < y.root and " + _can_match("x.place", "x.size", "y.place", "y.size")))
     across = across.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.size").alias("a_size"), F.col("y.size").alias("b_size")).distinct()
-    late = _similar(across, texts, fragment)
+    late = _similar(across, texts, cells, fragment)
     if not late.isEmpty():
         groups = keep(components(links.union(late)), "groups")
     return profiles.where("piece is null").select("doc_id", "key", "n_shingles"), groups
