@@ -250,6 +250,23 @@ def _members(profiles: DataFrame, groups: DataFrame) -> DataFrame:
     return profiles.join(groups, profiles["key"] == groups["node"], "left").select("doc_id", "n_shingles", "key", F.coalesce("root", "key").alias("root"))
 
 
+def drop_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns: that of the
+    smallest ``doc_id``.  Documents without words all stay."""
+    profiles, groups = near_duplicates(docs)
+    rows = _members(profiles.where("n_shingles > 0"), groups).groupBy("root", "doc_id", "key").agg(F.count("*").alias("rows"))
+    first = rows.groupBy("root").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    stays = F.struct("doc_id", "key").eqNullSafe(F.col("first"))
+    extra = rows.join(first, "root").where(~stays | (F.col("rows") > 1)).select(F.col("doc_id").alias("extra_id"), F.col("key").alias("extra_key"), stays.alias("stays"))
+    extra = small_side(keep(extra, "extra-documents"), 64)
+
+    def same(side: DataFrame):
+        return docs["doc_id"].eqNullSafe(side["extra_id"]) & (text_key(docs["text"]) == side["extra_key"])
+
+    repeated = extra.where("stays")  # rows that stand several times in the table: one stays
+    return docs.join(extra, same(extra), "left_anti").union(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its n-gram set and the smallest doc_id of its group."""
     members = _members(*near_duplicates(read_table(spark, folder, "documents")))
