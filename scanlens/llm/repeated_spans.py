@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlens.llm.columnar import RangeHash, list_array, shared_rows, sliding_min, text_slices
-from scanlens.llm.tables import keep, read_table, small_side, text_key
+from scanlens.llm.tables import keep, read_table, text_key
 
 SPAN = 200
 #: Long enough that unrelated texts do not share an anchor by chance.
@@ -211,7 +211,7 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
         "anchor", "body", "one.*", (pieces > 1).alias("split"), F.pmod(F.xxhash64("anchor", F.pmod("body", pieces)), F.lit(shards)).alias("shard")
     )
     wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("shard", "anchor", "body", "split", "start", "strings")).alias("wanted"))
-    wanted = small_side(keep(wanted, "wanted-fragments"), 512)
+    wanted = keep(wanted, "wanted-fragments")
     distinct = texts.join(wanted, "key").dropDuplicates(["key"]).select("text", "wanted")
     shard_rows = distinct.mapInArrow(_cut, "shard bigint, anchor bigint, body bigint, split boolean, bytes binary")
     judged = shard_rows.groupBy("shard").applyInArrow(_sort_shard, "anchor bigint, body bigint, flags array<boolean>, hashes array<bigint>")
@@ -229,8 +229,8 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
     runs = repeats.join(result, ["anchor", "body"]).groupBy("key").agg(F.collect_list(F.struct("start", "strings", "flags")).alias("runs"))
 
     copied = texts.groupBy("key").agg(F.count("*").alias("rows"), F.first(F.octet_length("text")).alias("size")).where(f"rows > 1 and size >= {SPAN}")
-    copied = small_side(keep(copied.select("key", F.col("size").cast("bigint").alias("size")), "copied-texts"), 64)
-    runs = small_side(keep(runs.join(copied, "key", "left_anti"), "repeated-runs"), 1024)
+    copied = keep(copied.select("key", F.col("size").cast("bigint").alias("size")), "copied-texts")
+    runs = keep(runs.join(copied, "key", "left_anti"), "repeated-runs")
     partly = texts.join(runs, "key").mapInArrow(_remove, "key binary, n_removed bigint, n_spans bigint, kept binary")
     return partly.union(copied.select("key", "size", F.lit(1).cast("bigint"), F.lit(b"")))
 
