@@ -138,12 +138,13 @@ def list_array(values: np.ndarray, counts: np.ndarray, kind: pa.DataType | None
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
 
 
-def shared_rows(batches: Iterable[pa.RecordBatch], names: list[str], group: str, same: list[str]) -> Iterator[tuple[pa.Table, pa.Table]]:
+def shared_rows(batches: Iterable[pa.RecordBatch], names: list[str], group: str, same: list[str]) -> Iterator[tuple[pa.Table, pa.Table, np.ndarray]]:
     """From rows sorted by ``group``, those whose group has several rows.
 
     Neighbours of a group that agree in ``same`` count once.  Yields (rows, for
-    each of them the first row of its group).  Only one row is held between
-    batches, so a group may be of any size.
+    each of them the first row of its group, and False where the group surely has
+    just two rows).  Only one row is held between batches, so a group may be of any
+    size.
     """
     held, told = None, False
     for batch in batches:
@@ -169,4 +170,6 @@ def shared_rows(batches: Iterable[pa.RecordBatch], names: list[str], group: str,
             out[0] = False
         held = rows.slice(last, 1)
         if out.any():
-            yield rows.filter(pa.array(out)), rows.take(pa.array(np.repeat(starts, sizes)[out]))
+            many = sizes > 2
+            many[0] = many[-1] = True  # these may go on in other batches
+            yield rows.filter(pa.array(out)), rows.take(pa.array(np.repeat(starts, sizes)[out])), np.repeat(many, sizes)[out]

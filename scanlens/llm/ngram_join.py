@@ -141,10 +141,11 @@ def _prefixes(rank):
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by n-gram to the rows of n-grams that several texts share, each
-    with the first row of its n-gram as leader."""
-    for members, leaders in shared_rows(batches, ["gram", "place", "size", "key"], "gram", ["key"]):
+    with the first row of its n-gram as leader, and whether there may be more than two."""
+    for members, leaders, many in shared_rows(batches, ["gram", "place", "size", "key"], "gram", ["key"]):
         for name in ("place", "size", "key"):
             members = members.append_column(f"lead_{name}", leaders[name])
+        members = members.append_column("many", pa.array(many))
         yield from members.combine_chunks().to_batches()
 
 
@@ -226,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts, cells = source.select("key", "text"), profiles.where("cells is not null").select("key", "cells")
 
     heads = texts.mapInArrow(_prefixes(rank), "gram bigint, place int, size int, key binary")
-    member = "gram bigint, place int, size int, key binary, lead_place int, lead_size int, lead_key binary"
+    member = "gram bigint, place int, size int, key binary, lead_place int, lead_size int, lead_key binary, many boolean"
     blocks = keep(heads.repartition("gram").sortWithinPartitions("gram", "place", "key").mapInArrow(_blocks, member), "blocks")
 
     led = blocks.where("key <> lead_key").where(_can_match("lead_place", "lead_size", "place", "size"))
@@ -234,9 +235,13 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     links = _similar(led, texts, cells, fragment)
     groups = keep(components(links), "groups")
 
-    rooted = blocks.join(groups.withColumnRenamed("node", "key"), "key", "left").select("gram", "place", "size", "key", F.coalesce("root", "key").alias("root"))
-    mixed = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low <> high and n > 2")
-    rooted = keep(rooted.join(mixed.select("gram"), "gram"), "mixed-blocks")
+    # Two texts alone with an n-gram have been compared; larger circles may hide links
+    # between texts that their leaders did not bring together.
+    roots = small_side(groups, 128).withColumnRenamed("node", "key")
+    rooted = blocks.where("many").join(roots, "key", "left").select("gram", "place", "size", "key", F.coalesce("root", "key").alias("root"))
+    mixed = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    mixed = small_side(keep(mixed.select("gram"), "mixed-grams"), 32)
+    rooted = keep(rooted.join(mixed, "gram"), "mixed-blocks")
     across = rooted.alias("x").join(rooted.alias("y"), F.expr("x.gram = y.gram and x.root < y.root and " + _can_match("x.place", "x.size", "y.place", "y.size")))
     across = across.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.size").alias("a_size"), F.col("y.size").alias("b_size")).distinct()
     late = _similar(across, texts, cells, fragment)

@@ -65,7 +65,7 @@ def _fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, _ in shared_rows(batches, ["anchor", "body", "key", "start", "strings"], "anchor", ["key", "start"]):
+    for rows, _, _ in shared_rows(batches, ["anchor", "body", "key", "start", "strings"], "anchor", ["key", "start"]):
         yield from rows.combine_chunks().to_batches()
 
 
