@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = 0xD6E8FEB86659FD93
-SLICE_BYTES = 4 << 20
+#: Text handled at a time; the arrays of a slice take some 50 times as much.
+SLICE_BYTES = 1_000_000
 
 
 def _byte_table(keep) -> np.ndarray:
@@ -58,7 +59,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(33))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     inverse = pow(_BASE, -1, 1 << 64)

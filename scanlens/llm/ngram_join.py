@@ -121,6 +121,8 @@ def _prefixes(rank):
                 fresh = np.array([not (k in seen or seen.add(k)) for k in part.column("key").to_pylist()])
                 own = fresh[text]
                 text, shingles = text[own], shingles[own]
+                if not len(text):
+                    continue
                 sizes = np.bincount(text, minlength=part.num_rows)
                 place = (text.astype(np.uint64) << np.uint64(51)) | (ranks[_buckets(shingles)].astype(np.uint64) << np.uint64(51 - BUCKET_BITS))
                 place |= (shingles << np.uint64(BUCKET_BITS)) >> np.uint64(13 + BUCKET_BITS)
@@ -128,7 +130,7 @@ def _prefixes(rank):
                 place, starts = place[order], np.cumsum(sizes) - sizes
                 at = np.arange(len(text)) - np.repeat(starts, sizes)
                 keep_first = sizes - (LEAST * sizes + FROM - 1) // FROM + 1
-                last = place[np.minimum(starts + keep_first - 1, max(0, len(place) - 1))] if len(place) else place
+                last = place[np.minimum(starts + keep_first, len(place)) - 1]
                 head = place <= np.repeat(last, sizes)  # with all that tie with the last one
                 rows = text[order][head]
                 yield pa.RecordBatch.from_arrays(
