@@ -12,6 +12,8 @@ computes each round once.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +27,17 @@ def request_parents(scans: DataFrame) -> DataFrame:
     return scans.groupBy("request_id").agg(F.min("parent_request_id").alias("parent_id"))
 
 
-def request_chain_roots(scans: DataFrame, max_rounds: int = 64) -> DataFrame:
+def request_chain_roots(scans: DataFrame) -> DataFrame:
     """Root and depth of every request's chain.
 
     The root is the first id reached that has no parent or is not a request of
     the log; ``root_in_log`` tells which.  Requests on or leading into a cycle
-    get NULL root and depth.
+    get NULL root and depth.  Repeated deliveries change nothing, so the raw log
+    will do.
     """
     spark = scans.sparkSession
     work = new_work_dir(spark, "chain-roots")
-    rounds = iter(range(max_rounds + 2))
+    rounds = count()
 
     def materialise(df: DataFrame) -> DataFrame:
         path = f"{work}/round-{next(rounds):03d}"
@@ -60,9 +63,7 @@ def request_chain_roots(scans: DataFrame, max_rounds: int = 64) -> DataFrame:
     resolved_parts = [state.where(F.col("done"))]
     pending = state.where(~F.col("done"))
     open_count = pending.count()
-    for _ in range(max_rounds):
-        if open_count == 0:
-            break
+    while open_count:
         known = pending
         for part in resolved_parts:
             known = known.unionByName(part)

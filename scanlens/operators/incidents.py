@@ -47,7 +47,7 @@ def severity(cfg: Settings = DEFAULT) -> Column:
 def incident_list(scans: DataFrame, as_of: datetime, n: int = 20, cfg: Settings = DEFAULT) -> DataFrame:
     """The newest flagged scans as dashboard incidents.  Ids number the list,
     newest first, under the year of ``as_of``."""
-    rows = scans.where(flagged()).select(
+    rows = scans.where(F.col("flagged")).select(
         "scan_id",
         "usage_time",
         severity(cfg).alias("severity"),
@@ -76,17 +76,17 @@ def incident_summary(incidents: DataFrame) -> DataFrame:
 
 
 def stored_incident_id() -> Column:
-    """Stable store id of a scan's incident: ``AI-<year>-`` and 16 hex digits of
+    """Stable store id of a scan's incident: ``AI-<year>-`` and 32 hex digits of
     the SHA-256 of its ``scan_id``."""
     year = F.year(utc_date("usage_time"))
-    return F.concat(F.lit("AI-"), year.cast("string"), F.lit("-"), F.substring(F.sha2("scan_id", 256), 1, 16))
+    return F.concat(F.lit("AI-"), year.cast("string"), F.lit("-"), F.substring(F.sha2("scan_id", 256), 1, 32))
 
 
 def open_incidents(scans: DataFrame, store: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """One new incident per flagged scan whose ``scan_id`` is not in the store,
     with the store's defaults: status OPEN, owner SOC_TEAM."""
     known = store.select("scan_id").where(F.col("scan_id").isNotNull())
-    new = scans.where(flagged()).join(known, "scan_id", "left_anti")
+    new = scans.where(F.col("flagged")).join(known, "scan_id", "left_anti")
     return new.select(
         "scan_id",
         stored_incident_id().alias("incident_id"),

@@ -2,9 +2,8 @@
 
 The watermark after a load is the greatest ``usage_time`` landed by earlier
 loads, minus the allowed delay.  Its running maximum over loads is computed in
-two levels so no step is a single-partition window over every load: a window
-per landing day gives the running maximum inside the day, and a running
-maximum over one row per day carries the earlier days in.
+three levels, so no window holds more than the loads of one minute, the minutes of
+one day, or the days: each level carries in the maximum of what came before.
 """
 
 from __future__ import annotations
@@ -21,17 +20,21 @@ def late_arrivals(scans: DataFrame, delay_minutes: int = 10) -> DataFrame:
 
     ``scans`` carries each scan once, at its earliest ``loaded_at``.
     """
-    loads = scans.groupBy("loaded_at").agg(F.max("usage_time").alias("load_max")).withColumn(
-        "load_day", utc_date("loaded_at")
+    loads = scans.groupBy("loaded_at").agg(F.max("usage_time").alias("load_max"))
+    loads = loads.withColumn("load_minute", F.date_trunc("minute", "loaded_at")).withColumn("load_day", utc_date("loaded_at"))
+    minutes = loads.groupBy("load_day", "load_minute").agg(F.max("load_max").alias("minute_max"))
+    days = minutes.groupBy("load_day").agg(F.max("minute_max").alias("day_max"))
+
+    def before(period: str, *within: str):
+        return Window.partitionBy(*within).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+
+    days = days.select("load_day", F.max("day_max").over(before("load_day")).alias("prior_days"))
+    minutes = minutes.withColumn("prior_minutes", F.max("minute_max").over(before("load_minute", "load_day"))).join(days, "load_day")
+    loads = loads.withColumn("prior_loads", F.max("load_max").over(before("loaded_at", "load_minute"))).join(
+        minutes.select("load_minute", F.greatest("prior_minutes", "prior_days").alias("prior")), "load_minute"
     )
-    within_day = Window.partitionBy("load_day").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    loads = loads.withColumn("prior_in_day", F.max("load_max").over(within_day))
-    days = loads.groupBy("load_day").agg(F.max("load_max").alias("day_max"))
-    before_day = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("prior_days", F.max("day_max").over(before_day)).select("load_day", "prior_days")
-    marks = loads.join(days, "load_day").select(
-        "loaded_at",
-        (F.greatest("prior_in_day", "prior_days") - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"),
+    marks = loads.select(
+        "loaded_at", (F.greatest("prior_loads", "prior") - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark")
     )
     late = scans.select("scan_id", "usage_time", "loaded_at").join(marks, "loaded_at").where(
         F.col("usage_time") < F.col("watermark")

@@ -62,7 +62,7 @@ def flagged_scans(scans: DataFrame, as_of: datetime, days: int = 7) -> DataFrame
     """Flagged scans of the period, newest first."""
     return (
         last(scans, as_of, days)
-        .where(flagged())
+        .where(F.col("flagged"))
         .select("scan_id", "user_name", "source", "request_id", "usage_time", "tokens", "credits", "tool_results")
         .orderBy(*newest_first())
     )
@@ -72,7 +72,7 @@ def privileged_flags(scans: DataFrame, as_of: datetime, days: int = 7, cfg: Sett
     """Flagged scans under privileged roles, newest first."""
     return (
         last(scans, as_of, days)
-        .where(flagged() & privileged(cfg=cfg))
+        .where(F.col("flagged") & F.col("role_name").isin(*cfg.privileged_roles))
         .select("scan_id", "user_name", "role_name", "source", "usage_time", "request_id", "credits", "tool_results")
         .orderBy(*newest_first())
     )
@@ -82,7 +82,7 @@ def off_hours_flags(scans: DataFrame, as_of: datetime, days: int = 7, cfg: Setti
     """Flagged scans outside business hours, newest first, with their UTC hour."""
     return (
         last(scans, as_of, days)
-        .where(flagged() & off_hours(cfg=cfg))
+        .where(F.col("flagged") & off_hours(cfg=cfg))
         .select(
             "scan_id",
             "user_name",
@@ -141,7 +141,7 @@ def activity_feed(scans: DataFrame, n: int = 25, cfg: Settings = DEFAULT) -> Dat
 
 def incident_timeline(scans: DataFrame, n: int = 12, cfg: Settings = DEFAULT) -> DataFrame:
     """The newest flagged scans as a timeline with business-hours context."""
-    rows = scans.where(flagged()).select(
+    rows = scans.where(F.col("flagged")).select(
         "scan_id",
         "usage_time",
         utc_date("usage_time").cast("string").alias("scan_date"),

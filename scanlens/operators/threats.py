@@ -91,7 +91,7 @@ def technique_detections(scans: DataFrame, as_of: datetime, days: int = 7, cfg:
 def technique_detections_by_tool(scans: DataFrame, as_of: datetime, days: int = 7, cfg: Settings = DEFAULT) -> DataFrame:
     """Notebook counts: prompt injection counts the tool results of flagged
     scans instead of the scans themselves."""
-    all_items = F.coalesce(F.size("tool_results"), F.lit(0))
+    all_items = F.coalesce(F.array_size("tool_results"), F.lit(0))
     flagged_items = F.when(flagged(), all_items).otherwise(0)
     ind = _items(_indirect)
     ext = _items(lambda x: _indirect(x) & _external(x, cfg))

@@ -249,7 +249,7 @@ def headline_kpis(scans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
 def flags_by_hour_of_day(scans: DataFrame) -> DataFrame:
     """Flagged scans per UTC hour of day; hours without a flag are absent."""
     return (
-        scans.where(flagged())
+        scans.where(F.col("flagged"))
         .groupBy(utc_hour("usage_time").alias("hour_of_day"))
         .agg(F.count("*").alias("flags"))
         .orderBy("hour_of_day")
@@ -292,7 +292,7 @@ def top_cost_users(scans: DataFrame, n: int = 10) -> DataFrame:
 def containment_candidates(scans: DataFrame, n: int = 5) -> DataFrame:
     """The users flagged most recently, the data behind a kill switch."""
     agg = (
-        scans.where(flagged() & F.col("user_name").isNotNull())
+        scans.where(F.col("flagged") & F.col("user_name").isNotNull())
         .groupBy("user_name")
         .agg(F.max("usage_time").alias("last_flagged_at"), F.count("*").alias("flags"))
     )

@@ -38,23 +38,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-LANDED_TABLE = "scans"
-
-
 def scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per scan of the folder's scan log.
 
-    When the folder also holds the canonical table landed by
-    ``streaming.landing`` (``<data_dir>/scans``), that table is read instead:
-    it is already one row per scan, and period filters prune its date
-    partitions.  Otherwise the raw log is read and deduplicated.
-    """
-    from scanlens.sources.scan_log import read_canonical
-    from scanlens.streaming.landing import read_table
-
-    landed = read_table(spark, f"{data_dir.rstrip('/')}/{LANDED_TABLE}")
-    if landed is not None and "usage_date" in landed.columns:
-        return read_canonical(spark, f"{data_dir.rstrip('/')}/{LANDED_TABLE}")
+    Reports over the canonical table that ``streaming.landing`` keeps apply the
+    operators to ``sources.scan_log.read_canonical`` instead."""
     return load_scans(spark, table_path(data_dir, "scan_log"))
 
 
@@ -352,8 +340,14 @@ def incident_summary(spark, data_dir, as_of=REPORT_AS_OF):
     return incidents.incident_summary(incidents.incident_list(scans(spark, data_dir), as_of))
 
 
-def merge_incident_updates(spark, data_dir):
-    return incidents.merge_incident_updates(read_incidents(spark, data_dir), read_incident_updates(spark, data_dir))
+def merge_incident_updates(spark, data_dir, folder: str | None = None):
+    """Apply the updates to the incident store, written below ``folder``."""
+    from scanlens.session import new_work_dir
+    from scanlens.sources.stores import merge_updates
+
+    folder = folder or new_work_dir(spark, "merged-incidents")
+    merged = merge_updates(spark, read_incidents(spark, data_dir), read_incident_updates(spark, data_dir), folder)
+    return merged.select("incident_id", "status", "owner", "resolved_by", "last_updated_at", "updates_applied")
 
 
 def incident_backlog(spark, data_dir):
@@ -364,12 +358,12 @@ def incident_backlog(spark, data_dir):
 
 
 def request_chain_roots(spark, data_dir):
-    return chains.request_chain_roots(scans(spark, data_dir))
+    return chains.request_chain_roots(read_scan_log(spark, table_path(data_dir, "scan_log")))
 
 
 def chain_depth_profile(spark, data_dir):
     s = scans(spark, data_dir)
-    return chains.chain_depth_profile(s, chains.request_chain_roots(s))
+    return chains.chain_depth_profile(s, request_chain_roots(spark, data_dir))
 
 
 def user_hour_heatmap(spark, data_dir):
@@ -389,18 +383,22 @@ def ingest_scan_log(spark, data_dir, stream: bool = True):
     source = table_path(data_dir, "scan_log")
     table, quarantine = f"{work}/scans", f"{work}/quarantine"
     if stream:
-        landing.stream_scan_log(
-            spark, data_dir, table, quarantine, f"{work}/checkpoint", file_glob="scan_log.parquet"
-        )
+        landing.stream_scan_log(spark, source, table, quarantine, f"{work}/checkpoint")
     else:
         landing.land_scan_log(spark, source, table, quarantine)
     return landing.read_landed(spark, table)
 
 
-def ingest_scan_feed(spark, data_dir):
+def ingest_scan_feed(spark, data_dir, table: str | None = None):
+    """Append the feed's scans to the canonical ``table`` (a fresh one by default) and
+    return them as decoded."""
+    from scanlens.session import new_work_dir
     from scanlens.sources.scan_feed import decode_feed
+    from scanlens.streaming.landing import land_feed
 
-    return decode_feed(read_feed(spark, data_dir))
+    decoded = decode_feed(read_feed(spark, data_dir))
+    land_feed(decoded, table or f"{new_work_dir(spark, 'feed')}/scans")
+    return decoded
 
 
 def bad_feed_rows(spark, data_dir):
@@ -424,18 +422,23 @@ def normalize_scans(spark, data_dir):
     return log.unionByName(feed)
 
 
-def open_incidents(spark, data_dir):
-    """Open incidents for flagged scans not yet in a copy of the store, append
-    them, and return the appended rows as written."""
+def open_incidents(spark, data_dir, store: str | None = None):
+    """Open incidents for flagged scans that the store lacks, append them, and return
+    the appended rows.
+
+    ``store`` is the folder of the incident store, which the folder's incidents found
+    when it is new; a second run on it appends nothing.  Without it, each run starts
+    a store of its own."""
     from scanlens.session import new_work_dir
     from scanlens.sources.stores import append_incidents
+    from scanlens.streaming.landing import read_table
 
     work = new_work_dir(spark, "incidents")
-    store, batch = f"{work}/store", f"{work}/appended"
-    read_incidents(spark, data_dir).write.parquet(store)
-    new = incidents.open_incidents(scans(spark, data_dir), spark.read.parquet(store))
-    new.write.parquet(batch)
-    appended = spark.read.parquet(batch)
+    store = store or f"{work}/store"
+    if read_table(spark, store) is None:
+        read_incidents(spark, data_dir).write.parquet(store)
+    incidents.open_incidents(scans(spark, data_dir), spark.read.parquet(store)).write.parquet(f"{work}/appended")
+    appended = spark.read.parquet(f"{work}/appended")
     append_incidents(appended, store)
     return appended
 
@@ -461,9 +464,7 @@ def _refresh(spark, data_dir, summary):
     from scanlens.session import new_work_dir
     from scanlens.streaming.refresh import run_refresh
 
-    return run_refresh(
-        spark, data_dir, new_work_dir(spark, "refresh"), file_glob="scan_log.parquet", summaries=(summary,)
-    )
+    return run_refresh(spark, table_path(data_dir, "scan_log"), new_work_dir(spark, "refresh"), summaries=(summary,))
 
 
 def hourly_summary_refresh(spark, data_dir, as_of=REPORT_AS_OF):
@@ -537,10 +538,14 @@ def export_scans_csv(spark, data_dir, as_of=REPORT_AS_OF, days: int = 3):
     return stores.read_exported_csv(spark, f"{work}/csv")
 
 
-def late_arrivals(spark, data_dir):
+def late_arrivals(spark, data_dir, table: str | None = None):
+    """Write the late scans to ``table``, for a batch replay, and return them."""
     from scanlens.operators.lateness import late_arrivals as late
+    from scanlens.session import new_work_dir
 
-    return late(scans(spark, data_dir))
+    table = table or f"{new_work_dir(spark, 'late')}/late_scans"
+    late(scans(spark, data_dir)).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 def dashboard_metrics(spark, data_dir, as_of=REPORT_AS_OF, days: int = REPORT_DAYS, sources=None):

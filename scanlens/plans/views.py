@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.operators import compliance, threats, usage, behavior, listings
+from scanlens.operators import compliance, risk, threats, usage, behavior
 
 VIEW_NAMES = (
     "scans",
@@ -22,18 +22,20 @@ VIEW_NAMES = (
     "user_risk_scores",
     "daily_compliance",
     "threat_detections",
+    "enterprise_risk",
 )
 
 
 def register_views(scans: DataFrame, as_of: datetime) -> list[str]:
     """Register the views and return their names."""
     views = {
-        "scans": scans.select(*listings.SCAN_COLUMNS),
+        "scans": scans,
         "scan_tool_results": usage.tool_results(scans),
         "hourly_usage_summary": usage.hourly_summary(scans, as_of),
         "user_risk_scores": behavior.user_risk_scores(scans, as_of),
         "daily_compliance": compliance.daily_compliance(scans, as_of),
         "threat_detections": threats.technique_detections(scans, as_of),
+        "enterprise_risk": risk.enterprise_risk(scans, as_of),
     }
     for name in VIEW_NAMES:
         views[name].createOrReplaceTempView(name)

@@ -22,8 +22,25 @@ FLAG_TRUE = ("true", "True", "1")
 FLAG_FALSE = ("false", "False", "0")
 
 
+#: White space that JSON allows around a value.
+JSON_SPACE = " \t\r\n"
+#: Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(JSON_SPACE))
+
+
 def _blank(text: Column) -> Column:
-    return text.isNull() | (F.trim(text) == "")
+    return text.isNull() | (_trimmed(text) == "")
+
+
+def _only(text: Column, kind: str) -> Column:
+    """The text as one JSON value of ``kind``; NULL if it is not, or if more follows.
+    It is read as the sole item of an array, which no trailing text survives."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", STRICT)
+    return F.when(F.array_size(items) == 1, F.get(items, 0))
 
 
 def _as_long(text: Column) -> Column:
@@ -34,7 +51,7 @@ def _as_long(text: Column) -> Column:
 
 
 def _object(text: Column) -> Column:
-    return F.from_json(text, "map<string,string>")
+    return _only(text, "map<string,string>")
 
 
 def decode_token_detail(text: Column) -> Column:
@@ -47,10 +64,10 @@ def decode_token_detail(text: Column) -> Column:
 
 def raw_result_items(text: Column) -> Column:
     """Raw JSON text of each item; NULL when the text is blank or unreadable."""
-    trimmed = F.trim(text)
+    trimmed = _trimmed(text)
     return (
         F.when(_blank(text), F.lit(None))
-        .when(trimmed.startswith("["), F.from_json(text, "array<string>"))
+        .when(trimmed.startswith("["), _only(text, "array<string>"))
         .when(trimmed.startswith("{") & _object(text).isNotNull(), F.array(trimmed))
     )
 

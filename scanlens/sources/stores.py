@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlens.operators.incidents import STORE_COLUMNS, as_store_rows
-from scanlens.schema import COMPLIANCE_SNAPSHOTS, SCAN_LOG
+from scanlens.operators.incidents import STORE_COLUMNS, apply_incident_updates, as_store_rows, unknown_updates
+from scanlens.schema import COMPLIANCE_SNAPSHOTS, CREDIT_DETAIL, SCAN_LOG, TOKEN_DETAIL, TOOL_RESULTS
 from scanlens.streaming.landing import write_partitions
 
 SNAPSHOT_COLUMNS = tuple(f.name for f in COMPLIANCE_SNAPSHOTS.fields)
@@ -56,6 +56,8 @@ CSV_OPTIONS = {
     "quote": '"',
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 EXPORT_COLUMNS = (
@@ -130,3 +132,19 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
         .schema(export_schema())
         .csv(path)
     )
+
+
+def restore_scans(spark: SparkSession, path: str) -> DataFrame:
+    """The scans of an export, with their nested values as they were."""
+    nested = {"token_detail": TOKEN_DETAIL, "credit_detail": CREDIT_DETAIL, "tool_results": TOOL_RESULTS}
+    return read_exported_csv(spark, path).withColumns({name: F.from_json(name, kind) for name, kind in nested.items()})
+
+
+def merge_updates(spark: SparkSession, incidents: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
+    """Write the incidents with their updates applied to ``folder/store``, and updates
+    that name no known incident to ``folder/unknown_updates``; returns the store.
+
+    Both are replaced whole, so merging the same updates again changes nothing."""
+    apply_incident_updates(incidents, updates).write.mode("overwrite").parquet(f"{folder}/store")
+    unknown_updates(incidents, updates).write.mode("overwrite").parquet(f"{folder}/unknown_updates")
+    return spark.read.parquet(f"{folder}/store")

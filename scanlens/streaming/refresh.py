@@ -25,7 +25,7 @@ from scanlens.config import DEFAULT, Settings
 from scanlens.functions import count_true, flagged, micros, off_hours, utc_date, utc_minute_bucket, weekend
 from scanlens.functions.calendar import MICROS_PER_MINUTE
 from scanlens.operators import alerts, behavior, usage
-from scanlens.streaming.landing import read_table, stream_scan_log, write_partitions
+from scanlens.streaming.landing import no_scans, read_table, stream_scan_log, write_partitions
 
 
 def _write_partial(df: DataFrame, batch_id: int, path: str, day_col: str | None = None) -> None:
@@ -45,12 +45,13 @@ def hourly_consumer(path: str, summary_path: str | None = None):
     partials and replace their own ``scan_date`` partitions, so a late row
     revises its hour."""
     def consume(landed: DataFrame, batch_id: int) -> None:
-        counters = usage.hourly_counters(landed).withColumn("scan_date", utc_date("scan_hour"))
-        _write_partial(counters, batch_id, path, "scan_date")
+        _write_partial(_hourly_partials(landed), batch_id, path, "scan_date")
         if summary_path is None:
             return
         spark = landed.sparkSession
         dates = [r[0] for r in landed.select(utc_date("usage_time")).distinct().collect()]
+        if not dates:
+            return
         parts = spark.read.parquet(path).where(F.col("scan_date").isin(*dates))
         merged = parts.groupBy("scan_hour", "source", "role_name").agg(
             F.sum("scan_count").alias("scan_count"),
@@ -64,10 +65,20 @@ def hourly_consumer(path: str, summary_path: str | None = None):
     return consume
 
 
+def _partials(spark: SparkSession, path: str, of_scans) -> DataFrame:
+    """A table of partials; before any batch, what ``of_scans`` makes of no scans."""
+    parts = read_table(spark, path)
+    return of_scans(no_scans(spark)) if parts is None else parts
+
+
+def _hourly_partials(scans: DataFrame) -> DataFrame:
+    return usage.hourly_counters(scans).withColumn("scan_date", utc_date("scan_hour"))
+
+
 def read_hourly_summary(spark: SparkSession, path: str, as_of: datetime, days: int = 30) -> DataFrame:
     """The hourly summary of ``[as_of - days, as_of)`` from the stored partials."""
     start = as_of - timedelta(days=days)
-    parts = spark.read.parquet(path).where(
+    parts = _partials(spark, path, _hourly_partials).where(
         F.col("scan_date").between(start.date(), as_of.date())
         & (F.col("scan_hour") >= F.lit(start)) & (F.col("scan_hour") < F.lit(as_of))
     )
@@ -84,8 +95,8 @@ def read_hourly_summary(spark: SparkSession, path: str, as_of: datetime, days: i
 
 
 def user_risk_partials(scans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """Additive counters per (user, ten-minute bucket, role)."""
-    return scans.groupBy("user_name", utc_minute_bucket("usage_time", 10).alias("bucket"), "role_name").agg(
+    """Additive counters per (user, ten-minute bucket, role), and the bucket's date."""
+    counters = scans.groupBy("user_name", utc_minute_bucket("usage_time", 10).alias("bucket"), "role_name").agg(
         F.count("*").alias("scan_count"),
         F.sum("credits").alias("total_credits"),
         F.sum("tokens").alias("total_tokens"),
@@ -94,35 +105,58 @@ def user_risk_partials(scans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
         count_true(weekend()).alias("weekend_count"),
         F.max("usage_time").alias("last_seen"),
     )
+    return counters.withColumn("bucket_date", utc_date("bucket"))
+
+
+def _time_reached(landed: DataFrame, batch_id: int, marks_path: str) -> tuple[int | None, int | None]:
+    """How far event time had come before a batch and after it, in microseconds.
+
+    A scan counts no later than it was loaded, so clocks that run ahead don't move
+    the mark.  Each batch keeps its own mark, so nobody rereads the history and a
+    replayed batch sees the same times."""
+    spark = landed.sparkSession
+    latest = landed.agg(F.max(F.least(micros("usage_time"), micros("loaded_at")))).first()[0]
+    earlier = read_table(spark, marks_path)
+    before = None if earlier is None else earlier.where(F.col("ingest_batch") < batch_id).agg(F.max("max_us")).first()[0]
+    if latest is not None:
+        _write_partial(spark.range(1).select(F.lit(int(latest)).alias("max_us")), batch_id, marks_path)
+    return before, max((t for t in (before, latest) if t is not None), default=None)
 
 
 def user_risk_consumer(path: str, scores_path: str | None = None, cfg: Settings = DEFAULT):
-    """Keep user-risk partials, and (with ``scores_path``) a score table keyed on
-    user, rescored after every batch at the end of the latest ten-minute bucket
-    seen; the table holds one row per user and is replaced whole."""
+    """Keep user-risk partials, and (with ``scores_path``) the scores of every user at
+    the end of the ten-minute bucket that event time has reached.  Each batch writes
+    scores of its own, so readers always find the last complete ones."""
     def consume(landed: DataFrame, batch_id: int) -> None:
-        partials = user_risk_partials(landed, cfg).withColumn("bucket_date", utc_date("bucket"))
-        _write_partial(partials, batch_id, path, "bucket_date")
+        _write_partial(user_risk_partials(landed, cfg), batch_id, path, "bucket_date")
         if scores_path is None:
             return
-        spark = landed.sparkSession
-        latest = spark.read.parquet(path).agg(F.max("bucket")).first()[0]
-        if latest is None:
+        reached = _time_reached(landed, batch_id, f"{scores_path}_marks")[1]
+        if reached is None:
             return
-        as_of = latest.replace(tzinfo=timezone.utc) if latest.tzinfo is None else latest
-        as_of = as_of.astimezone(timezone.utc) + timedelta(minutes=10)
-        scores = read_user_risk(spark, path, as_of).withColumn("as_of", F.lit(as_of).cast("timestamp"))
-        scores.write.mode("overwrite").parquet(scores_path)
+        step = 10 * MICROS_PER_MINUTE
+        as_of = datetime.fromtimestamp((reached // step + 1) * step / 1e6, tz=timezone.utc)
+        scores = read_user_risk(landed.sparkSession, path, as_of).withColumn("as_of", F.lit(as_of).cast("timestamp"))
+        _write_partial(scores, batch_id, scores_path)
 
     return consume
 
 
+def read_latest_scores(spark: SparkSession, scores_path: str) -> DataFrame | None:
+    """The scores written by the last batch, one row per user; None before any."""
+    scores = read_table(spark, scores_path)
+    if scores is None:
+        return None
+    last = scores.agg(F.max("ingest_batch")).first()[0]
+    return scores.where(F.col("ingest_batch") == last).drop("ingest_batch")
+
+
 def read_user_risk(spark: SparkSession, path: str, as_of: datetime, days: int = 7) -> DataFrame:
     """Seven-day user risk scores at ``as_of`` from the stored partials; the
     ten-minute buckets tile the period exactly when ``as_of`` is on a ten-minute
     boundary."""
     start = as_of - timedelta(days=days)
-    parts = spark.read.parquet(path).where(
+    parts = _partials(spark, path, user_risk_partials).where(
         F.col("bucket_date").between(start.date(), as_of.date())
         & (F.col("bucket") >= F.lit(start)) & (F.col("bucket") < F.lit(as_of))
     )
@@ -142,44 +176,43 @@ def read_user_risk(spark: SparkSession, path: str, as_of: datetime, days: int =
 # Alert outbox
 
 
+_REACH_DAYS = 8  # velocity baselines reach seven days ahead, into an eighth date
+
+
 def alert_consumer(minutes_path: str, buckets_path: str, outbox_path: str, cfg: Settings = DEFAULT):
-    """Keep the alert partials and re-evaluate the ticks the batch can change:
-    from the batch's earliest scan to eight days after its latest (velocity
-    baselines reach seven days ahead)."""
+    """Keep the alert partials and re-evaluate the dates a batch can change: those of
+    its scans and the eight after each.  Every such date is replaced, with a row
+    without a rule in it, so a firing that later rows withdraw goes away."""
     def consume(landed: DataFrame, batch_id: int) -> None:
         spark = landed.sparkSession
         day = 24 * 60
-        minutes_day = alerts.minute_counters(landed, cfg).withColumn("day", F.floor(F.col("minute") / day))
-        buckets_day = alerts.user_bucket_counts(landed).withColumn("day", F.floor(F.col("bucket") / 144))
-        _write_partial(minutes_day, batch_id, minutes_path, "day")
-        _write_partial(buckets_day, batch_id, buckets_path, "day")
-        lo_hi = landed.agg(F.min(micros("usage_time")), F.max(micros("usage_time"))).first()
-        if lo_hi[0] is None:
+        minutes = alerts.minute_counters(landed, cfg).withColumn("day", F.floor(F.col("minute") / day))
+        buckets = alerts.user_bucket_counts(landed).withColumn("day", F.floor(F.col("bucket") / 144))
+        _write_partial(minutes, batch_id, minutes_path, "day")
+        _write_partial(buckets, batch_id, buckets_path, "day")
+        touched = [r[0] for r in landed.select(F.floor(micros("usage_time") / (day * MICROS_PER_MINUTE))).distinct().collect()]
+        if not touched:
             return
-        lo_min = lo_hi[0] // MICROS_PER_MINUTE // day * day
-        hi_min = (lo_hi[1] // MICROS_PER_MINUTE // day + 9) * day
-        days = F.col("day").between((lo_min - 8 * day) // day, hi_min // day)
-        minutes = spark.read.parquet(minutes_path).where(
-            days & (F.col("minute") >= lo_min - 8 * day) & (F.col("minute") < hi_min)
-        ).drop("day")
-        buckets = spark.read.parquet(buckets_path).where(
-            days & (F.col("bucket") >= (lo_min - 8 * day) // 10) & (F.col("bucket") < hi_min // 10)
-        ).drop("day")
-        firings = alerts.all_firings(minutes, buckets, cfg).where(
-            (F.col("tick") >= F.timestamp_micros(F.lit(lo_min * MICROS_PER_MINUTE)))
-            & (F.col("tick") < F.timestamp_micros(F.lit(hi_min * MICROS_PER_MINUTE)))
-        )
-        outbox = alerts.alert_outbox(firings).withColumn("tick_date", utc_date("tick"))
-        write_partitions(outbox, outbox_path, ["tick_date"])
+        changed = {d + i for d in touched for i in range(_REACH_DAYS + 1)}
+        needed = sorted({d - i for d in changed for i in range(_REACH_DAYS + 1)})
+        minutes = spark.read.parquet(minutes_path).where(F.col("day").isin(*needed)).drop("day")
+        buckets = spark.read.parquet(buckets_path).where(F.col("day").isin(*needed)).drop("day")
+        firings = alerts.alert_outbox(alerts.all_firings(minutes, buckets, cfg)).withColumn("tick_date", utc_date("tick"))
+        dates = F.explode(F.array(*[F.date_from_unix_date(F.lit(d).cast("int")) for d in sorted(changed)]))
+        marks = spark.range(1).select(dates.alias("tick_date"))
+        firings = marks.join(firings, "tick_date", "left").unionByName(marks, allowMissingColumns=True)
+        write_partitions(firings, outbox_path, ["tick_date"])
 
     return consume
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     """The alert outbox, one row per (rule, tick)."""
-    table = read_table(spark, path)
+    def of_nothing(scans: DataFrame) -> DataFrame:
+        return alerts.alert_outbox(alerts.all_firings(alerts.minute_counters(scans), alerts.user_bucket_counts(scans)))
+
     columns = ("rule", "tick", "severity", "recipients", "observed", "threshold", "subject")
-    return table.select(*columns).orderBy("rule", "tick")
+    return _partials(spark, path, of_nothing).where("rule is not null").select(*columns).orderBy("rule", "tick")
 
 
 SUMMARIES = ("hourly", "user_risk", "alerts")
@@ -223,7 +256,7 @@ def run_refresh(spark: SparkSession, source: str, work: str, max_files_per_trigg
 def snapshot_consumer(table: str, marks_path: str, store_path: str, delay_minutes: int = 10,
                       cfg: Settings = DEFAULT):
     """Write the snapshot of each week ending Monday 06:00 UTC once the stream's
-    watermark (latest event time seen, minus ``delay_minutes``) has passed the
+    watermark (the event time reached, minus ``delay_minutes``) has passed the
     week's end, and rewrite a closed week when late rows land in it.
 
     The latest event time of every batch is kept in its own partition of
@@ -239,23 +272,18 @@ def snapshot_consumer(table: str, marks_path: str, store_path: str, delay_minute
 
     def consume(landed: DataFrame, batch_id: int) -> None:
         spark = landed.sparkSession
-        span = landed.agg(F.min(micros("usage_time")), F.max(micros("usage_time"))).first()
-        if span[0] is None:
+        before, reached = _time_reached(landed, batch_id, marks_path)
+        if reached is None:
             return
-        earlier = read_table(spark, marks_path)
-        before = None
-        if earlier is not None:
-            before = earlier.where(F.col("ingest_batch") < batch_id).agg(F.max("max_us")).first()[0]
-        _write_partial(spark.createDataFrame([(int(span[1]),)], "max_us bigint"), batch_id, marks_path)
         old_mark = None if before is None else before - delay_minutes * MICROS_PER_MINUTE
-        new_mark = max(span[1], before or span[1]) - delay_minutes * MICROS_PER_MINUTE
+        new_mark = reached - delay_minutes * MICROS_PER_MINUTE
         touched = set(
             r[0] for r in landed.select(
                 ((F.floor((micros("usage_time") - WEEK_ANCHOR_MICROS) / WEEK_MICROS) + 1) * WEEK_MICROS
                  + WEEK_ANCHOR_MICROS).alias("w")
             ).distinct().collect()
         )
-        first_open = week_end(old_mark) if old_mark is not None else min(touched)
+        first_open = week_end(old_mark) if old_mark is not None else min(touched, default=new_mark + 1)
         newly_closed = set(range(first_open, new_mark + 1, WEEK_MICROS)) if first_open <= new_mark else set()
         weeks = sorted(w for w in touched | newly_closed if w <= new_mark)
         if not weeks:

@@ -47,7 +47,7 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf0001, scratch):
         (F.col("scan_hour") >= F.lit(datetime(2024, 4, 27, tzinfo=timezone.utc))) & (F.col("scan_hour") < F.lit(AS_OF))
     ).select(*hourly.columns)
     assert _sorted(table) == _sorted(hourly)
-    assert spark.read.parquet(paths["user_risk_scores"]).count() > 0
+    assert refresh.read_latest_scores(spark, paths["user_risk_scores"]).count() > 0
 
     risk = refresh.read_user_risk(spark, paths["user_risk"], AS_OF)
     assert _sorted(risk) == _sorted(behavior.user_risk_scores(batch_scans, AS_OF))
@@ -122,16 +122,3 @@ def test_watermarked_hourly_summary(spark, sf0001, scratch):
     short = refresh.run_watermarked_hourly(spark, folder, os.path.join(scratch, "wm10"), max_files_per_trigger=1)
     counted = spark.read.parquet(short).agg(F.sum("scan_count")).first()[0]
     assert counted <= load_scans(spark, src).count()
-
-
-def test_jobs_read_a_landed_table_when_present(spark, sf0001, scratch):
-    from scanlens.plans import jobs
-
-    src = os.path.join(sf0001, "scan_log.parquet")
-    folder = os.path.join(scratch, "landed-folder")
-    landing.land_scan_log(spark, src, os.path.join(folder, "scans"), os.path.join(scratch, "q"))
-    # The folder holds only the landed table, so the report must come from it.
-    report = jobs.usage_by_source(spark, folder)
-    plan = report._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(usage_date" in plan
-    assert _sorted(report) == _sorted(jobs.usage_by_source(spark, sf0001))
