@@ -27,7 +27,7 @@ from scanlens.llm.tables import keep, read_table, text_key
 SPAN = 200
 #: Long enough that unrelated texts do not share an anchor by chance.
 GRAM = 48
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 _SYMBOL_BITS, _FIRST = 9, 7
 
 
@@ -74,7 +74,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, wanted in zip(batch.column("text"), batch.column("wanted"), strict=True):
             data, rows = text.as_py().encode(), wanted.as_py()
-            columns = {name: [row[name] for row in rows] for name in ("shard", "anchor", "body", "split")}
+            columns = {name: [row[name] for row in rows] for name in ("shard", "anchor", "body", "pieces")}
             columns["bytes"] = [data[row["start"] : row["start"] + row["strings"] + SPAN - 1] for row in rows]
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -136,7 +136,7 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, starts: np.ndarray,
 
 def _sort_shard(rows: pa.Table) -> pa.Table:
     """One shard: which strings of each fragment repeat in it (flags), and for
-    split anchors the hashes of all strings."""
+    anchors in several pieces the hashes of all strings."""
     bodies = rows["bytes"].combine_chunks()
     offsets = np.frombuffer(bodies.buffers()[1], np.int32)[bodies.offset : bodies.offset + len(bodies) + 1].astype(np.int64)
     data = np.frombuffer(bodies.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
@@ -151,21 +151,41 @@ def _sort_shard(rows: pa.Table) -> pa.Table:
     counts = sizes - SPAN + 1
     at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(starts, counts)
     hashes = np.zeros(0, np.int64)
-    split = rows["split"].to_numpy()
+    split = rows["pieces"].to_numpy() > 1
     if split.any():
         chosen = at[np.repeat(split, counts)] - np.repeat(np.arange(len(sizes)), counts)[np.repeat(split, counts)]
         hashes = RangeHash(data).of(chosen, chosen + SPAN).view(np.int64)
     return pa.table(
-        {"anchor": rows["anchor"], "body": rows["body"], "flags": list_array(repeated[at], counts), "hashes": list_array(hashes, np.where(split, counts, 0))}
+        {"anchor": rows["anchor"], "body": rows["body"], "pieces": rows["pieces"], "flags": list_array(repeated[at], counts), "hashes": list_array(hashes, np.where(split, counts, 0))}
     )
 
 
+def _deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of each fragment, dealt by hash to as many cells as its anchor has
+    pieces."""
+    names = ["anchor", "cell", "body", "at", "hashes"]
+    for batch in batches:
+        out = {name: [] for name in names}
+        for anchor, body, pieces, hashes in zip(*(batch.column(c) for c in ("anchor", "body", "pieces", "hashes")), strict=True):
+            values = hashes.values.to_numpy()
+            cells = values % pieces.as_py()
+            for cell in np.unique(cells):
+                at = np.flatnonzero(cells == cell)
+                for name, value in zip(names, (anchor.as_py(), int(cell), body.as_py(), at, values[at]), strict=True):
+                    out[name].append(value)
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(out[n], t) for n, t in zip(names, types, strict=True)], names)
+
+
 def _merge_cell(rows: pa.Table) -> pa.Table:
-    """Strings of split anchors whose hash several shards or fragments have."""
-    hashes = rows["hash"].to_numpy()
+    """Where each fragment has strings that stand in the cell more than once."""
+    hashes = rows["hashes"].combine_chunks().flatten().to_numpy()
+    at = rows["at"].combine_chunks().flatten().to_numpy()
     ordered = np.sort(hashes)
     found = np.searchsorted(ordered, hashes, side="right") - np.searchsorted(ordered, hashes, side="left") > 1
-    return rows.select(["anchor", "body", "at"]).filter(pa.array(found))
+    owner = np.repeat(np.arange(rows.num_rows), rows["at"].combine_chunks().value_lengths().to_numpy())
+    counts = np.bincount(owner[found], minlength=rows.num_rows)
+    return rows.select(["anchor", "body"]).append_column("also", list_array(at[found], counts)).filter(pa.array(counts > 0))
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,21 +228,21 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
     shards = total // shard_bytes + 1
     pieces = F.ceil(F.col("size") / shard_bytes)
     wanted = bodies.join(anchors, "anchor").select(
-        "anchor", "body", "one.*", (pieces > 1).alias("split"), F.pmod(F.xxhash64("anchor", F.pmod("body", pieces)), F.lit(shards)).alias("shard")
+        "anchor", "body", "one.*", pieces.alias("pieces"), F.pmod(F.xxhash64("anchor", F.pmod("body", pieces)), F.lit(shards)).alias("shard")
     )
-    wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("shard", "anchor", "body", "split", "start", "strings")).alias("wanted"))
+    wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("shard", "anchor", "body", "pieces", "start", "strings")).alias("wanted"))
     wanted = keep(wanted, "wanted-fragments")
     distinct = texts.join(wanted, "key").dropDuplicates(["key"]).select("text", "wanted")
-    shard_rows = distinct.mapInArrow(_cut, "shard bigint, anchor bigint, body bigint, split boolean, bytes binary")
-    judged = shard_rows.groupBy("shard").applyInArrow(_sort_shard, "anchor bigint, body bigint, flags array<boolean>, hashes array<bigint>")
+    shard_rows = distinct.mapInArrow(_cut, "shard bigint, anchor bigint, body bigint, pieces bigint, bytes binary")
+    judged = shard_rows.groupBy("shard").applyInArrow(_sort_shard, "anchor bigint, body bigint, pieces bigint, flags array<boolean>, hashes array<bigint>")
     judged = keep(judged, "judged-fragments")
 
-    strings = judged.where("size(hashes) > 0").select("anchor", "body", F.posexplode("hashes").alias("at", "hash"))
-    cells = strings.withColumn("cell", F.pmod(F.xxhash64("anchor", "hash"), F.lit(16 * shards)))
-    merged = cells.groupBy("cell").applyInArrow(_merge_cell, "anchor bigint, body bigint, at int")
-    merged = merged.groupBy("anchor", "body").agg(F.collect_set("at").alias("also"))
+    strings = judged.where("pieces > 1").select("anchor", "body", "pieces", "hashes")
+    cells = strings.mapInArrow(_deal, "anchor bigint, cell bigint, body bigint, at array<bigint>, hashes array<bigint>")
+    merged = cells.groupBy("anchor", "cell").applyInArrow(_merge_cell, "anchor bigint, body bigint, also array<bigint>")
+    merged = merged.groupBy("anchor", "body").agg(F.flatten(F.collect_list("also")).alias("also"))
     flags = judged.join(merged, ["anchor", "body"], "left").select(
-        "anchor", "body", F.when(F.col("also").isNull(), F.col("flags")).otherwise(F.transform("flags", lambda flag, i: flag | F.array_contains("also", i))).alias("flags")
+        "anchor", "body", F.when(F.col("also").isNull(), F.col("flags")).otherwise(F.transform("flags", lambda flag, i: flag | F.array_contains("also", i.cast("bigint")))).alias("flags")
     )
     result = bodies.join(flags, ["anchor", "body"], "left").where("copies > 1 or exists(flags, f -> f)")
     result = result.select("anchor", "body", F.when(F.col("copies") == 1, F.col("flags")).alias("flags"))
