@@ -238,7 +238,7 @@ FROM ({INCIDENT_LIST_SQL})
 """
 
 OPEN_INCIDENTS_SQL = SCANS_SQL + """
-SELECT scan_id, 'AI-' || year(usage_time AT TIME ZONE 'UTC') || '-' || left(sha256(scan_id), 16) AS incident_id,
+SELECT scan_id, 'AI-' || year(usage_time AT TIME ZONE 'UTC') || '-' || left(sha256(scan_id), 32) AS incident_id,
        usage_time AS created_at,
        CASE WHEN role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')
               OR hour(usage_time AT TIME ZONE 'UTC') < 8 OR hour(usage_time AT TIME ZONE 'UTC') >= 20

@@ -8,9 +8,8 @@ Because all deliveries of a scan carry the same ``usage_time``, the dedupe
 partitions on ``(scan_id, usage_time)``.  That keeps the groups identical to a
 dedupe on ``scan_id`` alone, but lets Catalyst push any later filter on
 ``usage_time`` through the dedupe down to the Parquet scan, so a seven-day
-report reads seven days of row groups, not the whole log.  The verdict, source,
-user and role repeat in the same way and are partition columns too, so filters
-on them run before the dedupe's shuffle.
+report reads seven days of row groups, not the whole log.  Filters on other
+columns run after the dedupe: deliveries that disagree count as the earliest says.
 """
 
 from __future__ import annotations
@@ -22,10 +21,6 @@ from scanlens.schema import CANONICAL_COLUMNS, SCAN_LOG
 from scanlens.functions.calendar import utc_date
 
 
-#: What all deliveries of a scan have in common and reports filter on.
-DELIVERY = ("scan_id", "usage_time", "flagged", "source", "user_name", "metadata")
-
-
 def read_scan_log(spark: SparkSession, path: str, fmt: str = "parquet", stream: bool = False) -> DataFrame:
     """Read the nested scan log with its declared schema, as a batch or a stream.
 
@@ -54,13 +49,13 @@ def analysis_scans(raw: DataFrame) -> DataFrame:
     """One row per scan of a raw log, with ``role_id`` and ``role_name`` lifted.
 
     The earliest delivery of each scan is kept, values as stored.  The dedupe
-    is a window partitioned by ``DELIVERY``: one hash exchange and one sort, no
-    map-side partial aggregate (copies are too rare for one to pay off), and
-    filters on those columns still reach the scan.  Column pruning runs through
-    the window, so of the other columns only those a later step reads are
-    shuffled.
+    is a window partitioned by ``(scan_id, usage_time)``: one hash exchange
+    and one sort, no map-side partial aggregate (copies are too rare for one
+    to pay off), and filters on ``usage_time`` still reach the scan.  Column
+    pruning runs through the window, so only the columns a later step reads
+    are shuffled.
     """
-    first_delivery = Window.partitionBy(*DELIVERY).orderBy("loaded_at")
+    first_delivery = Window.partitionBy("scan_id", "usage_time").orderBy("loaded_at")
     deduped = (
         raw.withColumn("_delivery", F.row_number().over(first_delivery))
         .where(F.col("_delivery") == 1)

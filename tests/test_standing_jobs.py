@@ -5,7 +5,10 @@ All scans, users and updates here are made up for the tests.
 
 from __future__ import annotations
 
+import glob
+import os
 import re
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -13,7 +16,6 @@ from builders import NOW, raw_log, scan, scans_of
 from pyspark.sql import functions as F
 
 from scanlens.config import REPORT_AS_OF
-from scanlens.operators import listings
 from scanlens.plans import jobs, views
 from scanlens.schema import SCAN_FEED
 from scanlens.sources import scan_feed, stores
@@ -32,7 +34,10 @@ def _log(flag_every):
 
 
 def test_streamed_jobs_read_a_file_and_a_folder_alike(spark, scratch):
-    raw_log(spark, _log(3)).coalesce(1).write.parquet(f"{scratch}/one/scan_log.parquet")
+    raw_log(spark, _log(3)).coalesce(1).write.parquet(f"{scratch}/written")
+    os.mkdir(f"{scratch}/one")
+    (part,) = glob.glob(f"{scratch}/written/part-*")
+    shutil.copy(part, f"{scratch}/one/scan_log.parquet")
     raw_log(spark, _log(3)).repartition(4).write.parquet(f"{scratch}/many/scan_log.parquet")
     for job in STREAMED:
         one, many = _rows(job(spark, f"{scratch}/one")), _rows(job(spark, f"{scratch}/many"))
@@ -77,22 +82,6 @@ def test_a_stray_landed_table_changes_no_report(spark, scratch):
     assert _rows(jobs.usage_by_source(spark, scratch)) == before
 
 
-@pytest.mark.parametrize(
-    ("report", "pushed"),
-    [
-        (lambda s: listings.filter_sources(s, ["WEB"]), "source"),
-        (lambda s: listings.flagged_scans(s, NOW), "flagged"),
-        (lambda s: listings.privileged_flags(s, NOW), "metadata.role_name"),
-        (lambda s: listings.row_scope(s, "USER_1", "ANALYST"), "user_name"),
-        (lambda s: listings.incident_timeline(s), "flagged"),
-    ],
-)
-def test_filters_reach_the_files(spark, sf0001, report, pushed):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    plan = report(jobs.scans(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
-    assert re.search(rf"PushedFilters: \[[^\n]*\b{re.escape(pushed)}\b", plan)
-
-
 @pytest.mark.parametrize(
     ("text", "items", "good"),
     [
