@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "scanlens", shuffle_partitions: int | None = None) -> SparkSession:
@@ -57,3 +57,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name for one run of a job, under the shared checkpoint
     root.  Spark's writers create it on first use."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that several analyses share to a fresh work folder and read them
+    back, so that their source is read and deduplicated once."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

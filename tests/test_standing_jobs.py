@@ -133,3 +133,26 @@ def test_views_hold_what_their_operators_compute(spark, sf0001):
     assert set(views.register_views(scans, REPORT_AS_OF)) == set(views.VIEW_NAMES)
     assert _rows(spark.table("enterprise_risk")) == _rows(risk.enterprise_risk(scans, REPORT_AS_OF))
     assert _rows(spark.table("hourly_usage_summary")) == _rows(usage.hourly_summary(scans, REPORT_AS_OF))
+
+
+def test_dashboard_and_report_hold_what_their_operators_compute(spark, sf0001):
+    from scanlens.operators import cost, drift, usage
+    from scanlens.sources.scan_log import period
+
+    start = REPORT_AS_OF - timedelta(days=30)
+    s = period(jobs.scans(spark, sf0001), start, REPORT_AS_OF, end_inclusive=True)
+    kpis, trend, shift = usage.headline_kpis(s).first(), usage.hourly_trend(s, REPORT_AS_OF).collect(), drift.midpoint_drift(s).first()
+    credits = {r.source: r.credits for r in cost.chargeback_by_source(s).collect()}
+
+    board = jobs.dashboard_metrics(spark, sf0001, days=30)
+    board = {(r.panel, r.metric): r.value for r in board.collect()}
+    assert board["headline", "total_scans"] == kpis.total_scans
+    assert board["drift", "rate_change_pct"] == shift.rate_change_pct
+    assert sum(panel == "scans_by_hour" for panel, _ in board) == len(trend)
+    assert {name: value for (panel, name), value in board.items() if panel == "credits_by_source"} == pytest.approx({k: float(v) for k, v in credits.items()})
+
+    report = {(r.section, r.item): r.value for r in jobs.compliance_report(spark, sf0001, days=30).collect()}
+    assert report["period", "end"] == REPORT_AS_OF.isoformat()
+    assert report["summary", "total_flags"] == str(kpis.total_flags)
+    assert report["drift", "volume_change_pct"] == str(shift.volume_change_pct)
+    assert report["cost", "daily_mean"] == str(cost.cost_projection(s, 30).first().daily_mean)
