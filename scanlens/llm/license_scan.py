@@ -61,6 +61,20 @@ def _places(words: Column, at: Column, phrases: dict[str, str], name: str) -> Co
     return F.concat(*[places(*pair) for pair in phrases.items()])
 
 
+def _index(spark: SparkSession) -> DataFrame:
+    """A row for each licence word of each notice, with its place, the number of such
+    words, and the key phrase and where it begins."""
+    rows = []
+    for number, (label, notice, phrase) in enumerate(NOTICES):
+        words = notice.split()
+        size, phrase_at = sum(word not in COMMON for word in words), len(notice[: notice.index(phrase)].split())
+        for place, word in enumerate(words):
+            if word not in COMMON:
+                row = {"notice": number, "label": label, "word": word, "place": place, "size": size, "phrase": phrase, "phrase_at": phrase_at}
+                rows.append(F.struct(*[F.lit(value).alias(name) for name, value in row.items()]))
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """A row per document: ``doc_id``, ``n_words``, ``places`` (``at``, ``label``) of
     the base phrases, ``notices`` (labels found by the index) and ``coverage``, the
@@ -87,13 +101,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     seen = texts.select("key", F.explode("seen").alias("hit")).select("key", "hit.*").join(F.broadcast(having), "word")
     rarest = seen.groupBy("key").agg(F.slice(F.array_sort(F.collect_set(F.struct("having", "word"))), 1, RAREST).alias("rarest"))
 
-    postings = [
-        (n, label, word, place, len([w for w in notice.split() if w not in COMMON]), key, len(notice[: notice.index(key)].split()))
-        for n, (label, notice, key) in enumerate(NOTICES)
-        for place, word in enumerate(notice.split())
-        if word not in COMMON
-    ]
-    index = F.broadcast(spark.createDataFrame(postings, "notice int, label string, word string, place int, size int, phrase string, phrase_at int"))
+    index = F.broadcast(_index(spark))
     agreed = seen.join(rarest, "key").join(index, "word").groupBy("key", "notice", "label", "size", "phrase", "phrase_at", (F.col("at") - F.col("place")).alias("start"))
     rare = F.exists("rarest", lambda r: r["word"] == F.col("word"))
     agreed = agreed.agg(F.count("*").alias("words"), F.count_if(rare).alias("rare")).where(f"rare >= {LEAST_AGREEING}")
