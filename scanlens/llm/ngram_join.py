@@ -232,13 +232,16 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     member = "gram bigint, place int, size int, key binary, lead_place int, lead_size int, lead_key binary, many boolean"
     blocks = keep(heads.repartition("gram").sortWithinPartitions("gram", "place", "key").mapInArrow(_blocks, member), "blocks")
 
-    led = blocks.where("key <> lead_key").where(_can_match("lead_place", "lead_size", "place", "size"))
-    led = led.select(F.col("lead_key").alias("a"), F.col("key").alias("b"), F.col("lead_size").alias("a_size"), F.col("size").alias("b_size")).distinct()
+    # Two texts alone with an n-gram are compared.  In larger circles each text is
+    # compared with one leader, the one that it shares most n-grams with.
+    met = blocks.where("key <> lead_key").where(_can_match("lead_place", "lead_size", "place", "size"))
+    often = met.where("many").groupBy("key", "size", "lead_key", "lead_size").agg(F.count("*").alias("shared"))
+    closest = often.groupBy("key", "size").agg(F.max(F.struct("shared", "lead_key", "lead_size")).alias("by")).select("by.lead_key", "key", "by.lead_size", "size")
+    led = met.where("not many").select(*closest.columns).union(closest).distinct().toDF("a", "b", "a_size", "b_size")
     links = _similar(led, texts, cells, fragment)
     groups = keep(components(links), "groups")
 
-    # Two texts alone with an n-gram have been compared; larger circles may hide links
-    # between texts that their leaders did not bring together.
+    # Larger circles may hide links between texts that no leader brought together.
     roots = small_side(groups, 128).withColumnRenamed("node", "key")
     rooted = blocks.where("many").join(roots, "key", "left").select("gram", "place", "size", "key", F.coalesce("root", "key").alias("root"))
     mixed = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
