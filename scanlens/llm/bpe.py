@@ -78,8 +78,8 @@ class Vocabulary:
             if lowest == _NEVER:
                 return parts
             merged, at = [], 0
-            for found in range(ranks.index(lowest), len(ranks)) if ranks.count(lowest) > 1 else (ranks.index(lowest),):
-                if ranks[found] == lowest and found >= at:
+            for found in [i for i, rank in enumerate(ranks) if rank == lowest]:
+                if found >= at:  # else its left part has just been used
                     merged += parts[at:found]
                     merged.append(made[lowest])
                     at = found + 2

@@ -16,7 +16,7 @@ def test_license_phrases_and_notices(spark, scratch):
     texts = odd_texts() + [
         "x CC  by, y\nAll rights reserved. cc-BY", "Licensed under the Apache License, Version 2.0.", "the apache version of a license",
         "Licensed under CC BY-NC 4.0.", "Released under the MIT License.", "GNU General Public License general public", "ccK by",
-    ]
+    ]
     save(documents(spark, texts), scratch, "documents")
     rows = {row.doc_id: row for row in license_scan.licenses(spark, scratch).collect()}
     for i, text in enumerate(texts):

@@ -41,7 +41,7 @@ def odd_texts() -> list[str | None]:
     return [
         None, "", " \n\t ", "one", "two words", base, base, *near, prose(3) + " " + passage, passage + " " + prose(4),
         "a" * 700, "A" * 450 + "\n", prose(5, 6000), prose(6), "\x00 \U0001f600 ẞ İK", "line\nline\nother\nline",
-    ]
+    ]
 
 
 def documents(spark, texts, repeat_last=False):
