@@ -77,6 +77,10 @@ class Vocabulary:
             lowest = min(ranks, default=_NEVER)
             if lowest == _NEVER:
                 return parts
+            if ranks.count(lowest) == 1:
+                at = ranks.index(lowest)
+                parts[at : at + 2] = [made[lowest]]
+                continue
             merged, at = [], 0
             for found in [i for i, rank in enumerate(ranks) if rank == lowest]:
                 if found >= at:  # else its left part has just been used
