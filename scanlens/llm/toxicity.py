@@ -226,7 +226,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     idf = np.log1p(vectors.count() / np.array([having.get(i, 1) for i in range(len(terms))], float)) if len(terms) else np.zeros(1)
     rows = examples.select("doc_id", "key", "text").mapInArrow(_vectors(sent), shape).join(chosen, "doc_id").orderBy("doc_id").collect()
     index = spark.sparkContext.broadcast(build_index(rows, idf, class_rows))
-    return vectors.mapInArrow(_score(index), f"doc_id {kind}, key binary, score double, evidence array<string>")
+    # The table is small, but scoring is work: spread it beyond what its size asks for.
+    spread = vectors.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return spread.mapInArrow(_score(index), f"doc_id {kind}, key binary, score double, evidence array<string>")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
