@@ -1,10 +1,11 @@
 """Licence notices in documents, by the relative positions of rare words.
 
-Every licence word of a document is kept with its position.  The rarest of them in
-the whole corpus are looked up in an index of short licence notices; words that
-stand as far apart as in a notice agree on where that notice would begin.  A notice
-counts once its key phrase is found at that place word by word.  Everything is built
-from Spark expressions and joins.
+Every licence word of a document is kept with its position.  An index of short
+licence notices knows the words of each key phrase that are rarest in the whole
+corpus; where they stand as far apart as in the notice, they agree on where it would
+begin.  A notice counts once its key phrase is found at that place word by word, so
+it is found whatever else the document holds.  Everything is built from Spark
+expressions and joins.
 """
 
 from __future__ import annotations
@@ -34,10 +35,9 @@ NOTICES = [
 ]
 #: Words too common to say anything about licences; positions of the others are kept.
 COMMON = frozenset("a and any are for in is of or the this to under use with without work".split())
-#: A document's rarest licence words that are looked up.
-RAREST = 4
-#: Words that must agree on a place.
-LEAST_AGREEING = 2
+#: Rarest words of a key phrase, which must agree on a place; each phrase has as many
+#: licence words at least.
+RAREST = 2
 
 
 def words_of(text: Column) -> Column:
@@ -63,7 +63,7 @@ def _places(words: Column, at: Column, phrases: dict[str, str], name: str) -> Co
 
 def _index(spark: SparkSession) -> DataFrame:
     """A row for each licence word of each notice, with its place, the number of such
-    words, and the key phrase and where it begins."""
+    words, the key phrase and where it begins, and whether the word is part of it."""
     rows = []
     for number, (label, notice, phrase) in enumerate(NOTICES):
         words = notice.split()
@@ -71,6 +71,7 @@ def _index(spark: SparkSession) -> DataFrame:
         for place, word in enumerate(words):
             if word not in COMMON:
                 row = {"notice": number, "label": label, "word": word, "place": place, "size": size, "phrase": phrase, "phrase_at": phrase_at}
+                row["key_word"] = phrase_at <= place < phrase_at + len(phrase.split())
                 rows.append(F.struct(*[F.lit(value).alias(name) for name, value in row.items()]))
     return spark.range(1).select(F.inline(F.array(*rows)))
 
@@ -98,13 +99,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     texts = scanned.where("size(standing) > 0").select("key", "seen", "standing").dropDuplicates(["key"])
     having = scanned.select(F.explode(F.array_distinct("seen.word")).alias("word")).groupBy("word").agg(F.count("*").alias("having"))
-    seen = texts.select("key", F.explode("seen").alias("hit")).select("key", "hit.*").join(F.broadcast(having), "word")
-    rarest = seen.groupBy("key").agg(F.slice(F.array_sort(F.collect_set(F.struct("having", "word"))), 1, RAREST).alias("rarest"))
+    seen = texts.select("key", F.explode("seen").alias("hit")).select("key", "hit.*")
 
-    index = F.broadcast(_index(spark))
-    agreed = seen.join(rarest, "key").join(index, "word").groupBy("key", "notice", "label", "size", "phrase", "phrase_at", (F.col("at") - F.col("place")).alias("start"))
+    index = _index(spark)
+    ranked = index.where("key_word").join(F.broadcast(having), "word").groupBy("notice")
+    rarest = ranked.agg(F.slice(F.array_sort(F.collect_set(F.struct("having", "word"))), 1, RAREST).alias("rarest"))
     rare = F.exists("rarest", lambda r: r["word"] == F.col("word"))
-    agreed = agreed.agg(F.count("*").alias("words"), F.count_if(rare).alias("rare")).where(f"rare >= {LEAST_AGREEING}")
+    index = F.broadcast(index.join(F.broadcast(rarest), "notice").withColumn("rare", rare))
+    agreed = seen.join(index, "word").groupBy("key", "notice", "label", "size", "phrase", "phrase_at", (F.col("at") - F.col("place")).alias("start"))
+    agreed = agreed.agg(F.count("*").alias("words"), F.count_if("rare").alias("rare")).where(f"rare >= {RAREST}")
     there = F.exists("standing", lambda s: (s["at"] == F.col("start") + F.col("phrase_at")) & (s["phrase"] == F.col("phrase")))
     verified = agreed.join(texts.select("key", "standing"), "key").where(there)
     found = verified.groupBy("key").agg(F.collect_set("label").alias("notices"), F.max(F.col("words") / F.col("size")).alias("coverage"))

@@ -28,6 +28,15 @@ def test_license_phrases_and_notices(spark, scratch):
     assert [rows[first + i].labels for i in range(7)] == ["cc-by,reserved", "apache", "", "cc-by,cc-by-nc", "mit", "gpl", ""]
 
 
+def test_every_notice_of_a_text_is_found(spark, scratch):
+    notices = [notice for _, notice, _ in license_scan.NOTICES]
+    texts = [". ".join(notices), "Licensed under the Apache License, Version 2.0. Released under the MIT License.", "2 3 0 1 4 v Released under the MIT License.", *notices]
+    save(documents(spark, texts), scratch, "documents")
+    labels = {row.doc_id: set(row.labels.split(",")) for row in license_scan.licenses(spark, scratch).collect()}
+    assert labels[0] == {label for label, _, _ in license_scan.NOTICES} | {"cc-by"}
+    assert (labels[1], labels[2]) == ({"apache", "mit"}, {"mit"})
+
+
 def test_quality_figures(spark, scratch):
     texts = odd_texts() + ["a b c a b c a b c " * 9, "# $ % & | < >", prose(30) + "\n" + prose(30)]
     save(documents(spark, texts), scratch, "documents")
