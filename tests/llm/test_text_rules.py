@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from texts import documents, odd_texts, prose, save
 
 from scanlens.llm import chat, html_text, host_quality, license_scan, personal_data
+from scanlens.llm.boosting import BoostedTrees
 from scanlens.llm.decontamination import words_of
 
 
@@ -71,6 +72,14 @@ def test_fixed_formats_are_found_as_by_plain_patterns():
         assert [s for s in personal_data.fixed_spans(text) if s[0] in ("email", "ip")] == spans
 
 
+def test_a_secret_around_card_digits_is_masked_whole():
+    # A made-up key that holds the digits of a well-known test card.
+    text = f'token = "{"ab" * 9}4111111111111111{"cd" * 3}" end'
+    spans = personal_data.find_spans([text], BoostedTrees(start=8.0), 0.5)[0]
+    assert {kind for kind, _, _ in spans} == {"card", "secret"}
+    assert personal_data.redact_text(text, spans) == 'token = "<SECRET>" end'
+
+
 def test_redaction(spark):
     # Made-up addresses, numbers and keys.
     texts = [f'{prose(i, 20)} token = "{random.Random(i).getrandbits(160):040x}" {prose(i, 9)} 12{i} 4{i}' for i in range(300)]
