@@ -80,6 +80,15 @@ def test_a_secret_around_card_digits_is_masked_whole():
     assert personal_data.redact_text(text, spans) == 'token = "<SECRET>" end'
 
 
+def test_assigned_values_and_plain_numbers_are_masked(spark):
+    # Made-up passwords, keys and phone numbers.
+    texts = [f'{prose(i, 20)} token = "{random.Random(i).getrandbits(160):040x}" {prose(i, 9)} +1 ({200 + i}) 555-{1000 + 7 * i} {prose(i, 5)} {i} 4{i}' for i in range(300)]
+    hidden = ["password = hunter2", "password: correct-horse-battery", "password: 'two words'", "call 5551234567"]
+    clean = {row.doc_id: row.text for row in personal_data.redact(documents(spark, texts + [f"so {text}, then" for text in hidden])).collect()}
+    expected = ["password = <SECRET>", "password: <SECRET>", "password: '<SECRET>'", "call <NUMBER>"]
+    assert [clean[300 + i] for i in range(4)] == [f"so {text}, then" for text in expected]
+
+
 def test_redaction(spark):
     # Made-up addresses, numbers and keys.
     texts = [f'{prose(i, 20)} token = "{random.Random(i).getrandbits(160):040x}" {prose(i, 9)} 12{i} 4{i}' for i in range(300)]
