@@ -89,6 +89,17 @@ def test_assigned_values_and_plain_numbers_are_masked(spark):
     assert [clean[300 + i] for i in range(4)] == [f"so {text}, then" for text in expected]
 
 
+def test_copies_and_long_tables_do_not_fill_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "SAMPLE_TEXTS", 200)
+    monkeypatch.setattr(personal_data, "SAMPLE_SPANS", 2000)
+    # Made-up keys.
+    texts = [f'{prose(i, 20)} token = "{random.Random(i).getrandbits(160):040x}" {prose(i, 9)} 12{i} 4{i}' for i in range(300)]
+    tables = documents(spark, [f"{i}: " + "12 34, " * 2500 for i in range(2000)])
+    table = tables.orderBy(F.abs(F.xxhash64("text"))).first().text
+    clean = {row.doc_id: row.text for row in personal_data.redact(documents(spark, texts + [table] * 1000)).collect()}
+    assert sum("<SECRET>" in clean[i] for i in range(300)) >= 290
+
+
 def test_redaction(spark):
     # Made-up addresses, numbers and keys.
     texts = [f'{prose(i, 20)} token = "{random.Random(i).getrandbits(160):040x}" {prose(i, 9)} 12{i} 4{i}' for i in range(300)]
