@@ -1,7 +1,8 @@
 """Main text of web pages by line-block distribution.
 
 A page is cut into lines at its block-level tags.  Parts that never belong to an
-article, such as menus or forms, leave empty lines behind.  The length of the text
+article, such as menus or forms, are taken out; they leave empty lines behind unless
+they stand in the middle of a text, as adverts do.  The length of the text
 is summed over a sliding window of lines; links weigh against a line, and lines the
 page marks as article weigh most.  The article starts where the sums surge, ends
 where they dive, and everything between the two points is kept.
@@ -46,10 +47,14 @@ _SPACE = re.compile(r"\s+")
 
 
 def lines_of(page: str) -> list[tuple[str, int, bool]]:
-    """Lines as (text, characters inside links, inside an article).  Where hidden
-    parts or the borders of an article stand, ``WINDOW`` empty lines are left."""
+    """Lines as (text, characters inside links, inside an article).  ``WINDOW`` empty
+    lines are left at the borders of an article, and where hidden parts begin or end
+    the text of the element they stand in."""
     lines, held, linked, at = [], [], 0, 0
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each hides its text
+    # Open elements: name, whether it hides its text, its first line, and the lines
+    # before which hidden parts stand in it.
+    stack: list[tuple[str, bool, int, list[int]]] = []
+    gaps: set[int] = set()  # lines with empty ones before them
     hidden, links, articles = 0, 0, 0
 
     def end_line() -> None:
@@ -61,12 +66,19 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
 
     def gap() -> None:
         end_line()
-        lines.extend([("", 0, False)] * WINDOW)
+        gaps.add(len(lines))
 
     def close(count: int) -> None:
         nonlocal hidden, links, articles
         for _ in range(count):
-            name, hides = stack.pop()
+            name, hides, first, parts = stack.pop()
+            if parts:
+                end = len(lines) + bool("".join(held).strip())
+                # An element of one line, or none, is itself a line of the one around it.
+                if end - first > 1:
+                    gaps.update(part for part in parts if part in (first, end))
+                elif stack:
+                    stack[-1][3].extend(parts)
             hidden -= hides
             links -= name == "a"
             if name in ("article", "main"):
@@ -90,15 +102,19 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         if name in _BLOCK or name in _DROP:
             end_line()
         if closing:
-            depth = next((i for i, (open_, _) in enumerate(reversed(stack), 1) if open_ == name), 0)
+            depth = next((i for i, (open_, *_) in enumerate(reversed(stack), 1) if open_ == name), 0)
             close(depth)
         elif name not in _VOID and not tag[3].endswith("/"):
             named = " ".join(_NAMES.findall(tag[3])) if tag[3] else ""
             article = name in ("article", "main", "body", "html")
             hides = name in _DROP and not (name == "header" and articles) or bool(named and not article and _SIDE.search(named))
-            if not articles and (hides or name in ("article", "main")):
+            if not articles and name in ("article", "main"):
                 gap()
-            stack.append((name, hides))
+            elif not articles and hides:
+                end_line()
+                if stack:
+                    stack[-1][3].append(len(lines))
+            stack.append((name, hides, len(lines), []))
             hidden += hides
             links += name == "a"
             articles += name in ("article", "main")
@@ -106,7 +122,9 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
                 at = end.start() if end else len(page)
     end_line()
-    return lines
+    close(len(stack))
+    empty = [("", 0, False)] * WINDOW
+    return [line for i, text in enumerate(lines) for line in (*(empty if i in gaps else ()), text)]
 
 
 def main_text(page: str) -> str:

@@ -118,6 +118,8 @@ def test_main_text_of_pages(spark):
     pages = {
         f"<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body>{menu}<article><h1>Head</h1>{article}</article><footer>(c)</footer></body>": "Head " + prose(1, 40) + " Short & last.",
         f"<body><div><a>Home</a> <a>About</a></div><div class='cookie-notice'>We use cookies</div><div>{article}</div><div id=comments>{article}</div>": prose(1, 40) + " Short & last.",
+        f"<body><div>{menu}<p>{prose(1, 90)}</p><div><div class=ad>Buy</div></div><p>More.<span class=promo>Buy</span></p><p>The end.</p></div></body>": prose(1, 90) + " More. The end.",
+        f"<body><div><p>Old</p><p>news</p>{menu}</div><div><p>{prose(1, 90)}</p></div></body>": prose(1, 90),
         "<p>unclosed <b>bold": "unclosed bold",
         "": "",
         "<article></article>": "",
