@@ -95,8 +95,8 @@ class Words:
         return np.diff(self.bounds)
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
-    """Maximal runs of ``word_bytes`` in each text, with A-Z read as a-z."""
+def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, fold_case: bool = True) -> Words:
+    """Maximal runs of ``word_bytes`` in each text, with A-Z read as a-z if ``fold_case``."""
     inside = word_bytes[data]
     first, last = inside.copy(), inside.copy()
     if len(data):
@@ -106,7 +106,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
         first[cuts] = inside[cuts]
         last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Words(starts, ends, RangeHash(LOWER[data]).of(starts, ends), np.searchsorted(starts, offsets))
+    return Words(starts, ends, RangeHash(LOWER[data] if fold_case else data).of(starts, ends), np.searchsorted(starts, offsets))
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
