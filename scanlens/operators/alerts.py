@@ -52,7 +52,7 @@ def _merge(counters: DataFrame, keys: list[str], values: list[str]) -> DataFrame
     return counters.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
-def _window_sums(counters: DataFrame, bucket_min: int, window_min: int, every_min: int,
+def window_sums(counters: DataFrame, bucket_min: int, window_min: int, every_min: int,
                  values: list[str], offset_min: int = 0) -> DataFrame:
     """Totals over ``[T - window, T)`` for each tick T on the ``every`` grid
     (shifted by ``offset``) whose window holds a bucket of counters.
@@ -84,7 +84,7 @@ def _firing(df: DataFrame, rule: str, severity: str, observed: Column, threshold
 
 def alert_circuit_breaker(minutes: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Every 5 minutes: flag rate over the trailing hour at or above the breaker."""
-    w = _window_sums(minutes, 5, 60, 5, ["n", "f"])
+    w = window_sums(minutes, 5, 60, 5, ["n", "f"])
     rate = F.col("f") * 100.0 / F.col("n")
     return _firing(w.where((F.col("n") > 0) & (rate >= cfg.breaker_pct)), "circuit_breaker", "CRITICAL",
                    rate, cfg.breaker_pct)
@@ -92,19 +92,19 @@ def alert_circuit_breaker(minutes: DataFrame, cfg: Settings = DEFAULT) -> DataFr
 
 def alert_privileged_flag(minutes: DataFrame) -> DataFrame:
     """Every 5 minutes: a flagged scan under a privileged role in the last 10 minutes."""
-    w = _window_sums(minutes, 5, 10, 5, ["p"])
+    w = window_sums(minutes, 5, 10, 5, ["p"])
     return _firing(w.where(F.col("p") >= 1), "privileged_flag", "P1", F.col("p"), 1)
 
 
 def alert_off_hours(minutes: DataFrame) -> DataFrame:
     """Every 15 minutes on the quarter hour: an off-hours flag in the last 20 minutes."""
-    w = _window_sums(minutes, 5, 20, 15, ["o"])
+    w = window_sums(minutes, 5, 20, 15, ["o"])
     return _firing(w.where(F.col("o") >= 1), "off_hours", "WARNING", F.col("o"), 1)
 
 
 def alert_mass_injection(minutes: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Every minute: at least ten flagged scans in the last five minutes."""
-    w = _window_sums(minutes, 1, 5, 1, ["f"])
+    w = window_sums(minutes, 1, 5, 1, ["f"])
     return _firing(w.where(F.col("f") >= cfg.mass_injection_flags), "mass_injection", "EMERGENCY",
                    F.col("f"), cfg.mass_injection_flags)
 
@@ -126,9 +126,9 @@ def alert_daily_budget(minutes: DataFrame, cfg: Settings = DEFAULT) -> DataFrame
     )
 
 
-def alert_velocity(buckets: DataFrame, cfg: Settings = DEFAULT, days: int = 7) -> DataFrame:
-    """Every 10 minutes: some user has at least ten scans in the trailing hour
-    and at least the multiplier times their mean per active clock hour over the
+def busy_hours(buckets: DataFrame, cfg: Settings = DEFAULT, days: int = 7) -> DataFrame:
+    """Users with at least ten scans in the hour before a ten-minute tick: that count
+    (``c``), and their scans (``total7``) and active clock hours (``active7``) of the
     trailing seven days.
 
     Per user, every bucket adds its count where it enters the hour and week
@@ -194,12 +194,17 @@ def alert_velocity(buckets: DataFrame, cfg: Settings = DEFAULT, days: int = 7) -
         "cut_hour",
         F.coalesce((F.col("first_b") < F.col("lower")) & (F.col("last_b") >= F.col("lower")), F.lit(False)).cast("int"),
     )
-    spikes = probe.where(
-        F.col("c") * (F.col("hours7") + F.col("cut_hour")) >= F.lit(cfg.velocity_multiplier) * F.col("total7")
-    )
-    per_tick = spikes.groupBy(((F.col("bucket") + 1) * 10).alias("tick_min")).agg(
-        F.count_distinct("user_name").alias("users")
+    return probe.select(
+        ((F.col("bucket") + 1) * 10).alias("tick_min"), "user_name", "c", "total7", (F.col("hours7") + F.col("cut_hour")).alias("active7")
     )
+
+
+def alert_velocity(buckets: DataFrame, cfg: Settings = DEFAULT, days: int = 7) -> DataFrame:
+    """Every 10 minutes: some user has at least ten scans in the trailing hour
+    and at least the multiplier times their mean per active clock hour over the
+    trailing seven days."""
+    spikes = busy_hours(buckets, cfg, days).where(F.col("c") * F.col("active7") >= F.lit(cfg.velocity_multiplier) * F.col("total7"))
+    per_tick = spikes.groupBy("tick_min").agg(F.count_distinct("user_name").alias("users"))
     return _firing(per_tick, "velocity", "WARNING", F.col("users"), cfg.velocity_multiplier)
 
 
@@ -214,6 +219,53 @@ RECIPIENTS = {
 }
 
 
+# Minutes between the ticks of each rule.
+SPACING = {
+    "circuit_breaker": 5,
+    "privileged_flag": 5,
+    "velocity": 10,
+    "off_hours": 15,
+    "daily_budget": 60,
+    "mass_injection": 1,
+}
+
+
+def as_runs(outbox: DataFrame) -> DataFrame:
+    """Outbox rows as runs of one firing, ready to be joined."""
+    return outbox.select(
+        "rule", F.col("tick").alias("started_at"), F.col("tick").alias("ended_at"), F.lit(1).cast("bigint").alias("firings"),
+        F.col("observed").alias("peak"), "severity", "recipients",
+    )
+
+
+def join_runs(runs: DataFrame, *within: str) -> DataFrame:
+    """Join runs of firings that follow each other at their rule's spacing, apart for
+    each value of the columns ``within``.
+
+    A rule has at most one firing per tick, so the window over a rule's runs is bounded
+    by the span of time, whatever the number of scans."""
+    spacing = F.create_map(*[F.lit(x) for pair in SPACING.items() for x in pair])[F.col("rule")].cast("bigint") * MICROS_PER_MINUTE
+    in_order = Window.partitionBy("rule", *within).orderBy("started_at")
+    follows = micros("started_at") == micros(F.lag("ended_at").over(in_order)) + spacing
+    numbered = runs.withColumn("_first", (~F.coalesce(follows, F.lit(False))).cast("int"))
+    numbered = numbered.withColumn("_episode", F.sum("_first").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("rule", *within, "_episode").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("firings").alias("firings"),
+        F.max("peak").alias("peak"),
+        F.first("severity").alias("severity"),
+        F.first("recipients").alias("recipients"),
+    ).drop("_episode")
+
+
+def alert_episodes(outbox: DataFrame) -> DataFrame:
+    """Firings merged into episodes: longest runs of one rule's firings without a missing
+    tick, so that one ongoing problem gives one notice.  ``peak`` is the highest
+    observed value."""
+    return join_runs(as_runs(outbox)).orderBy("rule", "started_at")
+
+
 def all_firings(minutes: DataFrame, buckets: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Firings of all six rules from their counters."""
     parts = [
@@ -335,3 +387,17 @@ ALERT_OUTBOX_SQL = "\nUNION ALL\n".join(
         ALERT_DAILY_BUDGET_SQL, ALERT_MASS_INJECTION_SQL,
     )
 )
+
+ALERT_EPISODES_SQL = f"""
+WITH o AS ({ALERT_OUTBOX_SQL}),
+i AS (
+    SELECT *, epoch_us(tick) // 60000000
+              // CASE rule WHEN 'mass_injection' THEN 1 WHEN 'velocity' THEN 10 WHEN 'off_hours' THEN 15
+                           WHEN 'daily_budget' THEN 60 ELSE 5 END
+              - row_number() OVER (PARTITION BY rule ORDER BY tick) AS island
+    FROM o
+)
+SELECT rule, min(tick) AS started_at, max(tick) AS ended_at, count(*)::BIGINT AS firings, max(observed) AS peak,
+       any_value(severity) AS severity, any_value(recipients) AS recipients
+FROM i GROUP BY rule, island
+"""

@@ -17,6 +17,7 @@ from scanlens.config import DEFAULT, Settings
 from scanlens.functions import (
     count_true,
     flagged,
+    micros,
     night,
     off_hours,
     privileged,
@@ -27,6 +28,7 @@ from scanlens.functions import (
     utc_weekday,
     weekend,
 )
+from scanlens.functions.calendar import MICROS_PER_DAY
 from scanlens.operators.common import last, top_ranked
 from scanlens.sources.scan_log import SCANS_SQL
 from scanlens.operators.velocity import at_least_times_baseline
@@ -238,6 +240,45 @@ def correlated_users(scans: DataFrame, as_of: datetime, days: int = 7, cfg: Sett
     return lists.withColumn("lists", count.cast("int")).where(F.col("lists") >= 2).orderBy("user_name")
 
 
+MEASURES = ("scans", "tokens", "flags", "off_hours")
+
+
+def baseline_deviation(scans: DataFrame, as_of: datetime, weeks: int = 12, cfg: Settings = DEFAULT) -> DataFrame:
+    """How far each user's last seven days depart from their own ``weeks`` weeks before.
+
+    Per measure (scans, tokens, flags, off-hours scans) the deviation is the distance
+    from the baseline's mean in sample standard deviations, of which at least 1 counts;
+    ``deviation`` is the largest of the four, whatever its sign.  A week without scans
+    counts as 0, so new and silent users stand out too.  NULL users are left out.  Scans
+    are reduced to one row per user and week before a user's weeks come together.
+    """
+    week = F.ceil((F.lit(int(as_of.timestamp()) * 1_000_000) - micros("usage_time")) / (7 * MICROS_PER_DAY))
+    weekly = (
+        last(scans, as_of, 7 * (weeks + 1))
+        .where(F.col("user_name").isNotNull())
+        .groupBy("user_name", week.cast("int").alias("week"))
+        .agg(
+            F.count("*").alias("scans"),
+            F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
+            count_true(flagged()).alias("flags"),
+            count_true(off_hours(cfg=cfg)).alias("off_hours"),
+        )
+    )
+    users = weekly.groupBy("user_name").agg(F.map_from_entries(F.collect_list(F.struct("week", F.struct(*MEASURES)))).alias("by_week"))
+
+    def deviation(measure: str) -> Column:
+        def of_week(k: Column) -> Column:
+            return F.coalesce(F.try_element_at("by_week", k)[measure], F.lit(0)).cast("double")
+
+        baseline = F.transform(F.sequence(F.lit(2), F.lit(weeks + 1)), of_week)
+        mean = F.aggregate(baseline, F.lit(0.0), lambda total, x: total + x) / weeks
+        squares = F.aggregate(baseline, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))
+        return (of_week(F.lit(1)) - mean) / F.greatest(F.sqrt(squares / (weeks - 1)), F.lit(1.0))
+
+    scored = users.select("user_name", *[deviation(m).alias(f"{m}_z") for m in MEASURES])
+    return scored.withColumn("deviation", F.greatest(*[F.abs(f"{m}_z") for m in MEASURES])).orderBy(F.desc("deviation"), "user_name")
+
+
 # Reference SQL of the seven-day user risk scores (as of 2024-05-27 00:00 UTC),
 # over the scan log registered as the view scan_log.
 USER_RISK_SCORES_SQL = SCANS_SQL + """
@@ -353,3 +394,27 @@ SELECT user_name, ((isodow(usage_time AT TIME ZONE 'UTC') - 1) * 24 + hour(usage
        count(*)::BIGINT AS scans, count(*) FILTER (WHERE flagged)::BIGINT AS flags
 FROM scans WHERE user_name IS NOT NULL GROUP BY 1, 2
 """
+
+BASELINE_DEVIATION_SQL = SCANS_SQL + """
+, w AS (
+    SELECT user_name, ceil((epoch_us(TIMESTAMPTZ '2024-05-27 00:00:00+00') - epoch_us(usage_time)) / 604800000000)::INTEGER
+               AS week, tokens, coalesce(flagged, false) AS flag,
+           hour(usage_time AT TIME ZONE 'UTC') < 8 OR hour(usage_time AT TIME ZONE 'UTC') >= 20 AS off
+    FROM scans
+    WHERE user_name IS NOT NULL AND usage_time >= TIMESTAMPTZ '2024-02-26 00:00:00+00'
+      AND usage_time < TIMESTAMPTZ '2024-05-27 00:00:00+00'
+), dense AS (
+    SELECT u.user_name, k.week, count(w.week) AS scans, coalesce(sum(tokens), 0)::DOUBLE AS tokens,
+           count(*) FILTER (WHERE flag) AS flags, count(*) FILTER (WHERE off) AS off_hours
+    FROM (SELECT DISTINCT user_name FROM w) u CROSS JOIN (SELECT unnest(range(1, 14)) AS week) k
+    LEFT JOIN w ON w.user_name = u.user_name AND w.week = k.week
+    GROUP BY 1, 2
+), z AS (
+    SELECT user_name, """ + ", ".join(
+    f"(max({m}) FILTER (WHERE week = 1) - avg({m}) FILTER (WHERE week > 1))"
+    f" / greatest(stddev_samp({m}) FILTER (WHERE week > 1), 1) AS {m}_z" for m in MEASURES
+) + """
+    FROM dense GROUP BY user_name
+)
+SELECT *, greatest(abs(scans_z), abs(tokens_z), abs(flags_z), abs(off_hours_z)) AS deviation FROM z
+"""

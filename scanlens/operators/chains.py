@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.functions import count_true, flagged
-from scanlens.session import new_work_dir
+from scanlens.session import new_work_dir, written_once
 
 
 def request_parents(scans: DataFrame) -> DataFrame:
@@ -123,6 +123,54 @@ def chain_depth_profile(scans: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
+def attack_chains(scans: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each chain of nested requests that holds a flagged scan: where the injection
+    entered it, whom and what the chain reached, and how many scans came afterwards.
+
+    ``roots`` is the output of ``request_chain_roots``; requests without a root share
+    one chain with a NULL root.  The entry is the chain's earliest flagged scan, ties
+    by ``scan_id``.  Chains are reduced by aggregates with partial sums per task, and
+    their entry times are joined back to the scans, so no chain is ever held together,
+    however many scans it has.
+    """
+    chained = scans.select("scan_id", "request_id", "usage_time", "flagged", "user_name", "source", "credits").join(
+        roots.select("request_id", "root_request_id", "depth"), "request_id", "left"
+    )
+    chained = written_once(chained, "chained-scans")
+    event = F.struct("usage_time", "scan_id", "request_id", "depth")
+    chains = chained.groupBy("root_request_id").agg(
+        F.count_distinct("request_id").alias("requests"),
+        F.count("*").alias("scans"),
+        count_true(flagged()).alias("flagged_scans"),
+        F.count_distinct("user_name").alias("users"),
+        F.array_sort(F.collect_set("source")).alias("sources"),
+        F.coalesce(F.sum("credits"), F.lit(0)).cast("decimal(28,9)").alias("credits"),
+        F.max("depth").alias("max_depth"),
+        F.min(F.when(flagged(), event)).alias("entry"),
+        F.max("usage_time").alias("last_activity"),
+    )
+    chains = written_once(chains.where("flagged_scans > 0"), "attacked-chains")
+    entries = chains.select(F.col("root_request_id").alias("root"), F.col("entry.usage_time").alias("entered"))
+    same_chain = F.col("root_request_id").eqNullSafe(F.col("root"))
+    later = chained.join(entries, same_chain).where(F.col("usage_time") > F.col("entered"))
+    later = later.groupBy("root").agg(F.count("*").alias("scans_after"))
+    return chains.join(later, same_chain, "left").select(
+        "root_request_id",
+        "requests",
+        "scans",
+        "flagged_scans",
+        "users",
+        "sources",
+        "credits",
+        "max_depth",
+        F.col("entry.request_id").alias("entry_request_id"),
+        F.col("entry.depth").alias("entry_depth"),
+        F.col("entry.usage_time").alias("entry_time"),
+        F.coalesce("scans_after", F.lit(0)).alias("scans_after"),
+        "last_activity",
+    )
+
+
 # Reference SQL: a recursive walk up the parents of every request of the log
 # registered as the view scan_log; walks longer than 64 links count as cycles.
 REQUEST_CHAIN_ROOTS_SQL = """
@@ -156,3 +204,25 @@ SELECT depth, count(DISTINCT s.request_id)::BIGINT AS requests, count(*)::BIGINT
 FROM scans s LEFT JOIN roots r USING (request_id)
 GROUP BY depth
 """
+
+ATTACK_CHAINS_SQL = f"""
+WITH scans AS (
+    SELECT * EXCLUDE (rn)
+    FROM (SELECT *, row_number() OVER (PARTITION BY scan_id ORDER BY loaded_at) AS rn FROM scan_log)
+    WHERE rn = 1
+), roots AS ({REQUEST_CHAIN_ROOTS_SQL}),
+c AS (SELECT s.*, root_request_id, depth FROM scans s LEFT JOIN roots r USING (request_id)),
+entries AS (
+    SELECT * FROM c WHERE flagged
+    QUALIFY row_number() OVER (PARTITION BY root_request_id ORDER BY usage_time, scan_id) = 1
+)
+SELECT c.root_request_id, count(DISTINCT c.request_id)::BIGINT AS requests, count(*)::BIGINT AS scans,
+       count(*) FILTER (WHERE c.flagged)::BIGINT AS flagged_scans, count(DISTINCT c.user_name)::BIGINT AS users,
+       list_sort(coalesce(list(DISTINCT c.source) FILTER (WHERE c.source IS NOT NULL), [])) AS sources,
+       coalesce(sum(c.credits), 0)::DECIMAL(28,9) AS credits, max(c.depth) AS max_depth,
+       any_value(e.request_id) AS entry_request_id, any_value(e.depth) AS entry_depth,
+       any_value(e.usage_time) AS entry_time,
+       count(*) FILTER (WHERE c.usage_time > e.usage_time)::BIGINT AS scans_after, max(c.usage_time) AS last_activity
+FROM c JOIN entries e ON e.root_request_id IS NOT DISTINCT FROM c.root_request_id
+GROUP BY c.root_request_id
+"""

@@ -160,6 +160,38 @@ def apply_incident_updates(incidents: DataFrame, updates: DataFrame) -> DataFram
     return merged.select(*out)
 
 
+#: Statuses that end an incident.
+ENDED = ("RESOLVED", "CLOSED")
+
+
+def settle_incidents(incidents: DataFrame, updates: DataFrame) -> DataFrame:
+    """The incident store, every column, with updates applied and ``resolved_at`` set
+    to when the last unbroken stretch of RESOLVED and CLOSED began.
+
+    That is the time of the update that began it, or the stored ``resolved_at`` if the
+    stored status did; an incident that is open again has none.  Two aggregates per
+    incident find the stretch, its last update to another status and the first ending
+    one after that, so a long history is never sorted in one place.  Applying the same
+    updates to the result again changes nothing.
+    """
+    changes = updates.where(F.col("status").isNotNull()).select(
+        "incident_id", F.struct("updated_at", "update_id").alias("at"), _norm_status(F.col("status")).isin(*ENDED).alias("ended")
+    )
+    reopened = changes.where(~F.col("ended")).groupBy("incident_id").agg(F.max("at").alias("reopened"))
+    stretches = (
+        changes.where("ended")
+        .join(reopened, "incident_id", "left")
+        .where(F.col("reopened").isNull() | (F.col("at") > F.col("reopened")))
+        .groupBy("incident_id")
+        .agg(F.min("at.updated_at").alias("began"), F.max(F.col("reopened").isNotNull()).alias("after_reopening"))
+    )
+    was_ended = incidents.select("incident_id", _norm_status(F.col("status")).isin(*ENDED).alias("was_ended"))
+    settled = apply_incident_updates(incidents, updates).join(was_ended, "incident_id").join(stretches, "incident_id", "left")
+    kept = F.col("began").isNull() | (F.col("was_ended") & ~F.col("after_reopening"))
+    resolved_at = F.when(F.col("status").isin(*ENDED), F.when(kept, F.col("resolved_at")).otherwise(F.col("began")))
+    return settled.withColumn("resolved_at", resolved_at).select(*STORE_COLUMNS)
+
+
 def unknown_updates(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     """Updates whose incident is not in the store, set aside for review."""
     return updates.dropDuplicates().join(incidents.select("incident_id"), "incident_id", "left_anti")
@@ -248,3 +280,41 @@ SELECT scan_id, 'AI-' || year(usage_time AT TIME ZONE 'UTC') || '-' || left(sha2
 FROM scans
 WHERE flagged AND scan_id NOT IN (SELECT scan_id FROM incidents WHERE scan_id IS NOT NULL)
 """
+
+# One cycle of the maintained store: new incidents, then each incident's history as an
+# ordered list of (status ends the incident, when).
+MAINTAIN_INCIDENT_STORE_SQL = f"""
+WITH opened AS ({OPEN_INCIDENTS_SQL}),
+store AS (
+    SELECT incident_id, scan_id, created_at, severity, upper(trim(status)) AS status, owner, user_name, role_name,
+           agentic_source, request_id, credits_impacted, resolved_at, resolved_by FROM incidents
+    UNION ALL
+    SELECT incident_id, scan_id, created_at, severity, status, owner, user_name, role_name, agentic_source,
+           request_id, credits_impacted, NULL, NULL FROM opened
+), u AS (SELECT DISTINCT * REPLACE (upper(trim(status)) AS status) FROM incident_updates),
+history AS (
+    SELECT incident_id, updated_at, update_id, status FROM u WHERE status IS NOT NULL
+    UNION ALL
+    SELECT incident_id, NULL, NULL, status FROM store
+), marked AS (
+    SELECT *, status IN ('RESOLVED', 'CLOSED') AS ended,
+           lag(status IN ('RESOLVED', 'CLOSED')) OVER w AS was_ended,
+           row_number() OVER w AS place, count(*) OVER (PARTITION BY incident_id) AS places
+    FROM history WINDOW w AS (PARTITION BY incident_id ORDER BY updated_at NULLS FIRST, update_id NULLS FIRST)
+), stretch AS (
+    SELECT incident_id, arg_max(status, place) AS status, arg_max(ended, place) AS ended,
+           max(place) FILTER (WHERE ended AND NOT coalesce(was_ended, false)) AS began_place
+    FROM marked GROUP BY incident_id
+), last AS (
+    SELECT incident_id, arg_max(owner, (updated_at, update_id)) FILTER (WHERE owner IS NOT NULL) AS owner,
+           arg_max(resolved_by, (updated_at, update_id)) FILTER (WHERE resolved_by IS NOT NULL) AS resolved_by
+    FROM u GROUP BY incident_id
+)
+SELECT s.incident_id, s.scan_id, s.created_at, s.severity, t.status, coalesce(last.owner, s.owner) AS owner,
+       s.user_name, s.role_name, s.agentic_source, s.request_id, s.credits_impacted,
+       CASE WHEN NOT t.ended THEN NULL WHEN t.began_place = 1 THEN s.resolved_at ELSE m.updated_at END AS resolved_at,
+       coalesce(last.resolved_by, s.resolved_by) AS resolved_by
+FROM store s JOIN stretch t USING (incident_id)
+LEFT JOIN marked m ON m.incident_id = s.incident_id AND m.place = t.began_place
+LEFT JOIN last ON last.incident_id = s.incident_id
+"""

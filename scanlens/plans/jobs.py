@@ -21,6 +21,7 @@ from scanlens.operators import (
     behavior,
     chains,
     compliance,
+    correlation,
     cost,
     drift,
     incidents,
@@ -350,6 +351,20 @@ def merge_incident_updates(spark, data_dir, folder: str | None = None):
     return merged.select("incident_id", "status", "owner", "resolved_by", "last_updated_at", "updates_applied")
 
 
+def maintain_incident_store(spark, data_dir, store: str | None = None):
+    """One cycle of the incident store in the folder ``store`` (a new one by default),
+    which starts from the folder's incidents; returns the store."""
+    from scanlens.session import new_work_dir
+    from scanlens.sources.stores import maintain_incidents
+
+    store = store or new_work_dir(spark, "incident-store")
+    maintained = maintain_incidents(scans(spark, data_dir), read_incident_updates(spark, data_dir), store, read_incidents(spark, data_dir))
+    return maintained.select(
+        "incident_id", "scan_id", "created_at", "severity", "status", "owner", "user_name", "role_name", "agentic_source",
+        "request_id", "credits_impacted", "resolved_at", "resolved_by",
+    )
+
+
 def incident_backlog(spark, data_dir):
     return incidents.incident_backlog(read_incidents(spark, data_dir), read_incident_updates(spark, data_dir))
 
@@ -366,6 +381,14 @@ def chain_depth_profile(spark, data_dir):
     return chains.chain_depth_profile(s, request_chain_roots(spark, data_dir))
 
 
+def attack_chains(spark, data_dir):
+    return chains.attack_chains(scans(spark, data_dir), request_chain_roots(spark, data_dir))
+
+
+def cross_account_attacks(spark, data_dir):
+    return correlation.cross_account_attacks(normalize_scans(spark, data_dir))
+
+
 def user_hour_heatmap(spark, data_dir):
     return behavior.user_hour_heatmap(scans(spark, data_dir))
 
@@ -485,6 +508,22 @@ def alert_outbox(spark, data_dir):
     return read_outbox(spark, _refresh(spark, data_dir, "alerts")["outbox"])
 
 
+def alert_episodes(spark, data_dir):
+    from scanlens.streaming.refresh import read_episodes
+
+    return read_episodes(spark, _refresh(spark, data_dir, "alerts")["episodes"])
+
+
+def alert_backtest(spark, data_dir):
+    from scanlens.operators.backtest import alert_backtest as backtest
+
+    return backtest(scans(spark, data_dir))
+
+
+def baseline_deviation(spark, data_dir, as_of=REPORT_AS_OF):
+    return behavior.baseline_deviation(scans(spark, data_dir), as_of)
+
+
 def _minutes(spark, data_dir):
     from scanlens.operators import alerts
 

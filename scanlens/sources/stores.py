@@ -11,8 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlens.operators.incidents import STORE_COLUMNS, apply_incident_updates, as_store_rows, unknown_updates
+from scanlens.operators.incidents import (
+    STORE_COLUMNS,
+    apply_incident_updates,
+    as_store_rows,
+    open_incidents,
+    settle_incidents,
+    unknown_updates,
+)
 from scanlens.schema import COMPLIANCE_SNAPSHOTS, CREDIT_DETAIL, SCAN_LOG, TOKEN_DETAIL, TOOL_RESULTS
+from scanlens.sources.versions import read_version, write_version
 from scanlens.streaming.landing import write_partitions
 
 SNAPSHOT_COLUMNS = tuple(f.name for f in COMPLIANCE_SNAPSHOTS.fields)
@@ -148,3 +156,20 @@ def merge_updates(spark: SparkSession, incidents: DataFrame, updates: DataFrame,
     apply_incident_updates(incidents, updates).write.mode("overwrite").parquet(f"{folder}/store")
     unknown_updates(incidents, updates).write.mode("overwrite").parquet(f"{folder}/unknown_updates")
     return spark.read.parquet(f"{folder}/store")
+
+
+def maintain_incidents(scans: DataFrame, updates: DataFrame, folder: str, initial: DataFrame) -> DataFrame:
+    """One cycle of the incident store in ``folder``: open an incident for each flagged
+    scan that has none, apply the updates, and replace the store by the result.
+
+    The first cycle starts from the ``initial`` incidents.  Updates that name no
+    incident of the store go to ``folder/unknown_updates``.  A second cycle over the
+    same scans and updates changes nothing, and the store can be read all the while
+    (``sources.versions.read_version``).
+    """
+    store = read_version(scans.sparkSession, folder)
+    store = (initial if store is None else store).select(*STORE_COLUMNS)
+    whole = store.unionByName(as_store_rows(open_incidents(scans, store)))
+    maintained = write_version(settle_incidents(whole, updates), folder)
+    unknown_updates(maintained, updates).write.mode("overwrite").parquet(f"{folder}/unknown_updates")
+    return maintained

@@ -179,10 +179,15 @@ def read_user_risk(spark: SparkSession, path: str, as_of: datetime, days: int =
 _REACH_DAYS = 8  # velocity baselines reach seven days ahead, into an eighth date
 
 
-def alert_consumer(minutes_path: str, buckets_path: str, outbox_path: str, cfg: Settings = DEFAULT):
+def alert_consumer(minutes_path: str, buckets_path: str, outbox_path: str, cfg: Settings = DEFAULT,
+                   episodes_path: str | None = None):
     """Keep the alert partials and re-evaluate the dates a batch can change: those of
     its scans and the eight after each.  Every such date is replaced, with a row
-    without a rule in it, so a firing that later rows withdraw goes away."""
+    without a rule in it, so a firing that later rows withdraw goes away.
+
+    With ``episodes_path`` the firings of these dates are also kept as runs without a
+    missing tick, cut at midnight and keyed on rule and start; ``read_episodes`` joins
+    the runs across midnight."""
     def consume(landed: DataFrame, batch_id: int) -> None:
         spark = landed.sparkSession
         day = 24 * 60
@@ -198,10 +203,15 @@ def alert_consumer(minutes_path: str, buckets_path: str, outbox_path: str, cfg:
         minutes = spark.read.parquet(minutes_path).where(F.col("day").isin(*needed)).drop("day")
         buckets = spark.read.parquet(buckets_path).where(F.col("day").isin(*needed)).drop("day")
         firings = alerts.alert_outbox(alerts.all_firings(minutes, buckets, cfg)).withColumn("tick_date", utc_date("tick"))
-        dates = F.explode(F.array(*[F.date_from_unix_date(F.lit(d).cast("int")) for d in sorted(changed)]))
-        marks = spark.range(1).select(dates.alias("tick_date"))
+        dates = [F.date_from_unix_date(F.lit(d).cast("int")) for d in sorted(changed)]
+        marks = spark.range(1).select(F.explode(F.array(*dates)).alias("tick_date"))
         firings = marks.join(firings, "tick_date", "left").unionByName(marks, allowMissingColumns=True)
         write_partitions(firings, outbox_path, ["tick_date"])
+        if episodes_path:
+            written = spark.read.parquet(outbox_path).where(F.col("tick_date").isin(*dates) & F.col("rule").isNotNull())
+            runs = alerts.join_runs(alerts.as_runs(written).withColumn("tick_date", utc_date("started_at")), "tick_date")
+            runs = runs.unionByName(marks, allowMissingColumns=True)
+            write_partitions(runs, episodes_path, ["tick_date"])
 
     return consume
 
@@ -215,6 +225,16 @@ def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     return _partials(spark, path, of_nothing).where("rule is not null").select(*columns).orderBy("rule", "tick")
 
 
+def read_episodes(spark: SparkSession, path: str) -> DataFrame:
+    """Alert episodes, one row per rule and start, from the kept runs."""
+    def of_nothing(scans: DataFrame) -> DataFrame:
+        firings = alerts.all_firings(alerts.minute_counters(scans), alerts.user_bucket_counts(scans))
+        return alerts.as_runs(alerts.alert_outbox(firings))
+
+    runs = _partials(spark, path, of_nothing).where("rule is not null").drop("tick_date")
+    return alerts.join_runs(runs).orderBy("rule", "started_at")
+
+
 SUMMARIES = ("hourly", "user_risk", "alerts")
 
 
@@ -236,11 +256,12 @@ def run_refresh(spark: SparkSession, source: str, work: str, max_files_per_trigg
         "minutes": f"{work}/alert_minutes",
         "buckets": f"{work}/alert_buckets",
         "outbox": f"{work}/alert_outbox",
+        "episodes": f"{work}/alert_runs",
     }
     makers = {
         "hourly": lambda: hourly_consumer(paths["hourly"], paths["hourly_summary"]),
         "user_risk": lambda: user_risk_consumer(paths["user_risk"], paths["user_risk_scores"], cfg),
-        "alerts": lambda: alert_consumer(paths["minutes"], paths["buckets"], paths["outbox"], cfg),
+        "alerts": lambda: alert_consumer(paths["minutes"], paths["buckets"], paths["outbox"], cfg, paths["episodes"]),
     }
     consumers = [makers[name]() for name in summaries]
     stream_scan_log(
