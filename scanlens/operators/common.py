@@ -25,3 +25,12 @@ def top_ranked(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank
     ranked = df.orderBy(*order).limit(n)
     ranked = ranked.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select(rank_col, *df.columns)
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on grouping keys, of which NULL equals NULL as in a ``groupBy``."""
+    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"_right_{key}"))
+    return left.join(renamed, same, how).drop(*[f"_right_{key}" for key in keys])

@@ -1,8 +1,8 @@
 """Compliance: daily figures, control checks, snapshots and the audit digest.
 
 The ordered request-id digest of a snapshot is one SHA-256 over the period's
-ids in time order, which no engine can split: each period's ids stream through
-one task in sorted order (``ordered_digests``).  ``audit_digest`` is the
+ids in time order, which no engine can split: many tasks sort the ids, and only
+the hashing of each period runs in one (``ordered_digests``).  ``audit_digest`` is the
 order-free digest that needs no such pass.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlens.config import DEFAULT, Settings
@@ -26,6 +26,7 @@ from scanlens.functions import (
 )
 from scanlens.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR
 from scanlens.operators.common import last
+from scanlens.session import written_once
 from scanlens.sources.scan_log import SCANS_SQL
 
 
@@ -195,52 +196,69 @@ def audit_digest(rows: DataFrame) -> DataFrame:
     )
 
 
-def _digest_runs(batches):
-    """SHA-256 of the comma-joined values of each run of equal keys, for rows
-    arriving sorted by key and order; one hash object per key, fed batch by
-    batch, so memory does not grow with the run."""
+#: Values that are handed on to the hashing task in one row.
+DIGEST_CHUNK = 200
+
+
+def _chunks(batches):
+    """Sorted values of one task, comma-joined a few hundred at a time: rows of key,
+    place (tasks hold ascending ranges) and text."""
+    from itertools import count, groupby, islice
+
+    from pyspark import TaskContext
+
+    place = count(TaskContext.get().partitionId() << 33)
+    for batch in batches:
+        rows = {"k": [], "place": [], "text": []}
+        for key, values in groupby(zip(batch.column("k").to_pylist(), batch.column("v").to_pylist(), strict=True), lambda row: row[0]):
+            while part := [value for _, value in islice(values, DIGEST_CHUNK)]:
+                rows["k"].append(key)
+                rows["place"].append(next(place))
+                rows["text"].append(",".join(part))
+        yield _as_batch(rows, {"k": "int64", "place": "int64", "text": "string"})
+
+
+def _digests(batches):
+    """SHA-256 of the comma-joined texts of each key, for rows sorted by key and place;
+    one hash object at a time, so memory does not grow with a key's rows."""
     import hashlib
 
-    import numpy as np
-    import pandas as pd
-
-    key, h, first = None, None, True
-    for pdf in batches:
-        out_k, out_h = [], []
-        keys = pdf["k"].to_numpy()
-        values = pdf["v"].tolist()
-        if len(keys) == 0:
-            continue
-        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for a, b in zip(edges[:-1], edges[1:]):
-            if keys[a] != key:
-                if key is not None:
-                    out_k.append(key)
-                    out_h.append(h.hexdigest())
-                key, h, first = keys[a], hashlib.sha256(), True
-            if not first:
-                h.update(b",")
-            h.update(",".join(values[a:b]).encode("utf-8"))
-            first = False
-        if out_k:
-            yield pd.DataFrame({"k": np.array(out_k, dtype="int64"), "audit_hash": out_h})
-    if key is not None:
-        yield pd.DataFrame({"k": np.array([key], dtype="int64"), "audit_hash": [h.hexdigest()]})
+    key = digest = None
+    for batch in batches:
+        done = {"k": [], "audit_hash": []}
+        for k, text in zip(batch.column("k").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            if k == key:
+                digest.update(b"," + text.encode())
+                continue
+            if digest:
+                done["k"].append(key)
+                done["audit_hash"].append(digest.hexdigest())
+            key, digest = k, hashlib.sha256(text.encode())
+        yield _as_batch(done, {"k": "int64", "audit_hash": "string"})
+    if digest:
+        yield _as_batch({"k": [key], "audit_hash": [digest.hexdigest()]}, {"k": "int64", "audit_hash": "string"})
+
+
+def _as_batch(columns, kinds):
+    import pyarrow as pa
+
+    return pa.RecordBatch.from_arrays([pa.array(values, kinds[name]) for name, values in columns.items()], list(columns))
 
 
 def ordered_digests(rows: DataFrame, key: Column, order: list[Column], value: Column) -> DataFrame:
-    """Per key: the lower-case hex SHA-256 of the key's values joined by commas
-    in ``order``.
+    """Per key: the lower-case hex SHA-256 of the key's values joined by commas in
+    ``order``; NULL values are left out.
 
-    The hash is sequential by definition, so each key's rows pass through one
-    task; they stream there in sorted order (range partitioning by key, then
-    Spark's external sort, which spills) and are hashed batch by batch, never
-    gathered into one array.
+    Many tasks sort ranges of keys and order and join the sorted values to long texts.
+    Only the hash itself is sequential: a key's texts stream through one task, which
+    sees one row for every ``DIGEST_CHUNK`` values.
     """
-    keyed = rows.select(key.cast("bigint").alias("k"), *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                        value.cast("string").alias("v"))
-    ordered = keyed.repartitionByRange("k").sortWithinPartitions("k", *[f"_o{i}" for i in range(len(order))])
-    return ordered.select("k", "v").mapInPandas(_digest_runs, "k bigint, audit_hash string")
+    by = [f"_o{i}" for i in range(len(order))]
+    keyed = rows.select(key.cast("bigint").alias("k"), *[o.alias(name) for o, name in zip(order, by, strict=True)],
+                        value.cast("string").alias("v")).where(F.col("v").isNotNull())
+    ordered = keyed.repartitionByRange("k", *by).sortWithinPartitions("k", *by)
+    chunks = ordered.select("k", "v").mapInArrow(_chunks, "k bigint, place bigint, text string")
+    return chunks.repartition("k").sortWithinPartitions("k", "place").mapInArrow(_digests, "k bigint, audit_hash string")
 
 
 def snapshot_columns(cfg: Settings = DEFAULT) -> list[Column]:
@@ -302,11 +320,11 @@ WEEK_ANCHOR_MICROS = 4 * MICROS_PER_DAY + 6 * MICROS_PER_HOUR
 WEEK_MICROS = 7 * MICROS_PER_DAY
 
 
-def weekly_snapshots(scans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """One snapshot per week ending Monday 06:00 UTC that holds scans."""
-    week_end = (
-        F.floor((micros("usage_time") - WEEK_ANCHOR_MICROS) / WEEK_MICROS) + 1
-    ) * WEEK_MICROS + WEEK_ANCHOR_MICROS
+def weekly_snapshots(scans: DataFrame, cfg: Settings = DEFAULT, weekday: int = 0) -> DataFrame:
+    """One snapshot per week ending Monday 06:00 UTC that holds scans, or ending on
+    another ``weekday`` (Monday = 0)."""
+    anchor = WEEK_ANCHOR_MICROS + weekday * MICROS_PER_DAY
+    week_end = (F.floor((micros("usage_time") - anchor) / WEEK_MICROS) + 1) * WEEK_MICROS + anchor
     agg = scans.groupBy(week_end.alias("week_end_us")).agg(*snapshot_columns(cfg))
     agg = _with_digest(agg, scans, week_end, "week_end_us")
     end_ts = F.timestamp_micros(F.col("week_end_us"))
@@ -317,6 +335,61 @@ def weekly_snapshots(scans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     ).select(*SNAPSHOT_OUTPUT, end_ts.alias("snapshot_date")).orderBy("period_end")
 
 
+AUDITED = ("total_scans", "total_flags", "privileged_flags", "off_hours_flags", "unique_users", "credit_consumption", "audit_hash")
+
+
+def snapshot_audit(scans: DataFrame, raw: DataFrame, snapshots: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Each stored snapshot checked against the log, and weeks that lack one.
+
+    ``finding`` is the first that applies: ``missing`` (a week that has ended and holds
+    scans, without a snapshot), ``superseded`` (the period was stored again later),
+    ``not covered`` (the log begins after the week did), ``differs`` (``differing`` names
+    the columns that do) or ``confirmed``.  ``raw`` is the log with every delivery; it
+    tells how far the log reaches.  Weeks are recomputed once for every weekday on which
+    stored periods end, normally Monday only.
+    """
+    weekdays = {0} | {row[0] for row in snapshots.select(F.weekday("period_end")).where("period_end is not null").distinct().collect()}
+    weeks = None
+    for weekday in sorted(weekdays):
+        own = weekly_snapshots(scans, cfg, weekday).select("period_end", *[F.col(c).alias(f"log_{c}") for c in AUDITED])
+        weeks = own if weeks is None else weeks.union(own)
+    weeks = written_once(weeks, "recomputed-weeks")
+    reach = raw.agg(F.min(micros("usage_time")).alias("begins"), F.max(micros("loaded_at")).alias("reaches")).first()
+
+    end_us = F.unix_date("period_end").cast("bigint") * MICROS_PER_DAY + 6 * MICROS_PER_HOUR
+    stored_later = Window.partitionBy("period_end").orderBy(F.desc("snapshot_date"), F.desc("snapshot_id"))
+    compared = snapshots.withColumn("place", F.row_number().over(stored_later)).join(weeks, "period_end", "left")
+
+    def differs(name: str) -> Column:
+        if name == "audit_hash":
+            return ~F.col(name).eqNullSafe(F.coalesce(f"log_{name}", F.sha2(F.lit(""), 256)))
+        found = F.coalesce(f"log_{name}", F.lit(0))
+        if name == "credit_consumption":
+            return F.coalesce(F.abs(F.col(name) - found) > 0.000001, F.lit(True))
+        return ~F.col(name).eqNullSafe(found)
+
+    names = F.array_compact(F.array(*[F.when(differs(name), name) for name in sorted(AUDITED)]))
+    covered = end_us - WEEK_MICROS >= F.lit(reach.begins).cast("bigint")
+    finding = (
+        F.when(F.col("place") > 1, "superseded")
+        .when(~F.coalesce(covered, F.lit(False)), "not covered")
+        .when(F.size(names) > 0, "differs")
+        .otherwise("confirmed")
+    )
+    judged = compared.select("period_end", "snapshot_id", finding.alias("finding"), names.alias("differing"), "log_total_scans")
+    missing = weeks.join(snapshots, "period_end", "left_anti").where(
+        (F.weekday("period_end") == 0) & (end_us <= F.lit(reach.reaches).cast("bigint"))
+    )
+    judged = judged.unionByName(missing.select("period_end", F.lit("missing").alias("finding"), "log_total_scans"), allowMissingColumns=True)
+    return judged.select(
+        "period_end",
+        "snapshot_id",
+        "finding",
+        F.when(F.col("finding") == "differs", F.col("differing")).otherwise(F.array().cast("array<string>")).alias("differing"),
+        F.coalesce("log_total_scans", F.lit(0)).alias("log_scans"),
+    ).orderBy("period_end", "snapshot_id")
+
+
 # Reference SQL of the compliance reports at their standard parameters (as of
 # 2024-05-27 00:00 UTC), over the scan log registered as the view scan_log.
 _PRIV = "flagged AND role_name IN ('ACCOUNTADMIN', 'SYSADMIN', 'SECURITYADMIN')"
@@ -364,6 +437,37 @@ SELECT CAST((week_end - INTERVAL 7 DAY) AT TIME ZONE 'UTC' AS DATE) AS period_st
 FROM w GROUP BY week_end
 """
 
+SNAPSHOT_AUDIT_SQL = f"""
+WITH weeks AS ({WEEKLY_COMPLIANCE_SNAPSHOT_SQL}),
+reach AS (SELECT min(usage_time) AS begins, max(loaded_at) AS reaches FROM scan_log),
+judged AS (
+    SELECT s.period_end, s.snapshot_id,
+           row_number() OVER (PARTITION BY s.period_end ORDER BY s.snapshot_date DESC, s.snapshot_id DESC) > 1 AS old,
+           coalesce((s.period_end + INTERVAL 6 HOUR - INTERVAL 7 DAY) AT TIME ZONE 'UTC' >= begins, false) AS covered,
+           list_filter([
+               CASE WHEN s.audit_hash <> coalesce(w.audit_hash, sha256('')) THEN 'audit_hash' END,
+               CASE WHEN abs(s.credit_consumption - coalesce(w.credit_consumption, 0)) > 0.000001
+                    THEN 'credit_consumption' END,
+               CASE WHEN s.off_hours_flags <> coalesce(w.off_hours_flags, 0) THEN 'off_hours_flags' END,
+               CASE WHEN s.privileged_flags <> coalesce(w.privileged_flags, 0) THEN 'privileged_flags' END,
+               CASE WHEN s.total_flags <> coalesce(w.total_flags, 0) THEN 'total_flags' END,
+               CASE WHEN s.total_scans <> coalesce(w.total_scans, 0) THEN 'total_scans' END,
+               CASE WHEN s.unique_users <> coalesce(w.unique_users, 0) THEN 'unique_users' END
+           ], lambda x: x IS NOT NULL) AS differing,
+           coalesce(w.total_scans, 0)::BIGINT AS log_scans
+    FROM compliance_snapshots s CROSS JOIN reach LEFT JOIN weeks w ON w.period_end = s.period_end
+)
+SELECT period_end, snapshot_id,
+       CASE WHEN old THEN 'superseded' WHEN NOT covered THEN 'not covered' WHEN len(differing) > 0 THEN 'differs'
+            ELSE 'confirmed' END AS finding,
+       CASE WHEN NOT old AND covered THEN differing ELSE [] END AS differing, log_scans
+FROM judged
+UNION ALL
+SELECT period_end, NULL, 'missing', [], total_scans FROM weeks CROSS JOIN reach
+WHERE (period_end + INTERVAL 6 HOUR) AT TIME ZONE 'UTC' <= reaches
+  AND period_end NOT IN (SELECT period_end FROM compliance_snapshots)
+"""
+
 _CONTROL_COUNTS = SCANS_SQL + f"""
 , c AS (
     SELECT count(*) AS n, count(*) FILTER (WHERE flagged) AS f, count(*) FILTER (WHERE {_PRIV}) AS p,

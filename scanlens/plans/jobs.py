@@ -330,6 +330,11 @@ def compliance_snapshot(spark, data_dir, as_of=REPORT_AS_OF):
     return compliance.compliance_snapshot(scans(spark, data_dir), as_of)
 
 
+def snapshot_audit(spark, data_dir):
+    raw = read_scan_log(spark, table_path(data_dir, "scan_log"))
+    return compliance.snapshot_audit(scans(spark, data_dir), raw, read_snapshots(spark, data_dir))
+
+
 # Incidents
 
 
@@ -365,6 +370,12 @@ def maintain_incident_store(spark, data_dir, store: str | None = None):
     )
 
 
+def incident_response_times(spark, data_dir):
+    from scanlens.operators.response import incident_response_times as response_times
+
+    return response_times(read_incidents(spark, data_dir), read_incident_updates(spark, data_dir))
+
+
 def incident_backlog(spark, data_dir):
     return incidents.incident_backlog(read_incidents(spark, data_dir), read_incident_updates(spark, data_dir))
 
@@ -577,6 +588,17 @@ def export_scans_csv(spark, data_dir, as_of=REPORT_AS_OF, days: int = 3):
     return stores.read_exported_csv(spark, f"{work}/csv")
 
 
+def restore_scans_csv(spark, data_dir, folder: str | None = None):
+    """Archive the landed scans as CSV below ``folder`` and load the archive back into a
+    canonical table, which is returned."""
+    from scanlens.session import new_work_dir
+    from scanlens.sources import archive
+
+    folder = folder or new_work_dir(spark, "archive")
+    archive.write_archive(ingest_scan_log(spark, data_dir, stream=False), f"{folder}/csv")
+    return archive.restore_archive(spark, f"{folder}/csv", f"{folder}/scans", f"{folder}/quarantine")
+
+
 def late_arrivals(spark, data_dir, table: str | None = None):
     """Write the late scans to ``table``, for a batch replay, and return them."""
     from scanlens.operators.lateness import late_arrivals as late

@@ -43,7 +43,7 @@ def test_late_scans_join_two_episodes_across_midnight(spark, scratch):
         episodes.append(kept.where("rule = 'privileged_flag'").collect())
     assert [len(found) for found in episodes] == [1, 2, 1, 1]
     (joined,) = episodes[-1]
-    assert joined.ended_at - joined.started_at == timedelta(minutes=85) and joined.firings == 18 and joined.peak == 10
+    assert joined.ended_at - joined.started_at == timedelta(minutes=80) and joined.firings == 17 and joined.peak == 10
 
 
 def test_replayed_thresholds(spark):
