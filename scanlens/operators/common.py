@@ -27,6 +27,30 @@ def top_ranked(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank
     return ranked.select(rank_col, *df.columns)
 
 
+def newest_tail(scans: DataFrame, raw: DataFrame, n: int, wanted: Column | None = None) -> DataFrame:
+    """The newest part of ``scans`` that surely holds the ``n`` newest of them, or of
+    those that are ``wanted``.
+
+    ``raw`` is the log that ``scans`` were deduplicated from.  A top-k over its times
+    gives a cut-off, which widens until enough scans lie above it.  As every delivery of a
+    scan has the same time, the cut-off reaches the files, and only the tail is
+    deduplicated instead of the whole log.
+    """
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if wanted is None else rows.where(wanted)
+
+    size = 4 * n
+    while True:
+        times = chosen(raw).select(F.unix_micros("usage_time").alias("at")).orderBy(F.desc("at")).limit(size)
+        rows, oldest = times.agg(F.count("*"), F.min("at")).first()
+        if rows < size:
+            return scans
+        tail = scans.where(F.col("usage_time") >= F.timestamp_micros(F.lit(oldest)))
+        if chosen(tail).limit(n).count() == n:
+            return tail
+        size *= 8
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on grouping keys, of which NULL equals NULL as in a ``groupBy``."""
     renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})

@@ -18,7 +18,8 @@ from scanlens.sources.scan_log import SCANS_SQL
 def late_arrivals(scans: DataFrame, delay_minutes: int = 10) -> DataFrame:
     """Scans whose ``usage_time`` is before the watermark of their load.
 
-    ``scans`` carries each scan once, at its earliest ``loaded_at``.
+    ``scans`` carries each scan once, at its earliest ``loaded_at``.  All scans of one
+    bulk load share its mark; adaptive execution splits that join where a load is large.
     """
     loads = scans.groupBy("loaded_at").agg(F.max("usage_time").alias("load_max"))
     loads = loads.withColumn("load_minute", F.date_trunc("minute", "loaded_at")).withColumn("load_day", utc_date("loaded_at"))

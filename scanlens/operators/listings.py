@@ -16,13 +16,14 @@ from scanlens.config import DEFAULT, Settings
 from scanlens.functions import flagged, off_hours, privileged, utc_date, utc_hour
 from scanlens.functions.calendar import MICROS_PER_MINUTE, micros
 from scanlens.operators.common import last, top_ranked
-from scanlens.sources.scan_log import SCANS_SQL
 from scanlens.sources.scan_log import SCANS_SQL, period
 
+
 def newest_first():
     """Order of the feeds: newest first, ties by scan id."""
     return [F.desc("usage_time"), F.asc("scan_id")]
 
+
 SCAN_COLUMNS = (
     "scan_id",
     "user_name",

@@ -15,6 +15,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanlens.config import REPORT_AS_OF, REPORT_DAYS
 from scanlens.operators import (
@@ -31,6 +32,7 @@ from scanlens.operators import (
     usage,
     velocity,
 )
+from scanlens.operators.common import newest_tail
 from scanlens.schema import COMPLIANCE_SNAPSHOTS, INCIDENT_UPDATES, INCIDENTS, SCAN_FEED
 from scanlens.sources.scan_log import load_scans, read_scan_log
 
@@ -100,12 +102,17 @@ def recent_scans(spark, data_dir, as_of=REPORT_AS_OF):
     return listings.recent_scans(scans(spark, data_dir), as_of)
 
 
-def activity_feed(spark, data_dir):
-    return listings.activity_feed(scans(spark, data_dir))
+def _newest(spark, data_dir, n: int, wanted=None):
+    """Scans of the log's newest part, enough for its ``n`` newest wanted ones."""
+    return newest_tail(scans(spark, data_dir), read_scan_log(spark, table_path(data_dir, "scan_log")), n, wanted)
 
 
-def incident_timeline(spark, data_dir):
-    return listings.incident_timeline(scans(spark, data_dir))
+def activity_feed(spark, data_dir, n: int = 25):
+    return listings.activity_feed(_newest(spark, data_dir, n), n)
+
+
+def incident_timeline(spark, data_dir, n: int = 12):
+    return listings.incident_timeline(_newest(spark, data_dir, n, F.col("flagged")), n)
 
 
 # Rollups
@@ -338,12 +345,12 @@ def snapshot_audit(spark, data_dir):
 # Incidents
 
 
-def incident_list(spark, data_dir, as_of=REPORT_AS_OF):
-    return incidents.incident_list(scans(spark, data_dir), as_of)
+def incident_list(spark, data_dir, as_of=REPORT_AS_OF, n: int = 20):
+    return incidents.incident_list(_newest(spark, data_dir, n, F.col("flagged")), as_of, n)
 
 
 def incident_summary(spark, data_dir, as_of=REPORT_AS_OF):
-    return incidents.incident_summary(incidents.incident_list(scans(spark, data_dir), as_of))
+    return incidents.incident_summary(incident_list(spark, data_dir, as_of))
 
 
 def merge_incident_updates(spark, data_dir, folder: str | None = None):
@@ -426,11 +433,11 @@ def ingest_scan_log(spark, data_dir, stream: bool = True):
 def ingest_scan_feed(spark, data_dir, table: str | None = None):
     """Append the feed's scans to the canonical ``table`` (a fresh one by default) and
     return them as decoded."""
-    from scanlens.session import new_work_dir
+    from scanlens.session import new_work_dir, written_once
     from scanlens.sources.scan_feed import decode_feed
     from scanlens.streaming.landing import land_feed
 
-    decoded = decode_feed(read_feed(spark, data_dir))
+    decoded = written_once(decode_feed(read_feed(spark, data_dir)), "decoded-feed")
     land_feed(decoded, table or f"{new_work_dir(spark, 'feed')}/scans")
     return decoded
 
@@ -442,8 +449,6 @@ def bad_feed_rows(spark, data_dir):
 
 
 def normalize_scans(spark, data_dir):
-    from pyspark.sql import functions as F
-
     from scanlens.sources.scan_feed import decode_feed
     from scanlens.streaming.landing import canonical, earliest_delivery, invalid_reason
 

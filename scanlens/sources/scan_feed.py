@@ -38,9 +38,16 @@ def _blank(text: Column) -> Column:
 
 def _only(text: Column, kind: str) -> Column:
     """The text as one JSON value of ``kind``; NULL if it is not, or if more follows.
-    It is read as the sole item of an array, which no trailing text survives."""
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", STRICT)
-    return F.when(F.array_size(items) == 1, F.get(items, 0))
+
+    It is read as the first of two items of an array.  The reader stops at the first
+    bracket that closes the array, so the second item, a hash of the text itself, comes
+    back only if the text had nothing but its value."""
+    end = F.xxhash64(text).cast("string")
+    last = F.concat(F.lit('{"'), end, F.lit('":""}')) if kind.startswith("map") else F.concat(F.lit('["'), end, F.lit('"]'))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), last, F.lit("]")), f"array<{kind}>", STRICT)
+    second = F.get(items, 1)
+    closed = F.map_contains_key(second, end) if kind.startswith("map") else F.array_contains(second, end)
+    return F.when((F.array_size(items) == 2) & closed, F.get(items, 0))
 
 
 def _as_long(text: Column) -> Column:

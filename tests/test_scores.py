@@ -73,12 +73,10 @@ def test_velocity_spike(spark):
 
 
 def test_spike_of_exactly_three_times(spark):
-    # Three hours of 1 scan and one of 3: mean 6/4 = 1.5, and 3 < 4.5, so no
-    # alert; with hours of 1, 1, 1, 1, 1 and 3 the mean is 8/6 and 3 >= 4.
+    # Hours of 1, 1, 1, 1, 1 and 3 scans have a mean of 8/6, and 3 is below 3 x 8/6 = 4.
     rows = [scan(i, NOW.replace(hour=8 + i)) for i in range(5)]
     rows += [scan(10 + j, NOW.replace(hour=14, minute=j)) for j in range(3)]
-    got = velocity.velocity_alerts(scans_of(spark, rows)).collect()
-    assert [(x.hourly_count, x.multiple) for x in got] == [(3, 2.3)] or got == []
+    assert velocity.velocity_alerts(scans_of(spark, rows)).count() == 0
     # Exactly at the multiplier: hours 1, 1, 1, 1, 1, 1, 1, 1, 1 and 9 give a
     # mean of 1.8 and 9 / 1.8 = 5; 3 x 1.8 = 5.4 <= 9, so it alerts.
     rows = [scan(i, NOW.replace(hour=i)) for i in range(9)]

@@ -50,6 +50,19 @@ def test_streamed_jobs_on_an_empty_log(spark, scratch):
         assert job(spark, scratch).count() == 0
 
 
+def test_an_earlier_delivery_that_comes_later_takes_the_scans_place(spark, scratch):
+    early = [scan(i, NOW - timedelta(hours=i)) for i in range(30)]
+    late = [row | {"loaded_at": row["loaded_at"] + timedelta(hours=5)} for row in early]
+    for batch in (late[:20], early[10:], late, early[:3]):
+        raw_log(spark, batch).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        paths = refresh.run_refresh(spark, f"{scratch}/log", f"{scratch}/work", summaries=("hourly",))
+    landing.land_scan_log(spark, f"{scratch}/log", f"{scratch}/scans", f"{scratch}/bad")
+    landed = landing.read_landed(spark, paths["scans"])
+    assert _rows(landed) == _rows(landing.read_landed(spark, f"{scratch}/scans"))
+    assert landed.count() == 30
+    assert refresh.read_hourly_summary(spark, paths["hourly"], NOW + timedelta(days=1)).groupBy().sum("scan_count").first()[0] == 30
+
+
 def test_outbox_without_a_firing(spark, scratch):
     raw_log(spark, [scan(1, REPORT_AS_OF - timedelta(hours=14))]).write.parquet(f"{scratch}/scan_log.parquet")
     assert jobs.alert_outbox(spark, scratch).count() == 0
@@ -92,6 +105,13 @@ def test_a_stray_landed_table_changes_no_report(spark, scratch):
         ('{"tool_type": "web_search"} junk', 0, False),
         ('[{"tool_type": "web_search"}] junk', 0, False),
         ('{"tool_type": "a"}, {"tool_type": "b"}', 0, False),
+        ('{"tool_type": "a"}] junk', 0, False),
+        ('{"tool_type": "a"}]', 0, False),
+        ('[{"tool_type": "a"}]]', 0, False),
+        ('[{"tool_type": "a"}], [', 0, False),
+        ('["{\\"tool_type\\": \\"a\\"}] junk"]', 0, False),
+        ('["{\\"tool_type\\": \\"a\\"}"]', 1, True),
+        ("[]", 0, True),
     ],
 )
 def test_only_valid_json_is_decoded(spark, text, items, good):
