@@ -12,6 +12,7 @@ tried only between texts that these links left in different components.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -73,12 +74,12 @@ def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells = np.bincount(text * CELLS + (shingles & np.uint64(CELLS - 1)).astype(np.int64), minlength=part.num_rows * CELLS)
             cells = np.minimum(cells, 255).astype(np.uint8).tobytes()
             cells = [cells[i * CELLS : (i + 1) * CELLS] if new else None for i, new in enumerate(fresh)]
-            none = [pa.nulls(part.num_rows, pa.int32()), pa.nulls(part.num_rows, pa.list_(pa.int64()))]
+            none = [pa.nulls(part.num_rows, pa.int32()), pa.nulls(part.num_rows, pa.binary())]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("key"), pa.array(sizes), pa.array(cells, pa.binary()), *none], names)
     if kind is not None:
         pieces = len(counts) // _PIECE
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(pieces, kind), pa.nulls(pieces, pa.binary()), pa.nulls(pieces, pa.int64()), pa.nulls(pieces, pa.binary()), pa.array(np.arange(pieces), pa.int32()), list_array(counts, np.full(pieces, _PIECE))],
+            [pa.nulls(pieces, kind), pa.nulls(pieces, pa.binary()), pa.nulls(pieces, pa.int64()), pa.nulls(pieces, pa.binary()), pa.array(np.arange(pieces), pa.int32()), pa.array([zlib.compress(piece.tobytes(), 1) for piece in counts.astype(np.int32).reshape(-1, _PIECE)])],
             names,
         )
 
@@ -86,8 +87,8 @@ def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _add_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts"), strict=True):
-            total[piece] = total.get(piece, 0) + counts.values.to_numpy()
+        for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+            total[piece] = total.get(piece, 0) + np.frombuffer(zlib.decompress(counts), np.int32).astype(np.int64)
     for piece, counts in total.items():
         yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), list_array(counts, np.array([len(counts)]))], ["piece", "counts"])
 
@@ -200,15 +201,16 @@ def _similar(pairs: DataFrame, texts: DataFrame, cells: DataFrame, fragment) ->
     sided = cells.select(F.col("key").alias("a"), F.col("cells").alias("a_cells")).join(pairs, "a")
     sided = small_side(keep(sided, "sided-pairs"), CELLS + 128)
     sided = cells.select(F.col("key").alias("b"), F.col("cells").alias("b_cells")).join(sided, "b")
-    pairs = keep(sided.mapInArrow(_cells_fit, "a binary, b binary, a_size int, b_size int").distinct(), "pairs")
-
-    sides = pairs.select(F.col("a").alias("key"), "*").union(pairs.select(F.col("b").alias("key"), "*"))
-    wanted = small_side(keep(sides.select("key").distinct(), "pair-texts"), 64)
-    segments = texts.join(wanted, "key").mapInArrow(_segments(fragment), "key binary, fragment int, grams array<int>")
-    sent = keep(segments, "segments").join(small_side(sides, 128), "key")
-    side = [F.first(F.when(F.col("key") == F.col(c), F.col("grams")), ignorenulls=True).alias(f"{c}_grams") for c in ("a", "b")]
-    partial = sent.groupBy("a", "b", "a_size", "b_size", "fragment").agg(*side)
-    common = F.coalesce(F.array_size(F.array_intersect("a_grams", "b_grams")), F.lit(0))
+    pairs = keep(sided.mapInArrow(_cells_fit, "a bigint, b bigint, a_size int, b_size int").distinct(), "pairs")
+
+    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    wanted = small_side(keep(ends, "pair-texts"), 64)
+    segments = keep(texts.join(wanted, "key").mapInArrow(_segments(fragment), "key bigint, fragment int, grams array<int>"), "segments")
+    # Only one side's n-grams travel for each pair; those of the other, often the leader
+    # of many texts, are sent once.
+    sent = segments.withColumnsRenamed({"key": "b", "grams": "b_grams"}).join(small_side(pairs, 128), "b")
+    partial = sent.join(segments.withColumnsRenamed({"key": "a", "grams": "a_grams"}), ["a", "fragment"])
+    common = F.array_size(F.array_intersect("a_grams", "b_grams"))
     summed = partial.groupBy("a", "b", "a_size", "b_size").agg(F.sum(common).alias("common"))
     return keep(summed.where(f"{FROM} * common >= {LEAST} * (a_size + b_size - common)").select("a", "b"), "similar")
 
@@ -217,19 +219,21 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups of near-duplicate texts.
 
     Returns (profiles, groups): a row per document with ``doc_id``, ``key`` (the
-    digest of its text) and ``n_shingles``; and a row per text that is linked to a
-    different text, with ``node`` (its key) and ``root`` (the key of its group).
+    digest of its text), ``number`` and ``n_shingles``; and a row per text that is linked
+    to a different text, with ``node`` (its number) and ``root`` (the number of its group).
+    A text's number is a 64-bit hash of its digest, which halves what is shuffled.
     NULL and wordless texts have an empty set and link with nothing.
     """
     spark = docs.sparkSession
     source = docs.select("doc_id", text_key(F.col("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    profiles = keep(source.mapInArrow(_profile, f"doc_id {kind}, key binary, n_shingles bigint, cells binary, piece int, counts array<bigint>"), "profiles")
+    profiles = keep(source.mapInArrow(_profile, f"doc_id {kind}, key binary, n_shingles bigint, cells binary, piece int, counts binary"), "profiles")
     rank, fragment = (spark.sparkContext.broadcast(x) for x in global_order(profiles))
-    texts, cells = source.select("key", "text"), profiles.where("cells is not null").select("key", "cells")
+    number = F.xxhash64("key")
+    texts, cells = source.select(number.alias("key"), "text"), profiles.where("cells is not null").select(number.alias("key"), "cells")
 
-    heads = texts.mapInArrow(_prefixes(rank), "gram bigint, place int, size int, key binary")
-    member = "gram bigint, place int, size int, key binary, lead_place int, lead_size int, lead_key binary, many boolean"
+    heads = texts.mapInArrow(_prefixes(rank), "gram bigint, place int, size int, key bigint")
+    member = "gram bigint, place int, size int, key bigint, lead_place int, lead_size int, lead_key bigint, many boolean"
     blocks = keep(heads.repartition("gram").sortWithinPartitions("gram", "place", "key").mapInArrow(_blocks, member), "blocks")
 
     # Two texts alone with an n-gram are compared.  In larger circles each text is
@@ -252,12 +256,13 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     late = _similar(across, texts, cells, fragment)
     if not late.isEmpty():
         groups = keep(components(links.union(late)), "groups")
-    return profiles.where("piece is null").select("doc_id", "key", "n_shingles"), groups
+    return profiles.where("piece is null").select("doc_id", "key", number.alias("number"), "n_shingles"), groups
 
 
 def _members(profiles: DataFrame, groups: DataFrame) -> DataFrame:
     """Documents with the group of their text; equal texts form a group of their own."""
-    return profiles.join(groups, profiles["key"] == groups["node"], "left").select("doc_id", "n_shingles", "key", F.coalesce("root", "key").alias("root"))
+    root = F.coalesce(F.unhex(F.hex("root")), "key").alias("root")
+    return profiles.join(groups, profiles["number"] == groups["node"], "left").select("doc_id", "n_shingles", "key", root)
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
