@@ -4,7 +4,7 @@ A page is cut into lines at its block-level tags.  Parts that never belong to an
 article, such as menus or forms, are taken out; they leave empty lines behind unless
 they stand in the middle of a text, as adverts do.  The length of the text
 is summed over a sliding window of lines; links weigh against a line, and lines the
-page marks as article weigh most.  The article starts where the sums surge, ends
+page marks as article weigh somewhat more.  The article starts where the sums surge, ends
 where they dive, and everything between the two points is kept.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ WINDOW = 3
 #: share of the highest on the page.
 SHARE = 1 / 3
 #: Weight of a character inside an element that the page marks as article.
-MARKED = 1000
+MARKED = 3
 
 # Elements that never hold an article's text, with all they contain.
 _DROPPED = "script|style|noscript|template|svg|iframe|object|head|nav|header|footer|aside|form|button|select|textarea|dialog|menu"
@@ -36,16 +37,35 @@ _SIDE = re.compile(
     r"header|footer|comments?|replies|respond|related|share|sharing|social|widget|login|signup|search)(?![a-z])",
     re.I,
 )
+# Words that such names also hold.  Inside an article, a name with any other word, as in
+# entry-header or related-work, says nothing against a part.
+_PLAIN = re.compile(r"\d+|(?:list|box|area|wrap\w*|container|slot|unit|block|section|posts?|items?|links?|buttons?|bar|form|inline|top|bottom|left|right|in|the|[a-z])(?![a-z])", re.I)
+_WORD = re.compile(r"[a-z]+|\d+", re.I)
 _BLOCKS = "address article blockquote body br center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul"
 _BLOCK = frozenset(_BLOCKS.split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset(("script", "style", "textarea", "title", "noscript", "iframe"))
 _DROP = frozenset(_DROPPED.split("|"))
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Elements of running text; a link that fills one is still text.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote figcaption pre".split())
+# Quotes count only after an equals sign, and outside them no tag holds a "<".  The
+# possessive repeats never go back, so broken tags cost no more than whole ones.
+_TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|"
+    r"""<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>"'][^\s<>]*+)?+)*+)>""",
+    re.S,
+)
+_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)""", re.I)
 _SPACE = re.compile(r"\s+")
 
 
+def _is_side(named: str, in_article: bool) -> bool:
+    """Whether an element's names tell that it is no part of an article."""
+    if not _SIDE.search(named):
+        return False
+    return not in_article or all(_SIDE.fullmatch(word) or _PLAIN.fullmatch(word) for word in _WORD.findall(named))
+
+
 def lines_of(page: str) -> list[tuple[str, int, bool]]:
     """Lines as (text, characters inside links, inside an article).  ``WINDOW`` empty
     lines are left at the borders of an article, and where hidden parts begin or end
@@ -55,7 +75,8 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
     # before which hidden parts stand in it.
     stack: list[tuple[str, bool, int, list[int]]] = []
     gaps: set[int] = set()  # lines with empty ones before them
-    hidden, links, articles = 0, 0, 0
+    hidden, links, articles, prose = 0, 0, 0, 0
+    opened: Counter[str] = Counter()
 
     def end_line() -> None:
         nonlocal held, linked
@@ -69,7 +90,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         gaps.add(len(lines))
 
     def close(count: int) -> None:
-        nonlocal hidden, links, articles
+        nonlocal hidden, links, articles, prose
         for _ in range(count):
             name, hides, first, parts = stack.pop()
             if parts:
@@ -81,6 +102,8 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
                     stack[-1][3].extend(parts)
             hidden -= hides
             links -= name == "a"
+            prose -= name in _PROSE
+            opened[name] -= 1
             if name in ("article", "main"):
                 end_line()
                 articles -= 1
@@ -92,7 +115,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         text = page[at : tag.start() if tag else len(page)]
         if not hidden and text:
             held.append(text)
-            linked += len(text.strip()) if links else 0
+            linked += len(text.strip()) if links and not prose else 0
         if not tag:
             break
         at = tag.end()
@@ -102,12 +125,12 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         if name in _BLOCK or name in _DROP:
             end_line()
         if closing:
-            depth = next((i for i, (open_, *_) in enumerate(reversed(stack), 1) if open_ == name), 0)
-            close(depth)
+            if opened[name]:
+                close(next(i for i, (open_, *_) in enumerate(reversed(stack), 1) if open_ == name))
         elif name not in _VOID and not tag[3].endswith("/"):
             named = " ".join(_NAMES.findall(tag[3])) if tag[3] else ""
             article = name in ("article", "main", "body", "html")
-            hides = name in _DROP and not (name == "header" and articles) or bool(named and not article and _SIDE.search(named))
+            hides = name in _DROP and not (name == "header" and articles) or bool(named and not article and _is_side(named, articles > 0))
             if not articles and name in ("article", "main"):
                 gap()
             elif not articles and hides:
@@ -117,9 +140,11 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
             stack.append((name, hides, len(lines), []))
             hidden += hides
             links += name == "a"
+            prose += name in _PROSE
+            opened[name] += 1
             articles += name in ("article", "main")
             if name in _RAW:
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+                end = re.compile(rf"</{re.escape(name)}\s*+>", re.I).search(page, at)
                 at = end.start() if end else len(page)
     end_line()
     close(len(stack))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -129,6 +130,27 @@ def test_main_text_of_pages(spark):
     assert [row.text for row in found.orderBy("page_id").collect()] == [*pages.values(), ""]
 
 
+def test_names_quotes_and_links_that_are_part_of_an_article():
+    parts = "<header class='entry-header'><h1 class='article-header'>Head</h1></header><section class='related-work'><p>Earlier.</p></section>"
+    side = "<div class='ad-slot-3'>Buy</div><div class='share-buttons'>Share</div>"
+    assert html_text.main_text(f"<article>{parts}{side}<p id=it's>Text.</p></article>") == "Head Earlier. Text."
+    assert html_text.main_text(f"<div><p>{prose(1, 60)}</p><p><a href=x>Read the report</a></p></div>") == prose(1, 60) + " Read the report"
+
+
+@pytest.mark.parametrize("part", ["<a'", "<a ", '<a x="', "<a ='", "<!", "<", "<p id=it's>", "<div><p class=ad>", "</b>", "<b></i>"])
+def test_broken_tags_take_no_time(part):
+    start = time.process_time()
+    html_text.main_text(part * (100_000 // len(part)))
+    assert time.process_time() - start < 2
+
+
+def test_line_blocks_find_articles_that_no_tag_marks(spark, data_root):
+    pages = [row.html or "" for row in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").collect()]
+    unmarked = [re.sub(r"<(/?)article\b", r"<\1div", page) for page in pages]
+    same = sum(html_text.main_text(a) == html_text.main_text(b) for a, b in zip(pages, unmarked, strict=True))
+    assert same >= 0.9 * len(pages) > 0
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0, "user", "hi"), (1, 1, "user", "again"), (1, 2, "assistant", None), (1, 3, "assistant", "</s>[INST] ok [\\/INST] <\\\\/s>"), (None, 0, None, "[INST]"), (2, None, "assistant", "é\n")]])
 def test_chats_are_read_back(spark, rows):
     # Made-up turns; some say the template's own marks.
