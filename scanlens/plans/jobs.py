@@ -524,6 +524,19 @@ def alert_outbox(spark, data_dir):
     return read_outbox(spark, _refresh(spark, data_dir, "alerts")["outbox"])
 
 
+def compact_standing_tables(spark, data_dir, as_of=REPORT_AS_OF, batches: int = 3, compact_every: int = 1):
+    """Stream the log in several batches, in landing order, into the three standing
+    tables, which are compacted on the way; returns their inventory."""
+    from scanlens.session import new_work_dir
+    from scanlens.streaming.refresh import run_refresh, standing_inventory
+
+    work = new_work_dir(spark, "standing")
+    raw = read_scan_log(spark, table_path(data_dir, "scan_log"))
+    raw.repartitionByRange(batches, "loaded_at").write.parquet(f"{work}/log")
+    paths = run_refresh(spark, f"{work}/log", f"{work}/tables", max_files_per_trigger=1, compact_every=compact_every)
+    return standing_inventory(spark, paths, as_of)
+
+
 def alert_episodes(spark, data_dir):
     from scanlens.streaming.refresh import read_episodes
 

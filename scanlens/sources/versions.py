@@ -1,16 +1,16 @@
 """Tables that are replaced whole while others read them.
 
-Each version is written to a folder of its own and then announced by one row in
-``commits``; readers take the newest announced version.  A writer that stops before
-the announcement leaves the table as it was, and readers of the versions before the
-newest go on undisturbed until their folder's turn comes again.  A table has one
-writer at a time.
+Versions are written to a few folders in turn.  Each is announced by a small commit once
+it is complete, and readers take the newest announced version.  A writer that stops
+before the commit leaves the table as it was, and readers of a version go on undisturbed
+until its folder's turn comes again.  The number of files doesn't grow with the number
+of versions.  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from scanlens.streaming.landing import read_table
 
@@ -18,22 +18,31 @@ from scanlens.streaming.landing import read_table
 FOLDERS = 3
 
 
-def _newest(spark: SparkSession, folder: str) -> int | None:
-    commits = read_table(spark, f"{folder}/commits")
-    return None if commits is None else commits.agg(F.max("version")).first()[0]
+def newest_commit(spark: SparkSession, folder: str) -> Row | None:
+    """``version`` and ``through`` (what the writer noted) of the newest version."""
+    while True:
+        try:
+            commits = read_table(spark, f"{folder}/commits")
+            return None if commits is None else max(commits.collect(), key=lambda commit: commit.version, default=None)
+        except PySparkException as error:
+            # A writer has just replaced the oldest commit; the next look finds the new one.
+            if not (error.getCondition() or "").startswith("FAILED_READ_FILE"):
+                raise
 
 
-def read_version(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The newest version of the table; None before the first."""
-    version = _newest(spark, folder)
-    return None if version is None else spark.read.parquet(f"{folder}/rows-{version % FOLDERS}")
+def read_version(spark: SparkSession, folder: str, commit: Row | None = None) -> DataFrame | None:
+    """The newest version of the table, or that of a commit; None before the first."""
+    commit = commit or newest_commit(spark, folder)
+    return None if commit is None else read_table(spark, f"{folder}/rows-{commit.version % FOLDERS}")
 
 
-def write_version(rows: DataFrame, folder: str) -> DataFrame:
+def write_version(rows: DataFrame, folder: str, through: int | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame | None:
     """Replace the table by ``rows``, which may be computed from it, and return it."""
-    spark = rows.sparkSession
-    newest = _newest(spark, folder)
-    version = 0 if newest is None else newest + 1
-    rows.write.mode("overwrite").parquet(f"{folder}/rows-{version % FOLDERS}")
-    spark.range(1).select(F.lit(version).cast("bigint").alias("version")).write.mode("append").parquet(f"{folder}/commits")
+    spark, newest = rows.sparkSession, newest_commit(rows.sparkSession, folder)
+    version = 0 if newest is None else newest.version + 1
+    rows = rows.hint("rebalance", *partition_by) if partition_by else rows
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(f"{folder}/rows-{version % FOLDERS}")
+    note = spark.range(1).selectExpr(f"{version}L AS version", f"{'NULL' if through is None else through}::bigint AS through", f"{version % FOLDERS} AS folder")
+    note.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder").parquet(f"{folder}/commits")
     return read_version(spark, folder)

@@ -1,9 +1,9 @@
 """Standing summaries kept current from the landed scan stream.
 
 Every consumer turns one micro-batch's newly landed scans into additive
-partial counters and writes them to its own table, partitioned by day and then
-by batch (``ingest_batch=N``, replaced on replay), so a reader asking for a
-period prunes every other day.  Reading a summary sums the
+partial counters and writes them to its own table, partitioned by day, so a reader
+asking for a period prunes every other day (``streaming.partials``, which also merges
+old batches).  Reading a summary sums the
 partials per key, so late rows simply add to the hour, user or tick they
 belong to, and a restarted stream never counts a scan twice.
 
@@ -25,34 +25,38 @@ from scanlens.config import DEFAULT, Settings
 from scanlens.functions import count_true, flagged, micros, off_hours, utc_date, utc_minute_bucket, weekend
 from scanlens.functions.calendar import MICROS_PER_MINUTE
 from scanlens.operators import alerts, behavior, usage
+from scanlens.sources.versions import read_version, write_version
 from scanlens.streaming.landing import no_scans, read_table, stream_scan_log, write_partitions
+from scanlens.streaming.partials import Partials
 
 
-def _write_partial(df: DataFrame, batch_id: int, path: str, day_col: str | None = None) -> None:
-    """Write a batch's partials into its own partitions.  With ``day_col`` the
-    table is partitioned by day first, so readers that ask for a period prune
-    every other day instead of reading the whole history."""
-    keys = [day_col, "ingest_batch"] if day_col else ["ingest_batch"]
-    write_partitions(df.withColumn("ingest_batch", F.lit(batch_id)), path, keys)
+#: Batches between two compactions of the counters.
+COMPACT_EVERY = 50
+
+HOURLY = Partials(("scan_hour", "source", "role_name"), "scan_date")
+USER_RISK = Partials(("user_name", "bucket", "role_name"), "bucket_date", ("last_seen",))
+MINUTES = Partials(("minute",), "day")
+BUCKETS = Partials(("user_name", "bucket"), "day")
+MARKS = Partials(highest=("max_us",))
 
 
 # Hourly summary
 
 
-def hourly_consumer(path: str, summary_path: str | None = None):
+def hourly_consumer(path: str, summary_path: str | None = None, compact_every: int = COMPACT_EVERY):
     """Keep hourly partials, and (with ``summary_path``) a summary table keyed
     on hour, source and role: the dates a batch touched are rebuilt from the
     partials and replace their own ``scan_date`` partitions, so a late row
     revises its hour."""
     def consume(landed: DataFrame, batch_id: int) -> None:
-        _write_partial(_hourly_partials(landed), batch_id, path, "scan_date")
+        HOURLY.write(_hourly_partials(landed), batch_id, path, compact_every)
         if summary_path is None:
             return
         spark = landed.sparkSession
         dates = [r[0] for r in landed.select(utc_date("usage_time")).distinct().collect()]
         if not dates:
             return
-        parts = spark.read.parquet(path).where(F.col("scan_date").isin(*dates))
+        parts = HOURLY.read(spark, path).where(F.col("scan_date").isin(*dates))
         merged = parts.groupBy("scan_hour", "source", "role_name").agg(
             F.sum("scan_count").alias("scan_count"),
             F.sum("total_credits").cast("decimal(28,9)").alias("total_credits"),
@@ -65,9 +69,8 @@ def hourly_consumer(path: str, summary_path: str | None = None):
     return consume
 
 
-def _partials(spark: SparkSession, path: str, of_scans) -> DataFrame:
-    """A table of partials; before any batch, what ``of_scans`` makes of no scans."""
-    parts = read_table(spark, path)
+def _or_empty(parts: DataFrame | None, spark: SparkSession, of_scans) -> DataFrame:
+    """A table; before any batch, what ``of_scans`` makes of no scans."""
     return of_scans(no_scans(spark)) if parts is None else parts
 
 
@@ -78,7 +81,7 @@ def _hourly_partials(scans: DataFrame) -> DataFrame:
 def read_hourly_summary(spark: SparkSession, path: str, as_of: datetime, days: int = 30) -> DataFrame:
     """The hourly summary of ``[as_of - days, as_of)`` from the stored partials."""
     start = as_of - timedelta(days=days)
-    parts = _partials(spark, path, _hourly_partials).where(
+    parts = _or_empty(HOURLY.read(spark, path), spark, _hourly_partials).where(
         F.col("scan_date").between(start.date(), as_of.date())
         & (F.col("scan_hour") >= F.lit(start)) & (F.col("scan_hour") < F.lit(as_of))
     )
@@ -108,47 +111,44 @@ def user_risk_partials(scans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     return counters.withColumn("bucket_date", utc_date("bucket"))
 
 
-def _time_reached(landed: DataFrame, batch_id: int, marks_path: str) -> tuple[int | None, int | None]:
+def _time_reached(landed: DataFrame, batch_id: int, marks_path: str, compact_every: int = COMPACT_EVERY) -> tuple[int | None, int | None]:
     """How far event time had come before a batch and after it, in microseconds.
 
     A scan counts no later than it was loaded, so clocks that run ahead don't move
-    the mark.  Each batch keeps its own mark, so nobody rereads the history and a
+    the mark.  Batches keep marks of their own, so nobody rereads the history and a
     replayed batch sees the same times."""
     spark = landed.sparkSession
     latest = landed.agg(F.max(F.least(micros("usage_time"), micros("loaded_at")))).first()[0]
-    earlier = read_table(spark, marks_path)
-    before = None if earlier is None else earlier.where(F.col("ingest_batch") < batch_id).agg(F.max("max_us")).first()[0]
+    earlier = MARKS.read(spark, marks_path, before=batch_id)
+    before = None if earlier is None else earlier.agg(F.max("max_us")).first()[0]
     if latest is not None:
-        _write_partial(spark.range(1).select(F.lit(int(latest)).alias("max_us")), batch_id, marks_path)
+        MARKS.write(spark.range(1).select(F.lit(int(latest)).cast("bigint").alias("max_us")), batch_id, marks_path, compact_every)
     return before, max((t for t in (before, latest) if t is not None), default=None)
 
 
-def user_risk_consumer(path: str, scores_path: str | None = None, cfg: Settings = DEFAULT):
+def user_risk_consumer(path: str, scores_path: str | None = None, cfg: Settings = DEFAULT,
+                       compact_every: int = COMPACT_EVERY):
     """Keep user-risk partials, and (with ``scores_path``) the scores of every user at
-    the end of the ten-minute bucket that event time has reached.  Each batch writes
-    scores of its own, so readers always find the last complete ones."""
+    the end of the ten-minute bucket that event time has reached.  Each batch replaces
+    the scores whole, so readers always find the last complete ones."""
     def consume(landed: DataFrame, batch_id: int) -> None:
-        _write_partial(user_risk_partials(landed, cfg), batch_id, path, "bucket_date")
+        USER_RISK.write(user_risk_partials(landed, cfg), batch_id, path, compact_every)
         if scores_path is None:
             return
-        reached = _time_reached(landed, batch_id, f"{scores_path}_marks")[1]
+        reached = _time_reached(landed, batch_id, f"{scores_path}_marks", compact_every)[1]
         if reached is None:
             return
         step = 10 * MICROS_PER_MINUTE
         as_of = datetime.fromtimestamp((reached // step + 1) * step / 1e6, tz=timezone.utc)
         scores = read_user_risk(landed.sparkSession, path, as_of).withColumn("as_of", F.lit(as_of).cast("timestamp"))
-        _write_partial(scores, batch_id, scores_path)
+        write_version(scores, scores_path)
 
     return consume
 
 
 def read_latest_scores(spark: SparkSession, scores_path: str) -> DataFrame | None:
     """The scores written by the last batch, one row per user; None before any."""
-    scores = read_table(spark, scores_path)
-    if scores is None:
-        return None
-    last = scores.agg(F.max("ingest_batch")).first()[0]
-    return scores.where(F.col("ingest_batch") == last).drop("ingest_batch")
+    return read_version(spark, scores_path)
 
 
 def read_user_risk(spark: SparkSession, path: str, as_of: datetime, days: int = 7) -> DataFrame:
@@ -156,7 +156,7 @@ def read_user_risk(spark: SparkSession, path: str, as_of: datetime, days: int =
     ten-minute buckets tile the period exactly when ``as_of`` is on a ten-minute
     boundary."""
     start = as_of - timedelta(days=days)
-    parts = _partials(spark, path, user_risk_partials).where(
+    parts = _or_empty(USER_RISK.read(spark, path), spark, user_risk_partials).where(
         F.col("bucket_date").between(start.date(), as_of.date())
         & (F.col("bucket") >= F.lit(start)) & (F.col("bucket") < F.lit(as_of))
     )
@@ -180,7 +180,7 @@ _REACH_DAYS = 8  # velocity baselines reach seven days ahead, into an eighth dat
 
 
 def alert_consumer(minutes_path: str, buckets_path: str, outbox_path: str, cfg: Settings = DEFAULT,
-                   episodes_path: str | None = None):
+                   episodes_path: str | None = None, compact_every: int = COMPACT_EVERY):
     """Keep the alert partials and re-evaluate the dates a batch can change: those of
     its scans and the eight after each.  Every such date is replaced, with a row
     without a rule in it, so a firing that later rows withdraw goes away.
@@ -193,15 +193,15 @@ def alert_consumer(minutes_path: str, buckets_path: str, outbox_path: str, cfg:
         day = 24 * 60
         minutes = alerts.minute_counters(landed, cfg).withColumn("day", F.floor(F.col("minute") / day))
         buckets = alerts.user_bucket_counts(landed).withColumn("day", F.floor(F.col("bucket") / 144))
-        _write_partial(minutes, batch_id, minutes_path, "day")
-        _write_partial(buckets, batch_id, buckets_path, "day")
+        MINUTES.write(minutes, batch_id, minutes_path, compact_every)
+        BUCKETS.write(buckets, batch_id, buckets_path, compact_every)
         touched = [r[0] for r in landed.select(F.floor(micros("usage_time") / (day * MICROS_PER_MINUTE))).distinct().collect()]
         if not touched:
             return
         changed = {d + i for d in touched for i in range(_REACH_DAYS + 1)}
         needed = sorted({d - i for d in changed for i in range(_REACH_DAYS + 1)})
-        minutes = spark.read.parquet(minutes_path).where(F.col("day").isin(*needed)).drop("day")
-        buckets = spark.read.parquet(buckets_path).where(F.col("day").isin(*needed)).drop("day")
+        minutes = MINUTES.read(spark, minutes_path).where(F.col("day").isin(*needed)).drop("day")
+        buckets = BUCKETS.read(spark, buckets_path).where(F.col("day").isin(*needed)).drop("day")
         firings = alerts.alert_outbox(alerts.all_firings(minutes, buckets, cfg)).withColumn("tick_date", utc_date("tick"))
         dates = [F.date_from_unix_date(F.lit(d).cast("int")) for d in sorted(changed)]
         marks = spark.range(1).select(F.explode(F.array(*dates)).alias("tick_date"))
@@ -222,7 +222,7 @@ def read_outbox(spark: SparkSession, path: str) -> DataFrame:
         return alerts.alert_outbox(alerts.all_firings(alerts.minute_counters(scans), alerts.user_bucket_counts(scans)))
 
     columns = ("rule", "tick", "severity", "recipients", "observed", "threshold", "subject")
-    return _partials(spark, path, of_nothing).where("rule is not null").select(*columns).orderBy("rule", "tick")
+    return _or_empty(read_table(spark, path), spark, of_nothing).where("rule is not null").select(*columns).orderBy("rule", "tick")
 
 
 def read_episodes(spark: SparkSession, path: str) -> DataFrame:
@@ -231,7 +231,7 @@ def read_episodes(spark: SparkSession, path: str) -> DataFrame:
         firings = alerts.all_firings(alerts.minute_counters(scans), alerts.user_bucket_counts(scans))
         return alerts.as_runs(alerts.alert_outbox(firings))
 
-    runs = _partials(spark, path, of_nothing).where("rule is not null").drop("tick_date")
+    runs = _or_empty(read_table(spark, path), spark, of_nothing).where("rule is not null").drop("tick_date")
     return alerts.join_runs(runs).orderBy("rule", "started_at")
 
 
@@ -240,9 +240,10 @@ SUMMARIES = ("hourly", "user_risk", "alerts")
 
 def run_refresh(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
                 cfg: Settings = DEFAULT, file_glob: str | None = None,
-                summaries: tuple[str, ...] = SUMMARIES) -> dict[str, str]:
+                summaries: tuple[str, ...] = SUMMARIES, compact_every: int = COMPACT_EVERY) -> dict[str, str]:
     """Land ``source`` as a stream and keep the chosen standing summaries
-    (``hourly``, ``user_risk``, ``alerts``) current.
+    (``hourly``, ``user_risk``, ``alerts``) current, merging their counters every
+    ``compact_every`` batches.
 
     Returns the paths of the tables it maintains under ``work``.
     """
@@ -259,9 +260,9 @@ def run_refresh(spark: SparkSession, source: str, work: str, max_files_per_trigg
         "episodes": f"{work}/alert_runs",
     }
     makers = {
-        "hourly": lambda: hourly_consumer(paths["hourly"], paths["hourly_summary"]),
-        "user_risk": lambda: user_risk_consumer(paths["user_risk"], paths["user_risk_scores"], cfg),
-        "alerts": lambda: alert_consumer(paths["minutes"], paths["buckets"], paths["outbox"], cfg, paths["episodes"]),
+        "hourly": lambda: hourly_consumer(paths["hourly"], paths["hourly_summary"], compact_every),
+        "user_risk": lambda: user_risk_consumer(paths["user_risk"], paths["user_risk_scores"], cfg, compact_every),
+        "alerts": lambda: alert_consumer(paths["minutes"], paths["buckets"], paths["outbox"], cfg, paths["episodes"], compact_every),
     }
     consumers = [makers[name]() for name in summaries]
     stream_scan_log(
@@ -271,6 +272,23 @@ def run_refresh(spark: SparkSession, source: str, work: str, max_files_per_trigg
     return paths
 
 
+def standing_inventory(spark: SparkSession, paths: dict[str, str], as_of: datetime) -> DataFrame:
+    """Current rows of the three standing tables per UTC day, with the sum of their scans
+    or, for alerts, of their observed values."""
+    tables = (
+        ("hourly_summary", read_hourly_summary(spark, paths["hourly"], as_of), "scan_hour", "scan_count"),
+        ("user_risk", read_user_risk(spark, paths["user_risk"], as_of), "last_seen", "scan_count"),
+        ("alert_outbox", read_outbox(spark, paths["outbox"]), "tick", "observed"),
+    )
+    found = None
+    for name, rows, time, value in tables:
+        days = rows.groupBy(F.lit(name).alias("table_name"), utc_date(time).alias("day")).agg(
+            F.count("*").alias("rows"), F.sum(value).cast("double").alias("total")
+        )
+        found = days if found is None else found.union(days)
+    return found.orderBy("table_name", "day")
+
+
 # Weekly compliance snapshots
 
 
@@ -420,3 +438,17 @@ def run_watermarked_hourly(spark: SparkSession, source: str, work: str, delay: s
     )
     query.awaitTermination()
     return summary
+
+
+# The inventory of the standing tables, from the log registered as the view scan_log.
+STANDING_INVENTORY_SQL = f"""
+SELECT 'hourly_summary' AS table_name, CAST(scan_hour AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS rows,
+       sum(scan_count)::DOUBLE AS total
+FROM ({usage.HOURLY_SUMMARY_SQL}) GROUP BY 2
+UNION ALL
+SELECT 'user_risk', CAST(last_seen AT TIME ZONE 'UTC' AS DATE), count(*)::BIGINT, sum(scan_count)::DOUBLE
+FROM ({behavior.USER_RISK_SCORES_SQL}) GROUP BY 2
+UNION ALL
+SELECT 'alert_outbox', CAST(tick AS DATE), count(*)::BIGINT, sum(observed)::DOUBLE
+FROM ({alerts.ALERT_OUTBOX_SQL}) GROUP BY 2
+"""
