@@ -1,9 +1,10 @@
 """Text quality by rules per document and per host.
 
-Simple rules mark texts that are too short, repetitive or full of symbols.  How
-often the texts of a host break each rule is compared with all other hosts: small
-hosts are drawn towards the common rate (a beta prior fitted to the hosts), and a
-host that stays far off loses all its documents.  Everything is built from Spark
+Simple rules mark texts that are too short, repetitive, full of symbols or of repeated
+lines.  Texts of the first two kinds go.  Beyond that the host decides: how often its
+texts break each rule is compared with the other hosts, small hosts are drawn towards
+the common rate (a beta prior fitted to the hosts), and a host that stays far above the
+typical one loses all its documents.  Everything is built from Spark
 expressions and aggregations.
 """
 
@@ -17,11 +18,11 @@ from scanlens.llm.tables import keep, read_table
 LEAST_WORDS = 50
 #: Largest share of a text's words in repeated three-word runs, in percent.
 MOST_REPEATED = 50
-#: Rules beyond those: symbols per word, and share of repeated lines.
+#: Rules that count towards the host only: symbols per word, and share of repeated lines.
 MOST_SYMBOLS = 0.1
 MOST_DUPLICATE_LINES = 0.5
-#: A host whose shrunk failure rate of any rule is above this is dropped.
-MOST_FAILING = 0.6
+#: A host is dropped if its shrunk failure rate of any rule is this far above the median host's.
+FAR = 0.25
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -69,27 +70,27 @@ def _rules() -> dict[str, Column]:
 
 def judge_hosts(figures: DataFrame) -> DataFrame:
     """Per host and rule the failure rate, shrunk by a beta prior whose mean and
-    spread are those of the hosts' own rates.  Rows without a host form one."""
+    spread are those of the hosts' own rates, and its distance from the median host's
+    rate.  Rows without a host form one."""
     rules = _rules()
     counts = figures.groupBy("host").agg(F.count("*").alias("texts"), *[F.count_if(rule).alias(name) for name, rule in rules.items()])
     rates = counts.select("host", "texts", F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("failed")) for r in rules])).alias("x")).select("host", "texts", "x.*")
     rates = rates.withColumn("rate", F.col("failed") / F.col("texts"))
-    prior = rates.groupBy("rule").agg(F.avg("rate").alias("mean"), F.var_pop("rate").alias("spread"))
+    prior = rates.groupBy("rule").agg(F.avg("rate").alias("mean"), F.var_pop("rate").alias("spread"), F.percentile_approx("rate", 0.5).alias("typical"))
     weight = F.greatest(F.lit(1.0), F.coalesce(F.try_divide(F.col("mean") * (1 - F.col("mean")), F.col("spread")) - 1, F.lit(1e6)))
     rates = rates.join(F.broadcast(prior), "rule").withColumn("weight", F.least(weight, F.lit(1e6)))
     shrunk = (F.col("failed") + F.col("weight") * F.col("mean")) / (F.col("texts") + F.col("weight"))
-    return rates.select("host", "rule", "texts", "rate", shrunk.alias("shrunk"))
+    return rates.select("host", "rule", "texts", "rate", shrunk.alias("shrunk"), (shrunk - F.col("typical")).alias("distance"))
 
 
 def judge_texts(docs: DataFrame) -> DataFrame:
     """A row per document: its figures, ``base_failed`` (too short or repetitive) and
-    ``kept``: no rule fails, and its host is not dropped."""
+    ``kept``: neither that, nor is its host dropped."""
     figures = keep(text_figures(docs), "text-figures")
-    dropped = judge_hosts(figures).where(F.col("shrunk") > MOST_FAILING).select(F.col("host").alias("dropped"), F.lit(True).alias("bad_host")).distinct()
+    dropped = judge_hosts(figures).where(F.col("distance") >= FAR).select(F.col("host").alias("dropped"), F.lit(True).alias("bad_host")).distinct()
     rules = _rules()
     judged = figures.join(dropped, figures["host"].eqNullSafe(dropped["dropped"]), "left").withColumn("base_failed", rules["short"] | rules["repetitive"])
-    fails = F.col("base_failed") | rules["symbols"] | rules["lines"] | F.coalesce("bad_host", F.lit(False))
-    return judged.withColumn("kept", ~fails).drop("dropped", "bad_host")
+    return judged.withColumn("kept", ~(F.col("base_failed") | F.coalesce("bad_host", F.lit(False)))).drop("dropped", "bad_host")
 
 
 def quality(spark: SparkSession, folder: str) -> DataFrame:

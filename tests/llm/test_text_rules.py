@@ -60,6 +60,14 @@ def test_a_bad_host_loses_its_documents(spark):
     assert kept == set(range(60))
 
 
+def test_only_the_host_tells_good_texts_with_symbols_from_bad_ones(spark):
+    texts = [prose(i, 70) + " #" * 12 * (i % 10 == 0 or i >= 200) for i in range(240)]
+    docs = documents(spark, [*texts, *texts[200:210]]).withColumn("source", F.expr("if(doc_id between 200 and 239, 'junk', concat('h', doc_id % 8))"))
+    kept = {row.doc_id for row in host_quality.judge_texts(docs).where("kept").collect()}
+    assert kept == {*range(200), *range(240, 250)}
+    assert host_quality.judge_texts(docs.limit(0)).count() == 0
+
+
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 
