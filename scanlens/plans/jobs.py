@@ -24,7 +24,9 @@ from scanlens.operators import (
     compliance,
     correlation,
     cost,
+    coverage,
     drift,
+    escalation,
     incidents,
     listings,
     risk,
@@ -193,6 +195,18 @@ def chargeback_by_source(spark, data_dir):
     return cost.chargeback_by_source(scans(spark, data_dir))
 
 
+def monthly_team_chargeback(spark, data_dir):
+    return cost.monthly_team_chargeback(scans(spark, data_dir))
+
+
+def scan_coverage(spark, data_dir, as_of=REPORT_AS_OF):
+    return coverage.scan_coverage(scans(spark, data_dir), as_of)
+
+
+def privilege_escalations(spark, data_dir):
+    return escalation.privilege_escalations(scans(spark, data_dir))
+
+
 def cache_efficiency(spark, data_dir):
     return cost.cache_efficiency(scans(spark, data_dir))
 
