@@ -39,7 +39,11 @@ LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], dtype
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES, max_rows: int = 8192) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch into slices of up to ``max_rows`` texts and about ``max_bytes``
     of text (one text at least) and yield (slice, bytes, offsets of the texts).
-    NULL is empty."""
+    NULL is empty.
+
+    Arrow keeps the memory of earlier batches, also between the tasks of a worker;
+    it goes back to the system here, so that an executor's workers stay small."""
+    pa.default_memory_pool().release_unused()
     texts = batch.column(column)
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
