@@ -170,22 +170,19 @@ def _cells_fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(fits)).select(["a", "b", "a_size", "b_size"])
 
 
-def _segments(fragment):
-    """The n-grams of each text by fragment.  Inside a fragment 32 bits tell n-grams
-    apart: fewer than one pair in 100,000 is miscounted, and by one."""
+def _segments(fragment, whole: bool):
+    """The n-grams of each text by fragment, as their ``whole`` hashes or the last 32 bits."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fragments, seen = fragment.value, set()
+        fragments = fragment.value
         for batch in batches:
             for part, data, offsets in text_slices(batch, "text"):
                 text, shingles = shingle_sets(data, offsets)
-                fresh = np.array([not (k in seen or seen.add(k)) for k in part.column("key").to_pylist()])
-                text, shingles = text[fresh[text]], shingles[fresh[text]]
                 cell = text * FRAGMENTS + fragments[_buckets(shingles)]
                 order = np.argsort(cell, kind="stable")
                 counts = np.bincount(cell, minlength=part.num_rows * FRAGMENTS)
                 full = np.flatnonzero(counts)
-                grams = (shingles[order] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
+                grams = shingles[order].view(np.int64) if whole else shingles[order].astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key").take(pa.array(full // FRAGMENTS)), pa.array(full % FRAGMENTS, pa.int32()), list_array(grams, counts[full])],
                     ["key", "fragment", "grams"],
@@ -194,25 +191,40 @@ def _segments(fragment):
     return run
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, cells: DataFrame, fragment) -> DataFrame:
-    """The pairs (a, b, a_size, b_size) that are similar enough, by the sum of the
-    overlaps counted in each fragment."""
-    pairs = small_side(keep(pairs, "proposed-pairs"), 128)
-    sided = cells.select(F.col("key").alias("a"), F.col("cells").alias("a_cells")).join(pairs, "a")
-    sided = small_side(keep(sided, "sided-pairs"), CELLS + 128)
-    sided = cells.select(F.col("key").alias("b"), F.col("cells").alias("b_cells")).join(sided, "b")
-    pairs = keep(sided.mapInArrow(_cells_fit, "a bigint, b bigint, a_size int, b_size int").distinct(), "pairs")
-
+def _overlaps(pairs: DataFrame, texts: DataFrame, fragment, whole: bool) -> DataFrame:
+    """The written pairs (a, b, a_size, b_size) with ``surplus``: how far their overlap,
+    summed over the fragments, lies above what similarity needs."""
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     wanted = small_side(keep(ends, "pair-texts"), 64)
-    segments = keep(texts.join(wanted, "key").mapInArrow(_segments(fragment), "key bigint, fragment int, grams array<int>"), "segments")
+    # Copies of a text may stand in many tasks; its n-grams must count once.
+    once = texts.join(wanted, "key").dropDuplicates(["key"])
+    segments = keep(once.mapInArrow(_segments(fragment, whole), f"key bigint, fragment int, grams array<{'bigint' if whole else 'int'}>"), "segments")
     # Only one side's n-grams travel for each pair; those of the other, often the leader
     # of many texts, are sent once.
     sent = segments.withColumnsRenamed({"key": "b", "grams": "b_grams"}).join(small_side(pairs, 128), "b")
     partial = sent.join(segments.withColumnsRenamed({"key": "a", "grams": "a_grams"}), ["a", "fragment"])
     common = F.array_size(F.array_intersect("a_grams", "b_grams"))
     summed = partial.groupBy("a", "b", "a_size", "b_size").agg(F.sum(common).alias("common"))
-    return keep(summed.where(f"{FROM} * common >= {LEAST} * (a_size + b_size - common)").select("a", "b"), "similar")
+    return summed.withColumn("surplus", F.expr(f"{FROM + LEAST} * common - {LEAST} * (a_size + b_size)"))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, cells: DataFrame, fragment) -> DataFrame:
+    """The pairs (a, b) of those proposed that are similar enough.
+
+    Half of each n-gram's hash is compared first.  Different n-grams may agree in it, so
+    pairs near the limit are counted again with whole hashes."""
+    pairs = small_side(keep(pairs, "proposed-pairs"), 128)
+    sided = cells.select(F.col("key").alias("a"), F.col("cells").alias("a_cells")).join(pairs, "a")
+    sided = small_side(keep(sided, "sided-pairs"), CELLS + 128)
+    sided = cells.select(F.col("key").alias("b"), F.col("cells").alias("b_cells")).join(sided, "b")
+    pairs = keep(sided.mapInArrow(_cells_fit, "a bigint, b bigint, a_size int, b_size int").distinct(), "pairs")
+
+    # Two n-grams agree by chance a_size * b_size / 2**35 times; many times that is allowed for.
+    near = F.expr(f"abs(surplus) <= {FROM + LEAST} * (2 + a_size * (b_size / pow(2, 32)))")
+    counted = keep(_overlaps(pairs, texts, fragment, False).withColumn("near", near).where("near or surplus > 0"), "overlaps")
+    close = keep(counted.where("near").select("a", "b", "a_size", "b_size"), "close-pairs")
+    exact = _overlaps(close, texts, fragment, True).where("surplus >= 0")
+    return keep(counted.where("not near").select("a", "b").union(exact.select("a", "b")), "similar")
 
 
 def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

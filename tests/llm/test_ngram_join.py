@@ -12,11 +12,11 @@ def groups_of(texts):
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
         sets.append({tuple(words[i : i + n.WORDS]) for i in range(max(1, len(words) - n.WORDS + 1))} if words else set())
+    links = [(i, j) for i, j in combinations(range(len(texts)), 2) if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
     root = list(range(len(texts)))
     for _ in texts:
-        for i, j in combinations(range(len(texts)), 2):
-            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
-                root[i] = root[j] = min(root[i], root[j])
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
     return [(i, len(sets[i]), root[i]) for i in range(len(texts))]
 
 
@@ -27,6 +27,13 @@ def test_equals_comparing_all_pairs(spark, scratch):
     assert sorted(map(tuple, n.duplicate_groups(spark, scratch).collect())) == groups_of(texts)
 
 
+def test_copies_in_many_tasks_link_nothing_else(spark, scratch):
+    # Long texts and edited ones on both sides of the limit, each in every part of the table.
+    texts = [text for seed in range(4) for text in (prose(50 + seed, 2000), edited(prose(50 + seed, 2000), seed, 40 + 20 * seed))] * 8
+    save(documents(spark, texts).repartition(8, "doc_id"), scratch, "documents")
+    assert sorted(map(tuple, n.duplicate_groups(spark, scratch).collect())) == groups_of(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, odd_texts(), repeat_last=True)
     left = n.drop_duplicates(docs)
