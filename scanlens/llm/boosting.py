@@ -1,4 +1,4 @@
-"""Small gradient-boosted classification trees in numpy."""
+"""Small gradient-boosted classification trees in numpy, for features of few values."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import numpy as np
 
 DEPTH = 3
 RATE = 0.3
-CUTS = 16
 
 
 @dataclass
@@ -32,11 +31,11 @@ class BoostedTrees:
 
 
 def _best_cut(rows: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[int, float]:
-    """The feature and cut that lower the logistic loss most (none: everything left)."""
+    """From weighted slopes and curvatures, the feature and cut that lower the logistic loss most (none: everything left)."""
     best, choice = (slope.sum() ** 2) / (curve.sum() + 1) + 1e-9, (0, np.inf)
     for feature in range(rows.shape[1]):
         column = rows[:, feature]
-        for cut in np.unique(np.quantile(column, np.linspace(0, 1, CUTS)))[:-1]:
+        for cut in np.unique(column)[:-1]:
             right = column > cut
             gain = sum(slope[side].sum() ** 2 / (curve[side].sum() + 1) for side in (right, ~right))
             if gain > best:
@@ -44,16 +43,17 @@ def _best_cut(rows: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[i
     return choice
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, rounds: int = 25) -> BoostedTrees:
-    """Trees for labels 0 and 1.  Labels of one class alone give a constant model."""
-    share = np.clip(labels.mean() if len(labels) else 0.0, 1e-4, 1 - 1e-4)
+def fit(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, rounds: int = 25) -> BoostedTrees:
+    """Trees for labels 0 and 1, where each row counts ``weights`` times.  Labels of one
+    class alone give a constant model."""
+    share = np.clip(np.average(labels, weights=weights) if len(labels) else 0.0, 1e-4, 1 - 1e-4)
     model = BoostedTrees(float(np.log(share / (1 - share))))
     if not len(labels) or labels.min() == labels.max():
         return model
     inner, margin = 2**DEPTH - 1, model.margin(rows)
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-margin))
-        slope, curve = labels - chance, chance * (1 - chance)
+        slope, curve = weights * (labels - chance), weights * chance * (1 - chance)
         features, cuts = np.zeros(inner, np.int64), np.full(inner, np.inf)
         values, node = np.zeros(2 * inner + 1), np.zeros(len(rows), np.int64)
         for at in range(inner):

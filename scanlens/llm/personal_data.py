@@ -2,17 +2,19 @@
 
 Fixed formats (e-mail and IP addresses, card and phone numbers) always count.
 Beyond them, generous patterns propose spans, and boosted trees judge each by its
-form and by what stands before it.  The trees learn from a bounded sample of the
-texts, where the fixed formats and values assigned to a key word are the examples;
-the threshold is the lowest that keeps nearly all accepted spans right on texts the
-trees have not seen.
+form and by what stands before it.  The trees learn from all texts, where the fixed
+formats and values assigned to a key word are the examples; the threshold is the lowest
+that keeps nearly all accepted spans right on texts the trees have not seen.
+
+A span's features are read off a fixed grid, so there are only so many different forms.
+Spark counts in how many texts each form stands, and the trees are fitted to the counts.
 """
 
 from __future__ import annotations
 
 import hashlib
-import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,9 +26,11 @@ from scanlens.llm.boosting import BoostedTrees, fit
 from scanlens.llm.tables import read_table, text_key
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-#: Distinct texts to learn from, at most, and proposed spans among them.
-SAMPLE_TEXTS = 3000
-SAMPLE_SPANS = 50_000
+#: Where the trees may cut each feature of a span, in the order of ``features``.
+GRID = (
+    (6, 7, 9, 11, 15, 23, 39), (0, 0.3, 0.7, 0.99), (0.3, 0.7, 0.99), (4, 8, 12), (0, 0.2, 0.4), (1, 2, 3), (4, 7, 12), (0,), (0,),
+    (0,), (0,), (0,), (0,),
+)
 #: Share of accepted spans that must be right on the texts held back.
 PRECISION = 0.98
 
@@ -136,45 +140,59 @@ def held_back(number):
     return number % 3 == 0
 
 
+def form_number(values: list[float]) -> int:
+    """The cell of the grid that the features of a span lie in."""
+    number = 0
+    for value, cuts in zip(values, GRID, strict=True):
+        number = 8 * number + bisect_left(cuts, value)
+    return number
+
+
+def form_features(numbers: np.ndarray) -> np.ndarray:
+    """For each cell of the grid, the highest features in it."""
+    columns = []
+    for cuts in reversed(GRID):
+        columns.append(np.array([*cuts, np.inf])[numbers % 8])
+        numbers = numbers // 8
+    return np.column_stack(columns[::-1])
+
+
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Proposed spans of the sample, as (turn, number of the text, is an example,
-    features).  The spans of a text take turns in random order, so that each text gets
-    its share of a bounded choice.  Phone numbers to learn from also count as they look
-    without signs and spaces."""
+    """Forms of the proposed spans, as (number of the text, is an example, form), each
+    once for a text.  Phone numbers to learn from also count as they look without signs
+    and spaces."""
     for batch in batches:
-        rows: list[tuple[int, int, int, list[float]]] = []
+        rows: list[tuple[int, int, int]] = []
         for number, text in zip(batch.column("number").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            fixed, spans = fixed_spans(text), []
+            fixed, forms = fixed_spans(text), set()
             known = [(a, b) for _, a, b in fixed] + assigned(text)
             for start, end in proposals(text):
-                spans.append((int(any(a < end and start < b for a, b in known)), features(text, start, end)))
+                forms.add((int(any(a < end and start < b for a, b in known)), form_number(features(text, start, end))))
             for kind, start, end in fixed:
                 if kind == "phone" and not held_back(number):
-                    spans += [(1, features(text[:start] + plain + text[end:], start, start + len(plain))) for plain in sorted(plain_numbers(text[start:end]))]
-            random.Random(number).shuffle(spans)
-            rows += [(turn, number, *span) for turn, span in enumerate(spans)]
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.float64())))], ["turn", "number", "label", "features"])
+                    for plain in plain_numbers(text[start:end]):
+                        around = text[max(0, start - 24) : start] + plain + text[end : end + 1]
+                        at = min(start, 24)
+                        forms.add((1, form_number(features(around, at, at + len(plain)))))
+            rows += [(number, *form) for form in forms]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int64()))], ["number", "label", "form"])
 
 
 def train(docs: DataFrame) -> tuple[BoostedTrees, float]:
     """The trees and their threshold (above 1, accepting nothing, if none is precise)."""
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(F.col("text").rlike("[0-9:=]")).withColumn("number", F.abs(F.xxhash64("text")))
-    # Only the texts with the smallest hashes compete, so the choice moves few of them.
-    different = texts.agg(F.approx_count_distinct("number")).first()[0]
-    share = min(1.0, 4 * SAMPLE_TEXTS / max(1, different))
-    sample = texts.where(F.col("number") / 2.0**63 <= share).distinct().orderBy("number", "text").limit(SAMPLE_TEXTS)
-    spans = sample.mapInArrow(_examples, "turn int, number bigint, label int, features array<double>")
-    rows = spans.orderBy("turn", "number").limit(SAMPLE_SPANS).collect()
-    if not rows:
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(F.col("text").rlike("[0-9:=]")).select(F.abs(F.xxhash64("text")).alias("number"), "text")
+    forms = texts.mapInArrow(_examples, "number bigint, label int, form bigint").distinct()  # copies of a text count once
+    counts = forms.groupBy(held_back(F.col("number")).alias("held"), "label", "form").count().orderBy("held", "label", "form").toPandas()
+    if counts.empty:
         return BoostedTrees(), 2.0
-    table = np.array([r.features for r in rows], float)
-    labels, held = np.array([r.label for r in rows], float), np.array([held_back(r.number) for r in rows], bool)
-    model = fit(table[~held], labels[~held])
+    table, labels, weights = form_features(counts["form"].to_numpy()), counts["label"].to_numpy(float), counts["count"].to_numpy(float)
+    held = counts["held"].to_numpy(bool)
+    model = fit(table[~held], labels[~held], weights[~held])
     if not labels[held].any():
         return model, 2.0
     chance = model.probability(table[held])
     order = np.argsort(-chance, kind="stable")
-    right = np.cumsum(labels[held][order]) / np.arange(1, len(order) + 1)
+    right = np.cumsum((labels * weights)[held][order]) / np.cumsum(weights[held][order])
     last = np.flatnonzero((right >= PRECISION) & np.r_[np.diff(chance[order]) < 0, True])
     return model, max(0.5, float(chance[order][last[-1]])) if len(last) else 2.0
 

@@ -98,9 +98,7 @@ def test_assigned_values_and_plain_numbers_are_masked(spark):
     assert [clean[300 + i] for i in range(4)] == [f"so {text}, then" for text in expected]
 
 
-def test_copies_and_long_tables_do_not_fill_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(personal_data, "SAMPLE_TEXTS", 200)
-    monkeypatch.setattr(personal_data, "SAMPLE_SPANS", 2000)
+def test_copies_and_long_tables_do_not_fill_the_sample(spark):
     # Made-up keys.
     texts = [f'{prose(i, 20)} token = "{random.Random(i).getrandbits(160):040x}" {prose(i, 9)} 12{i} 4{i}' for i in range(300)]
     tables = documents(spark, [f"{i}: " + "12 34, " * 2500 for i in range(2000)])
@@ -109,6 +107,15 @@ def test_copies_and_long_tables_do_not_fill_the_sample(spark, monkeypatch):
     assert sum("<SECRET>" in clean[i] for i in range(300)) >= 290
 
 
+def test_every_text_is_learned_from(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(personal_data, "fit", lambda rows, labels, weights: counted.append(weights.sum()) or BoostedTrees())
+    # Made-up order numbers, one in each of more texts than a small sample would hold.
+    texts = documents(spark, [f"order {10**8 + i} of {prose(i, 3)}" for i in range(9000)])
+    personal_data.train(texts)
+    assert counted == [texts.where(~personal_data.held_back(F.abs(F.xxhash64("text")))).count()]
+
+
 def test_redaction(spark):
     # Made-up addresses, numbers and keys.
     texts = [f'{prose(i, 20)} token = "{random.Random(i).getrandbits(160):040x}" {prose(i, 9)} 12{i} 4{i}' for i in range(300)]
