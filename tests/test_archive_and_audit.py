@@ -53,6 +53,12 @@ def test_an_archive_gives_the_same_scans_back(spark, scratch):
     assert _rows(archive.read_archive(spark, f"{scratch}/again")[0]) == _rows(scans)
 
 
+def test_an_archive_is_parsed_once_for_both_results(spark, scratch):
+    archive.write_archive(awkward_scans(spark), f"{scratch}/csv")
+    files = [set(rows.inputFiles()) for rows in archive.read_archive(spark, f"{scratch}/csv")]
+    assert files[0] == files[1] and not any("/csv/" in name for name in files[0])
+
+
 def test_damaged_rows_are_set_aside(spark, scratch):
     archive.write_archive(awkward_scans(spark).coalesce(1), f"{scratch}/csv")
     (part,) = glob.glob(f"{scratch}/csv/part-*")
