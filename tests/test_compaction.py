@@ -8,8 +8,11 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
-from scanlens.streaming import partials
+from scanlens.plans import jobs
+from scanlens.schema import SCAN_LOG
+from scanlens.streaming import partials, refresh
 from scanlens.streaming.partials import Partials
 
 KIND = Partials(("name",), "day", ("latest",))
@@ -73,3 +76,20 @@ def test_a_reader_keeps_its_rows_while_the_table_is_compacted(spark, scratch):
     KIND.write(_rows(spark, 3), 3, scratch, 1)
     assert reader.groupBy().sum("n").first()[0] == 33
     assert _state(spark, scratch) == _expected(range(4))
+
+
+def test_a_batch_of_the_log_is_not_one_file(spark, scratch, monkeypatch):
+    landed = F.timestamp_seconds(F.when(F.col("id") % 50 > 0, F.col("id")))
+    rows = spark.range(0, 1200, 1, 4).select(*[(F.col("id") if f.name == "scan_id" else landed if f.name == "loaded_at" else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCAN_LOG])
+    rows.repartition(4, "scan_id").write.parquet(f"{scratch}/scan_log.parquet")
+    seen = []
+
+    def run_refresh(spark, source, work, **options):
+        log = spark.read.schema(SCAN_LOG).parquet(source)
+        seen.append((log.count(), log.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]))
+
+    monkeypatch.setattr(refresh, "run_refresh", run_refresh)
+    monkeypatch.setattr(refresh, "standing_inventory", lambda *_: None)
+    jobs.compact_standing_tables(spark, scratch)
+    assert len(seen) == 3 and seen[0][0] < seen[1][0] < seen[2][0] == 1200
+    assert max(most for _, most in seen) < 300
